@@ -46,55 +46,57 @@ def member_pattern(name: str) -> str:
     return '"' + re.escape(name) + r'"\s*+:\s*+' + _VALUE
 
 
-def parse_header(h: Column, names: list[str]) -> tuple[Column, Column]:
-    """The two parses a header needs: its wanted top-level members and its names.
-
-    ``from_json`` with a struct of the wanted members reads only those values;
-    ``json_object_keys`` lists every top-level name and is NULL exactly when
-    the text is not one JSON object. Both keep the last of repeated members,
-    while the lookup rule wants the first, so rows that repeat a name are
-    answered by ``get_json_object``, which stops at the first match.
+def parse_header(h: Column, names: list[str]) -> Column:
+    """Parse a header once into a struct of the wanted top-level members.
+
+    ``from_json`` reads only those members; text that is not one JSON object
+    gives NULL members. Like every JSON reader it keeps the last of repeated
+    members, while the lookup rule wants the first - :func:`member` handles
+    that case without the struct.
     """
     schema = "struct<" + ",".join(f"`{n}`:string" for n in names) + ">"
-    return F.from_json(h, schema), F.json_object_keys(h)
-
-
-def has_repeats(names: Column) -> Column:
-    """True when a header repeats a top-level member name."""
-    return F.size(names) != F.size(F.array_distinct(names))
+    return F.from_json(h, schema)
 
 
 def search_member(h: Column, name: str) -> Column:
     """First complete occurrence of member ``name`` anywhere in ``h``, decoded.
 
     The matched value is decoded by reading it back as the only element of a
-    JSON array: strings lose their quotes and escapes, ``null`` and a missing
-    match become ``''``, numbers and objects come back as JSON text.
+    JSON array: strings lose their quotes and escapes, numbers and objects come
+    back as JSON text; ``null`` and a missing match become ``''``.
     """
     raw = F.regexp_extract(h, member_pattern(name), 1)
-    return F.coalesce(F.get_json_object(F.concat(F.lit("["), raw, F.lit("]")), "$[0]"), F.lit(""))
+    decoded = F.get_json_object(F.concat(F.lit("["), raw, F.lit("]")), "$[0]")
+    return F.coalesce(F.when(raw != "null", decoded), F.lit(""))
 
 
-def member(h: Column, name: str, parsed: Column | None = None, names: Column | None = None,
-           repeats: Column | None = None) -> Column:
+def member(h: Column, name: str, parsed: Column | None = None) -> Column:
     """Value of member ``name`` of header text ``h`` under the lookup rule.
 
-    ``parsed``, ``names`` and ``repeats`` are the columns of
-    :func:`parse_header` and :func:`has_repeats` for the same header; pass them
-    when several fields come from one header so that it is parsed only once.
+    ``parsed`` is :func:`parse_header` of the same header (it must include
+    ``name``); pass it when several fields come from one header so that the
+    header is parsed once.
+
+    * The quoted name does not occur: ``''``.
+    * It occurs once: the parsed top-level value. When that is NULL (the text
+      does not parse, the value is JSON ``null``, or the member only occurs at
+      depth) the text search gives the answer.
+    * It occurs more than once (a repeated member, or a nested one as well):
+      ``get_json_object``, which returns the first top-level match of text
+      that parses, else the text search.
+
+    The parsed struct is referenced once, so a filter that the optimizer pushes
+    below the parse still parses the header only once per row.
     """
-    if parsed is None or names is None:
-        parsed, names = parse_header(h, [name])
-    if repeats is None:
-        repeats = has_repeats(names)
-    value = parsed[name]
+    if parsed is None:
+        parsed = parse_header(h, [name])
+    quoted = '"' + name + '"'
+    first = F.instr(h, quoted)
+    again = F.call_function("locate", F.lit(quoted), h, first + 1) > 0
     return (
-        F.when(repeats & F.array_contains(names, name),
-               F.coalesce(F.get_json_object(h, "$['" + name + "']"), F.lit("")))
-        .when(value.isNotNull(), value)
-        .when(F.array_contains(names, name), F.lit(""))
-        .when(F.instr(h, '"' + name + '"') > 0, search_member(h, name))
-        .otherwise(F.lit(""))
+        F.when(first == 0, F.lit(""))
+        .when(again, F.coalesce(F.get_json_object(h, "$['" + name + "']"), search_member(h, name)))
+        .otherwise(F.coalesce(parsed[name], search_member(h, name)))
     )
 
 
@@ -114,12 +116,10 @@ def integer_text(c: Column) -> Column:
 
 def _with_members(df: DataFrame, text: str, fields: dict[str, str]) -> DataFrame:
     """Add ``fields`` (output column -> member name) read from column ``text``."""
-    s, k, r = f"__{text}_s", f"__{text}_k", f"__{text}_r"
-    parsed, names = parse_header(F.col(text), sorted(set(fields.values())))
-    out = df.withColumns({s: parsed, k: names})
-    out = out.withColumn(r, has_repeats(F.col(k)))
-    cols = {c: member(F.col(text), m, F.col(s), F.col(k), F.col(r)) for c, m in fields.items()}
-    return out.withColumns(cols).drop(s, k, r)
+    parsed = f"__{text}_s"
+    out = df.withColumn(parsed, parse_header(F.col(text), sorted(set(fields.values()))))
+    cols = {c: member(F.col(text), m, F.col(parsed)) for c, m in fields.items()}
+    return out.withColumns(cols).drop(parsed)
 
 
 def with_header_fields(df: DataFrame, header: str, fields: dict[str, str],
