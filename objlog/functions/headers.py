@@ -93,11 +93,8 @@ def member(h: Column, name: str, parsed: Column | None = None) -> Column:
     quoted = '"' + name + '"'
     first = F.instr(h, quoted)
     again = F.call_function("locate", F.lit(quoted), h, first + 1) > 0
-    return (
-        F.when(first == 0, F.lit(""))
-        .when(again, F.coalesce(F.get_json_object(h, "$['" + name + "']"), search_member(h, name)))
-        .otherwise(F.coalesce(parsed[name], search_member(h, name)))
-    )
+    top = F.when(again, F.get_json_object(h, "$['" + name + "']")).otherwise(parsed[name])
+    return F.when(first == 0, F.lit("")).otherwise(F.coalesce(top, search_member(h, name)))
 
 
 def nested_member(h: Column, obj: str, name: str) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from objlog.operators.catalog import domain_owners, small_side
 from objlog.operators.traffic import qualifying, timed
+from objlog.workspace import work_root
 
 
 def hourly_bucket_volume(fields: DataFrame, buckets: DataFrame) -> DataFrame:
@@ -37,7 +38,9 @@ def download_volume_forecast(fields: DataFrame, buckets: DataFrame, days: int =
     as the recency-weighted mean of the same hour over those days, a day with no
     traffic counting as zero; weights halve every ``half_life_days``.
     """
-    volume = hourly_bucket_volume(fields, buckets)
+    work_root(fields.sparkSession)
+    # One row per bucket, day and hour: small, and read twice below.
+    volume = hourly_bucket_volume(fields, buckets).checkpoint()
     if last_day is None:
         end = volume.agg(F.max("day_no")).first()[0]
         if end is None:
@@ -73,6 +76,9 @@ def anomalous_speed_periods(fields: DataFrame, min_size: int = 100000, min_count
                .agg(F.count(F.lit(1)).alias("count"),
                     F.avg(F.col("fsize") / F.col("resptime")).alias("mean_speed"))
                .where(F.col("count") >= min_count))
+    # One row per host and window, read three times below: cut it from the scan.
+    work_root(fields.sparkSession)
+    windows = windows.checkpoint()
     median = windows.groupBy("host").agg(F.percentile_approx("mean_speed", 0.5, 10000).alias("median"))
     dev = (windows.join(median, "host")
            .withColumn("absdev", F.abs(F.col("mean_speed") - F.col("median"))))

@@ -1,12 +1,13 @@
 """Heavy hitters with mergeable Misra-Gries summaries.
 
 A Misra-Gries summary with ``k`` counters per day under-counts any object by
-at most ``N / (k + 1)`` where ``N`` is the day's total, and summaries of
-disjoint inputs merge into a summary of the union with the same bound. Each
-Spark partition folds its Arrow batches into one summary (memory: ``k``
-counters per day plus one batch), the summaries are shuffled by day and merged,
-and an object is reported when its estimate reaches
-``(share - 1/(k+1)) * N`` - which catches every object holding at least
+at most ``N / (k + 1)`` where ``N`` is the day's total. Each Spark partition
+folds its Arrow batches into one summary (memory: ``k`` counters per day plus
+one batch). Adding the partition summaries item by item keeps the bound - each
+partition under-counts by at most its own ``N_p / (k + 1)`` - so the merge is an
+ordinary distributed sum over at most ``k`` items per day and partition, with
+no group ever holding a whole day. An object is reported when its estimate
+reaches ``(share - 1/(k+1)) * N``: that catches every object holding at least
 ``share`` of the day and nothing below ``share - 1/(k+1)``.
 """
 
@@ -40,30 +41,40 @@ def reduce_summary(counts: pd.DataFrame, k: int) -> pd.DataFrame:
 
 
 def _partition_summaries(k: int):
+    """Per partition: its Misra-Gries summary, plus one row per day with host
+    and key NULL that carries the partition's row count for that day."""
     def summarize(batches):
         summary = pd.DataFrame({"day": [], "host": [], "key": [], "c": []})
+        totals = pd.Series(dtype="int64")
         for b in batches:
             if b.empty:
                 continue
+            totals = totals.add(b.groupby("day", sort=False).size(), fill_value=0)
             counts = b.groupby(_KEYS, as_index=False, sort=False).size().rename(columns={"size": "c"})
             summary = reduce_summary(pd.concat([summary, counts], ignore_index=True), k)
         if not summary.empty:
             yield summary.astype({"c": "int64"})
+        if len(totals):
+            yield pd.DataFrame({"day": totals.index, "host": None, "key": None, "c": totals.values.astype("int64")})
     return summarize
 
 
 def heavy_hitters(items: DataFrame, share: float = 0.01, k: int = 1000) -> DataFrame:
     """Objects ``(host, key)`` taking at least ``share`` of a day's rows.
 
-    ``items`` has columns ``day``, ``host`` and ``key``, one row per counted
-    request. ``downloads_est`` is the merged Misra-Gries count: never above
-    the true count and at most ``N/(k+1)`` below it.
+    ``items`` has columns ``day``, ``host`` and ``key`` (not NULL), one row per
+    counted request. ``downloads_est`` is the merged Misra-Gries count: never
+    above the true count and at most ``N/(k+1)`` below it. The input is read
+    once; day totals travel with the summaries.
     """
     k = int(k)
     summaries = items.select(*_KEYS).mapInPandas(_partition_summaries(k), _SCHEMA)
-    merged = summaries.groupBy("day").applyInPandas(lambda g: reduce_summary(g, k), _SCHEMA)
-    totals = items.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
+    merged = summaries.groupBy(*_KEYS).agg(F.sum("c").alias("c"))
+    totals = (merged.where(F.col("host").isNull() & F.col("key").isNull())
+              .select("day", F.col("c").alias("n")))
     threshold = (share - 1.0 / (k + 1)) * F.col("n")
-    return (merged.join(totals, "day")
+    # One total per day; adaptive execution broadcasts it when its measured
+    # size allows.
+    return (merged.where(F.col("host").isNotNull()).join(totals, "day")
             .where(F.col("c") >= threshold)
             .select("day", "host", "key", F.col("c").alias("downloads_est")))

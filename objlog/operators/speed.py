@@ -73,12 +73,21 @@ def download_count(speeds: DataFrame) -> DataFrame:
 
 
 def speed_report(downloads: DataFrame, grain: int | str = 15, min_size: int = 100000) -> DataFrame:
-    """Per bucket, summed speed (float) and count, in one aggregation."""
-    speeds = download_speed(downloads, grain, min_size, as_float=False)
-    return speeds.groupBy("datetime").agg(
-        F.sum("speed").cast("float").alias("speed"),
-        F.count(F.lit(1)).alias("count"),
-    )
+    """Per bucket, summed speed (float) and count, in one aggregation.
+
+    Only the cheap tests (method, status, response time, timestamp) filter
+    rows; the object-size test sits inside the aggregates. A filter on the
+    size would be pushed below the header parse and parse the response header
+    a second time for every row that passes it.
+    """
+    n = _grain(grain)
+    rows = downloads.where((F.col("method") == "GET") & F.col("respcode").isin(200, 206)
+                           & (F.col("resptime") > 0) & F.col("datetime").isNotNull())
+    speed = F.when(F.col("fsize") > F.lit(min_size),
+                   F.try_divide(F.col("fsize").cast("double"), F.col("resptime").cast("double")))
+    return (rows.groupBy(F.substring("datetime", 1, n).alias("datetime"))
+            .agg(F.sum(speed).cast("float").alias("speed"), F.count(speed).alias("count"))
+            .where(F.col("count") > 0))
 
 
 def speed_results(downloads: DataFrame, grain: int | str = 15, min_size: int = 100000

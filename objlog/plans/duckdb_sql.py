@@ -356,3 +356,15 @@ ERROR_COUNT_STREAM = DL + (
 UPLOAD_COUNT_STREAM = UL + (
     f"SELECT bucket, {ts_of('(req_epoch - req_epoch % 600)')} AS \"window\", count(*) AS uploads, "
     "count(*) FILTER (WHERE respcode = 200 AND key <> '') AS stored FROM ul WHERE req_epoch IS NOT NULL GROUP BY 1, 2")
+
+
+def _dump_text(field: str, expr: str) -> str:
+    if field in _DUMP_INTS:
+        return f"coalesce(CAST({expr} AS VARCHAR), 'None')"
+    escaped = f"replace(replace({expr}, '\\', '\\\\'), '''', '\\''')"
+    return f"CASE WHEN {expr} IS NULL THEN 'None' ELSE 'u''' || {escaped} || '''' END"
+
+
+_DUMP_SOURCE = {"datetime": '"timestamp"', "timestamp": "epoch"}
+DOWNLOAD_DUMP_EXPORT = DL + "SELECT 'Row(' || " + " || ', ' || ".join(
+    f"'{f}=' || {_dump_text(f, _DUMP_SOURCE.get(f, f))}" for f in _DUMP_FIELDS) + " || ')' AS value FROM dl"

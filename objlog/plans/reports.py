@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from objlog.operators import catalog, forecast, graph, parse, quality, sketches, traffic, uploads
 from objlog.plans import tables
 from objlog.schemas import PARTITION_COLUMNS, RAW_LOG_COLUMNS
-from objlog.sources.hours import HourRange, missing_hours
+from objlog.sources.hours import HourRange, missing_hours, read_range_partitions
 from objlog.workspace import fresh_dir
 
 
@@ -176,7 +176,8 @@ def missing_hours_in_range(spark: SparkSession, root: str, date_from: str = "202
                            hour_to: int | None = 6) -> DataFrame:
     """Hours of a validated export range for which the download log has no rows."""
     rng = HourRange.of(date_from, hour_from, date_to, hour_to)
-    return missing_hours(spark, tables.download_log(spark, root), rng)
+    log = read_range_partitions(spark, tables.table_path(root, tables.DOWNLOAD_LOG), rng)
+    return missing_hours(spark, log, rng)
 
 
 def late_rows_by_partition(spark: SparkSession, root: str) -> DataFrame:

@@ -90,10 +90,41 @@ def _hour(value: int | str) -> int:
     return h
 
 
+def _typed(df: DataFrame) -> DataFrame:
+    return df.withColumns({"date": F.col("date").cast("string"), "hour": F.col("hour").cast("int")})
+
+
 def read_log_partitions(spark: SparkSession, path: str) -> DataFrame:
     """The whole export with ``date`` as text and ``hour`` as int."""
-    df = spark.read.parquet(path)
-    return df.withColumns({"date": F.col("date").cast("string"), "hour": F.col("hour").cast("int")})
+    return _typed(spark.read.parquet(path))
+
+
+def _day_folders(spark: SparkSession, path: str, days: list[str]) -> list[str] | None:
+    """Existing ``date=`` folders of ``days`` under ``path``, or None when
+    ``path`` is not a folder laid out by date."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root) or not fs.getFileStatus(root).isDirectory():
+        return None
+    if not fs.globStatus(jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/date=*")):
+        return None
+    found = fs.globStatus(jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/date={" + ",".join(days) + "}"))
+    return [st.getPath().toString() for st in (found or [])]
+
+
+def read_range_partitions(spark: SparkSession, path: str, hours: HourRange) -> DataFrame:
+    """The export restricted to the days of ``hours`` (then filtered by hour).
+
+    For a ``date=/hour=`` folder only the wanted day folders are listed, so the
+    cost of planning follows the range, not the history kept in the folder.
+    """
+    folders = _day_folders(spark, path, hours.days())
+    if folders:
+        df = spark.read.option("basePath", path).parquet(*folders)
+    else:
+        df = spark.read.parquet(path)
+    return _typed(df).where(hours.predicate())
 
 
 def present_hours(log: DataFrame, hours: HourRange) -> DataFrame:
@@ -124,7 +155,7 @@ def read_hour_range(spark: SparkSession, path: str, date_from: str, hour_from: i
     as temporary view ``view`` unless that is ``None``.
     """
     rng = HourRange.of(date_from, hour_from, date_to, hour_to)
-    log = read_log_partitions(spark, path)
+    log = read_range_partitions(spark, path, rng)
     if strict:
         gaps = missing_hours(spark, log, rng).orderBy(*PARTITION_COLUMNS).limit(5).collect()
         if gaps:
