@@ -27,9 +27,12 @@ def _raw_downloads(spark: SparkSession, root: str) -> DataFrame:
     return tables.download_log(spark, root)
 
 
-def _downloads(spark: SparkSession, root: str) -> DataFrame:
-    """The whole download table (16 columns) parsed from the raw log."""
-    return parse.parse_download_log(_raw_downloads(spark, root))
+_SPEED_COLUMNS = ["datetime", "method", "respcode", "resptime", "fsize"]
+
+
+def _downloads(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """The download table parsed from the raw log (all 16 columns by default)."""
+    return parse.parse_download_log(_raw_downloads(spark, root), columns=columns)
 
 
 # --- sources ---------------------------------------------------------------
@@ -51,31 +54,30 @@ def scan_text_dump(spark: SparkSession, root: str) -> DataFrame:
 
 def header_fields(spark: SparkSession, root: str) -> DataFrame:
     """Named request and response header fields of each raw download row."""
-    fields = parse.download_fields(_raw_downloads(spark, root))
-    return fields.select("scheme", "host", "user_agent", "x_forward_ip", "x_from_cdn",
-                         "content_type", "file_type", "key")
+    cols = ["scheme", "host", "user_agent", "x_forward_ip", "x_from_cdn", "content_type", "file_type", "key"]
+    return parse.download_fields(_raw_downloads(spark, root), columns=cols).select(*cols)
 
 
 def nested_header_fields(spark: SparkSession, root: str) -> DataFrame:
     """Token users of both upload headers and the stored bucket and key."""
-    fields = parse.upload_fields(tables.upload_log(spark, root))
-    return fields.select("path", "req_uid", "resp_uid", "bucket", "key")
+    cols = ["req_uid", "resp_uid", "bucket", "key"]
+    return parse.upload_fields(tables.upload_log(spark, root), cols).select("path", *cols)
 
 
 def epoch_seconds(spark: SparkSession, root: str, tz: str = "UTC") -> DataFrame:
     """Raw timestamp text and its epoch seconds for each raw download row."""
-    fields = parse.download_fields(_raw_downloads(spark, root), tz)
+    fields = parse.download_fields(_raw_downloads(spark, root), tz, ["epoch"])
     return fields.select(F.col("timestamp").alias("datetime"), F.col("epoch").alias("timestamp"))
 
 
 def object_size(spark: SparkSession, root: str) -> DataFrame:
     """Object size from the response header, 0 when missing, per raw download row."""
-    return parse.download_fields(_raw_downloads(spark, root)).select("path", "fsize")
+    return parse.download_fields(_raw_downloads(spark, root), columns=["fsize"]).select("path", "fsize")
 
 
 def upload_uid(spark: SparkSession, root: str) -> DataFrame:
     """The user each raw upload row is attributed to."""
-    return parse.upload_fields(tables.upload_log(spark, root)).select("path", "uid")
+    return parse.upload_fields(tables.upload_log(spark, root), ["uid"]).select("path", "uid")
 
 
 # --- tables ----------------------------------------------------------------
@@ -113,14 +115,12 @@ def upload_table_from_hours(spark: SparkSession, root: str, date_from: str = DEF
 
 def restore_download_log(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
     """The saved dump restored to the download table, published as ``parsedtslog``."""
-    return restore.restore_download_log(read_dump(spark, tables.table_path(root, tables.DOWNLOAD_DUMP)),
-                                        strict=strict).rows
+    return restore.restore_download_log(tables.dump_lines(spark, root), strict=strict).rows
 
 
 def restore_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Dump lines that are not dump rows, unchanged, for inspection."""
-    return restore.restore_download_log(read_dump(spark, tables.table_path(root, tables.DOWNLOAD_DUMP)),
-                                        view=None).rejects
+    return restore.restore_download_log(tables.dump_lines(spark, root), view=None).rejects
 
 
 def download_dump_export(spark: SparkSession, root: str, out_dir: str | None = None,
@@ -144,23 +144,23 @@ def large_downloads(spark: SparkSession, root: str, min_size: int = 100000) -> D
 
 def download_speed(spark: SparkSession, root: str) -> DataFrame:
     """``result_timespeed``: bucket label and speed of each qualifying download."""
-    return speed.download_speed(_downloads(spark, root))
+    return speed.download_speed(_downloads(spark, root, _SPEED_COLUMNS))
 
 
 def speed_sum(spark: SparkSession, root: str) -> DataFrame:
     """``result_speedsum``: summed speed per 10-minute bucket."""
-    return speed.speed_sum(speed.download_speed(_downloads(spark, root), as_float=False))
+    return speed.speed_sum(speed.download_speed(_downloads(spark, root, _SPEED_COLUMNS), as_float=False))
 
 
 def download_count(spark: SparkSession, root: str) -> DataFrame:
     """``result_timecount``: qualifying downloads per 10-minute bucket."""
-    return speed.download_count(speed.download_speed(_downloads(spark, root), as_float=False))
+    return speed.download_count(speed.download_speed(_downloads(spark, root, _SPEED_COLUMNS), as_float=False))
 
 
 def speed_report(spark: SparkSession, root: str, grain: int | str = 15,
                  min_size: int = 100000) -> DataFrame:
     """Summed speed and count of large downloads per bucket over the whole log."""
-    return speed.speed_report(_downloads(spark, root), grain, min_size)
+    return speed.speed_report(_downloads(spark, root, _SPEED_COLUMNS), grain, min_size)
 
 
 def speed_report_hourly(spark: SparkSession, root: str) -> DataFrame:
@@ -186,13 +186,12 @@ def speed_report_from_hours(spark: SparkSession, root: str, date_from: str = DEF
                             hour_to: int | None = DEFAULT_RANGE[3]) -> DataFrame:
     """Speed report over an hour range; also publishes the three result views."""
     raw = scan_hour_range(spark, root, date_from, hour_from, date_to, hour_to)
-    return _publish_results(parse.parse_download_log(raw))
+    return _publish_results(parse.parse_download_log(raw, columns=_SPEED_COLUMNS))
 
 
 def speed_report_from_dump(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
     """Speed report over the restored dump; publishes ``parsedtslog`` and the results."""
-    lines = read_dump(spark, tables.table_path(root, tables.DOWNLOAD_DUMP))
-    rows = restore.restore_download_log(lines, strict=strict).rows
+    rows = restore.restore_download_log(tables.dump_lines(spark, root), strict=strict).rows
     return _publish_results(rows)
 
 
@@ -205,14 +204,14 @@ def result_views_mean_speed(spark: SparkSession, root: str) -> DataFrame:
         parsed_req_io_log=downloads,
         parsed_up_log=parse.parse_upload_log(tables.upload_log(spark, root)),
     )
-    restore.restore_download_log(read_dump(spark, tables.table_path(root, tables.DOWNLOAD_DUMP)))
+    restore.restore_download_log(tables.dump_lines(spark, root))
     register_views(**speed.speed_results(downloads))
     return spark.sql(MEAN_SPEED_VIEW_SQL)
 
 
 def peak_bucket_per_day(spark: SparkSession, root: str) -> DataFrame:
     """Per day, the 10-minute bucket with the most large downloads."""
-    return speed.peak_bucket_per_day(speed.speed_report(_downloads(spark, root)))
+    return speed.peak_bucket_per_day(speed.speed_report(_downloads(spark, root, _SPEED_COLUMNS)))
 
 
 def speed_change_hourly(spark: SparkSession, root: str) -> DataFrame:
@@ -222,7 +221,7 @@ def speed_change_hourly(spark: SparkSession, root: str) -> DataFrame:
     found by joining it to itself shifted by one hour instead of a window over
     a single partition.
     """
-    fields = parse.download_fields(_raw_downloads(spark, root))
+    fields = parse.download_fields(_raw_downloads(spark, root), columns=["req_epoch", "fsize"])
     q = speed.large_downloads(fields).where((F.col("resptime") > 0) & F.col("req_epoch").isNotNull())
     hourly = (q.groupBy((F.col("req_epoch") - F.pmod("req_epoch", F.lit(3600))).alias("h"))
               .agg(F.count(F.lit(1)).alias("count"),

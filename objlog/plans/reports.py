@@ -17,12 +17,14 @@ from objlog.sources.hours import HourRange, missing_hours, read_range_partitions
 from objlog.workspace import fresh_dir
 
 
-def _dl(spark: SparkSession, root: str) -> DataFrame:
-    return parse.download_fields(tables.download_log(spark, root))
+def _dl(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Raw download rows with the named derived fields (all when none named)."""
+    return parse.download_fields(tables.download_log(spark, root), columns=list(columns) or None)
 
 
-def _up(spark: SparkSession, root: str) -> DataFrame:
-    return parse.upload_fields(tables.upload_log(spark, root))
+def _up(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Raw upload rows with the named derived fields (all when none named)."""
+    return parse.upload_fields(tables.upload_log(spark, root), list(columns) or None)
 
 
 def _buckets(spark: SparkSession, root: str) -> DataFrame:
@@ -32,136 +34,137 @@ def _buckets(spark: SparkSession, root: str) -> DataFrame:
 # --- download traffic -------------------------------------------------------------
 
 def request_count_by_status_hour(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.request_count_by_status_hour(_dl(spark, root))
+    return traffic.request_count_by_status_hour(_dl(spark, root, "req_epoch"))
 
 
 def traffic_by_uid_day(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.traffic_by_uid_day(_dl(spark, root))
+    return traffic.traffic_by_uid_day(_dl(spark, root, "uid", "req_epoch", "fsize"))
 
 
 def traffic_by_host_hour(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.traffic_by_host_hour(_dl(spark, root))
+    return traffic.traffic_by_host_hour(_dl(spark, root, "domain", "req_epoch", "fsize"))
 
 
 def traffic_by_bucket_day(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.traffic_by_bucket_day(_dl(spark, root), _buckets(spark, root))
+    return catalog.traffic_by_bucket_day(_dl(spark, root, "domain", "req_epoch", "fsize"), _buckets(spark, root))
 
 
 def unmatched_hosts(spark: SparkSession, root: str) -> DataFrame:
-    return catalog.unmatched_hosts(_dl(spark, root), _buckets(spark, root))
+    return catalog.unmatched_hosts(_dl(spark, root, "domain"), _buckets(spark, root))
 
 
 def top_objects_by_downloads(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.top_objects_by_downloads(_dl(spark, root))
+    return traffic.top_objects_by_downloads(_dl(spark, root, "domain", "key"))
 
 
 def top_uids_by_bytes(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.top_uids_by_bytes(_dl(spark, root))
+    return traffic.top_uids_by_bytes(_dl(spark, root, "uid", "fsize"))
 
 
 def top_client_ips(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.top_client_ips(_dl(spark, root))
+    return traffic.top_client_ips(_dl(spark, root, "client"))
 
 
 def top_user_agents(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.top_user_agents(_dl(spark, root))
+    return traffic.top_user_agents(_dl(spark, root, "user_agent"))
 
 
 def error_rate_by_host_hour(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.error_rate_by_host_hour(_dl(spark, root))
+    return traffic.error_rate_by_host_hour(_dl(spark, root, "domain", "req_epoch"))
 
 
 def cdn_share_by_hour(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.cdn_share_by_hour(_dl(spark, root))
+    return traffic.cdn_share_by_hour(_dl(spark, root, "req_epoch", "x_from_cdn"))
 
 
 def scheme_share_by_host(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.scheme_share_by_host(_dl(spark, root))
+    return traffic.scheme_share_by_host(_dl(spark, root, "domain", "scheme"))
 
 
 def content_type_traffic_day(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.content_type_traffic_day(_dl(spark, root))
+    return traffic.content_type_traffic_day(_dl(spark, root, "content_type", "req_epoch", "fsize"))
 
 
 def file_type_traffic_day(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.file_type_traffic_day(_dl(spark, root))
+    return traffic.file_type_traffic_day(_dl(spark, root, "file_type", "req_epoch", "fsize"))
 
 
 def distinct_clients_by_host_day(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.distinct_clients_by_host_day(_dl(spark, root))
+    return traffic.distinct_clients_by_host_day(_dl(spark, root, "domain", "client", "req_epoch"))
 
 
 def distinct_clients_approx(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.distinct_clients_approx(_dl(spark, root))
+    return traffic.distinct_clients_approx(_dl(spark, root, "domain", "client", "req_epoch"))
 
 
 def distinct_objects_by_uid_day(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.distinct_objects_by_uid_day(_dl(spark, root))
+    return traffic.distinct_objects_by_uid_day(_dl(spark, root, "uid", "key", "req_epoch"))
 
 
 def mean_speed_by_host_day(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.mean_speed_by_host_day(_dl(spark, root))
+    return traffic.mean_speed_by_host_day(_dl(spark, root, "domain", "req_epoch", "fsize"))
 
 
 def speed_by_cdn_hour(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.speed_by_cdn_hour(_dl(spark, root))
+    return traffic.speed_by_cdn_hour(_dl(spark, root, "req_epoch", "fsize", "x_from_cdn"))
 
 
 def speed_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.speed_percentiles_approx(_dl(spark, root))
+    return traffic.speed_percentiles_approx(_dl(spark, root, "req_epoch", "fsize"))
 
 
 def resptime_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.resptime_percentiles_approx(_dl(spark, root))
+    return traffic.resptime_percentiles_approx(_dl(spark, root, "domain", "req_epoch"))
 
 
 def slowest_large_downloads(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.slowest_large_downloads(_dl(spark, root))
+    return traffic.slowest_large_downloads(_dl(spark, root, "reqid", "host", "key", "fsize"))
 
 
 def heavy_hitter_objects_approx(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
     """Per request day, objects taking at least ``share`` of successful downloads."""
-    f = traffic.timed(_dl(spark, root)).where(traffic.ok_get() & (F.col("key") != ""))
+    f = traffic.timed(_dl(spark, root, "req_epoch", "key", "domain")).where(traffic.ok_get() & (F.col("key") != ""))
     items = f.select(traffic.day_of().alias("day"), F.col("domain").alias("host"), "key")
     return sketches.heavy_hitters(items, share=share)
 
 
 def client_account_groups(spark: SparkSession, root: str) -> DataFrame:
-    return graph.account_groups(_dl(spark, root))
+    return graph.account_groups(_dl(spark, root, "uid", "client"))
 
 
 def download_volume_forecast(spark: SparkSession, root: str) -> DataFrame:
-    return forecast.download_volume_forecast(_dl(spark, root), _buckets(spark, root))
+    return forecast.download_volume_forecast(_dl(spark, root, "domain", "req_epoch", "fsize"), _buckets(spark, root))
 
 
 def anomalous_speed_periods(spark: SparkSession, root: str) -> DataFrame:
-    return forecast.anomalous_speed_periods(_dl(spark, root))
+    return forecast.anomalous_speed_periods(_dl(spark, root, "domain", "req_epoch", "fsize"))
 
 
 # --- uploads ----------------------------------------------------------------------
 
 def upload_count_by_bucket_hour(spark: SparkSession, root: str) -> DataFrame:
-    return uploads.upload_count_by_bucket_hour(_up(spark, root))
+    return uploads.upload_count_by_bucket_hour(_up(spark, root, "bucket", "key", "req_epoch"))
 
 
 def upload_failures_by_uid_day(spark: SparkSession, root: str) -> DataFrame:
-    return uploads.upload_failures_by_uid_day(_up(spark, root))
+    return uploads.upload_failures_by_uid_day(_up(spark, root, "uid", "req_epoch"))
 
 
 def uploads_by_uid_day(spark: SparkSession, root: str) -> DataFrame:
-    return uploads.uploads_by_uid_day(_up(spark, root))
+    return uploads.uploads_by_uid_day(_up(spark, root, "uid", "key", "req_epoch"))
 
 
 def form_upload_share_by_hour(spark: SparkSession, root: str) -> DataFrame:
-    return uploads.form_upload_share_by_hour(_up(spark, root))
+    return uploads.form_upload_share_by_hour(_up(spark, root, "req_epoch"))
 
 
 def upload_to_first_download(spark: SparkSession, root: str) -> DataFrame:
-    return uploads.upload_to_first_download(_up(spark, root), _dl(spark, root), _buckets(spark, root))
+    return uploads.upload_to_first_download(_up(spark, root, "bucket", "key", "req_epoch"),
+                                            _dl(spark, root, "domain", "key", "req_epoch"), _buckets(spark, root))
 
 
 def upload_owner_mismatch(spark: SparkSession, root: str) -> DataFrame:
-    return uploads.upload_owner_mismatch(_up(spark, root), _buckets(spark, root))
+    return uploads.upload_owner_mismatch(_up(spark, root, "uid", "bucket"), _buckets(spark, root))
 
 
 # --- log health -------------------------------------------------------------------
@@ -181,7 +184,7 @@ def missing_hours_in_range(spark: SparkSession, root: str, date_from: str = "202
 
 
 def late_rows_by_partition(spark: SparkSession, root: str) -> DataFrame:
-    return quality.late_rows_by_partition(_dl(spark, root))
+    return quality.late_rows_by_partition(_dl(spark, root, "req_epoch"))
 
 
 def duplicate_rows_by_partition(spark: SparkSession, root: str) -> DataFrame:
@@ -189,7 +192,7 @@ def duplicate_rows_by_partition(spark: SparkSession, root: str) -> DataFrame:
 
 
 def redelivered_requests(spark: SparkSession, root: str) -> DataFrame:
-    return quality.redelivered_requests(_dl(spark, root))
+    return quality.redelivered_requests(_dl(spark, root, "reqid"))
 
 
 def dedup_download_log(spark: SparkSession, root: str) -> DataFrame:

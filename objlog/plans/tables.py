@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from objlog.sources.dump import read_dump
 from objlog.sources.hours import read_log_partitions
 
 DOWNLOAD_LOG = "io_raw"
@@ -43,5 +44,11 @@ def upload_log(spark: SparkSession, root: str) -> DataFrame:
     return spread(read_log_partitions(spark, table_path(root, UPLOAD_LOG)))
 
 
+def dump_lines(spark: SparkSession, root: str, cache: bool = False) -> DataFrame:
+    """Lines of the saved download dump, spread like the raw logs."""
+    lines = spread(read_dump(spark, table_path(root, DOWNLOAD_DUMP)))
+    return lines.cache() if cache else lines
+
+
 def bucket_catalogue(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(table_path(root, BUCKETS))

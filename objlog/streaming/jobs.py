@@ -103,7 +103,7 @@ def current_report(spark: SparkSession, run: StreamRun, keys: list[str]) -> Data
 
 def speed_report_rows(raw: DataFrame, grain: int = 15, min_size: int = 100000):
     """Keys and aggregates of the running 10-minute speed report."""
-    f = parse.download_fields(raw)
+    f = parse.download_fields(raw, columns=["fsize"])
     q = f.where((F.col("method") == "GET") & F.col("respcode").isin(200, 206)
                 & (F.col("fsize") > min_size) & (F.col("resptime") > 0) & F.col("timestamp").isNotNull())
     rows = q.select(F.substring("timestamp", 1, grain).alias("datetime"),
@@ -112,14 +112,14 @@ def speed_report_rows(raw: DataFrame, grain: int = 15, min_size: int = 100000):
 
 
 def error_count_rows(raw: DataFrame):
-    f = parse.download_fields(raw).where(F.col("req_epoch").isNotNull())
+    f = parse.download_fields(raw, columns=["req_epoch"]).where(F.col("req_epoch").isNotNull())
     rows = f.select(floor_seconds(F.col("req_epoch"), 60).alias("minute"), "respcode")
     err = F.count(F.when(F.col("respcode").between(500, 599), F.lit(1)))
     return rows, [F.col("minute")], [F.count(F.lit(1)).alias("requests"), err.alias("errors")]
 
 
 def upload_count_rows(raw: DataFrame):
-    f = parse.upload_fields(raw).where(F.col("req_epoch").isNotNull())
+    f = parse.upload_fields(raw, ["bucket", "key", "req_epoch"]).where(F.col("req_epoch").isNotNull())
     rows = f.select("bucket", floor_seconds(F.col("req_epoch"), 600).alias("window"), "respcode", "key")
     stored = F.count(F.when((F.col("respcode") == 200) & (F.col("key") != ""), F.lit(1)))
     return rows, [F.col("bucket"), F.col("window")], [F.count(F.lit(1)).alias("uploads"), stored.alias("stored")]
