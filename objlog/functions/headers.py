@@ -46,16 +46,20 @@ def member_pattern(name: str) -> str:
     return '"' + re.escape(name) + r'"\s*+:\s*+' + _VALUE
 
 
-def parse_header(h: Column, names: list[str]) -> Column:
+def parse_header(h: Column, names: list[str], objects: dict[str, list[str]] | None = None) -> Column:
     """Parse a header once into a struct of the wanted top-level members.
 
-    ``from_json`` reads only those members; text that is not one JSON object
+    ``from_json`` reads only those members; ``objects`` maps an embedded
+    object member (such as ``Token``) to the fields wanted from it, which are
+    read as a nested struct in the same pass. Text that is not one JSON object
     gives NULL members. Like every JSON reader it keeps the last of repeated
-    members, while the lookup rule wants the first - :func:`member` handles
-    that case without the struct.
+    members, while the lookup rule wants the first - :func:`member` and
+    :func:`nested_member` handle that case without the struct.
     """
-    schema = "struct<" + ",".join(f"`{n}`:string" for n in names) + ">"
-    return F.from_json(h, schema)
+    parts = [f"`{n}`:string" for n in names]
+    for obj, fields in (objects or {}).items():
+        parts.append(f"`{obj}`:struct<" + ",".join(f"`{f}`:string" for f in fields) + ">")
+    return F.from_json(h, "struct<" + ",".join(parts) + ">")
 
 
 def search_member(h: Column, name: str) -> Column:
@@ -97,13 +101,30 @@ def member(h: Column, name: str, parsed: Column | None = None) -> Column:
     return F.when(first == 0, F.lit("")).otherwise(F.coalesce(top, search_member(h, name)))
 
 
-def nested_member(h: Column, obj: str, name: str) -> Column:
+def _occurs_once(h: Column, quoted: str) -> Column:
+    first = F.instr(h, quoted)
+    return (first > 0) & (F.call_function("locate", F.lit(quoted), h, first + 1) == 0)
+
+
+def nested_member(h: Column, obj: str, name: str, parsed: Column | None = None) -> Column:
     """Member ``name`` of the object held in member ``obj`` of header ``h``.
 
     The object's own members are searched, so a ``uid`` outside ``Token`` never
     counts, and objects nested inside ``obj`` before ``name`` do not matter.
+
+    ``parsed`` is :func:`parse_header` of ``h`` with ``obj`` among its objects.
+    When ``obj`` and ``name`` each occur once in the text and the parse found
+    the field, that is the answer, from the single parse of the header;
+    otherwise the lookup rule is applied to the text in two steps.
     """
-    return member(member(h, obj), name)
+    by_text = member(member(h, obj), name)
+    if parsed is None:
+        return by_text
+    fast = parsed[obj][name]
+    simple = _occurs_once(h, '"' + obj + '"') & _occurs_once(h, '"' + name + '"')
+    return (F.when(F.instr(h, '"' + obj + '"') == 0, F.lit(""))
+            .when(simple & fast.isNotNull(), fast)
+            .otherwise(by_text))
 
 
 def integer_text(c: Column) -> Column:
@@ -111,27 +132,23 @@ def integer_text(c: Column) -> Column:
     return F.when(c.rlike(r"^-?[0-9]+$"), c.try_cast("bigint"))
 
 
-def _with_members(df: DataFrame, text: str, fields: dict[str, str]) -> DataFrame:
-    """Add ``fields`` (output column -> member name) read from column ``text``."""
-    parsed = f"__{text}_s"
-    out = df.withColumn(parsed, parse_header(F.col(text), sorted(set(fields.values()))))
-    cols = {c: member(F.col(text), m, F.col(parsed)) for c, m in fields.items()}
-    return out.withColumns(cols).drop(parsed)
-
-
 def with_header_fields(df: DataFrame, header: str, fields: dict[str, str],
                        nested: dict[str, tuple[str, str]] | None = None) -> DataFrame:
     """Add one string column per header field.
 
     ``fields`` maps an output column to a member name of ``header``; ``nested``
     maps an output column to ``(object member, field)`` inside ``header``. The
-    header is parsed once, and each embedded object once.
+    header is parsed once for all of them.
     """
     nested = nested or {}
-    objects = sorted({obj for obj, _ in nested.values()})
-    obj_cols = {f"__{header}_o{i}": obj for i, obj in enumerate(objects)}
-    out = _with_members(df, header, {**fields, **obj_cols})
-    for col, obj in obj_cols.items():
-        inner = {c: name for c, (o, name) in nested.items() if o == obj}
-        out = _with_members(out, col, inner)
-    return out.drop(*obj_cols)
+    objects: dict[str, list[str]] = {}
+    for obj, name in nested.values():
+        objects.setdefault(obj, [])
+        if name not in objects[obj]:
+            objects[obj].append(name)
+    parsed = f"__{header}_parsed"
+    out = df.withColumn(parsed, parse_header(F.col(header), sorted(set(fields.values())), objects))
+    cols = {c: member(F.col(header), m, F.col(parsed)) for c, m in fields.items()}
+    for c, (obj, name) in nested.items():
+        cols[c] = nested_member(F.col(header), obj, name, F.col(parsed))
+    return out.withColumns(cols).drop(parsed)

@@ -5,7 +5,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from objlog.functions.headers import member, nested_member
+from objlog.functions.headers import member, nested_member, with_header_fields
 from objlog.plans.tables import download_log, upload_log
 from objlog.operators.parse import download_fields, upload_fields
 
@@ -62,6 +62,17 @@ def test_nested_member_cases(spark, text, expected):
     assert df.select(nested_member(F.col("h"), "Token", "uid")).first()[0] == expected
 
 
+@pytest.mark.parametrize("text,expected", UID_CASES + [
+    ('{"Token":{"uid":1,"uid":2}}', "1"),
+    ('{"Token":{"uid":1},"Token":{"uid":2}}', "1"),
+    ('{"Token":{"utype":4},"X":{"uid":5}}', ""),
+])
+def test_nested_fields_from_one_parse(spark, text, expected):
+    df = spark.createDataFrame([(text,)], "h string")
+    out = with_header_fields(df, "h", {}, {"uid": ("Token", "uid")})
+    assert out.first()["uid"] == expected
+
+
 def _number_end(text, i):
     j = i
     while j < len(text) and text[j] in "0123456789+-.eE":
