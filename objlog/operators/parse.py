@@ -122,7 +122,8 @@ def parse_download_log(raw: DataFrame, tz: str = "UTC", keep_partition: bool = F
     return download_table(download_fields(raw, tz, derived), keep, names)
 
 
-UPLOAD_FIELD_COLUMNS = [*UPLOAD_REQUEST_FIELDS, "req_uid", "resp_uid", "bucket", "key", "uid", "req_epoch"]
+UPLOAD_FIELD_COLUMNS = [*UPLOAD_REQUEST_FIELDS, "req_uid", "resp_uid", "bucket", "key", "stored_size", "uid",
+                        "req_epoch"]
 
 
 def upload_fields(raw: DataFrame, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
@@ -132,8 +133,9 @@ def upload_fields(raw: DataFrame, columns: list[str] | tuple[str, ...] | None =
     header; ``uid`` picks the response header for form uploads to exactly
     ``/`` and the request header otherwise (also for a NULL path), with no
     fallback to the other header. ``bucket`` and ``key`` come from the
-    ``rs-info`` object of the response. ``columns`` limits which derived
-    columns are built (default: all).
+    ``rs-info`` object of the response, and ``stored_size`` is its ``fsize``
+    as a long (0 when missing or not an integer). ``columns`` limits which
+    derived columns are built (default: all).
     """
     want = set(UPLOAD_FIELD_COLUMNS if columns is None else columns)
     unknown = want - set(UPLOAD_FIELD_COLUMNS)
@@ -144,7 +146,8 @@ def upload_fields(raw: DataFrame, columns: list[str] | tuple[str, ...] | None =
     req = {c: m for c, m in UPLOAD_REQUEST_FIELDS.items() if c in want}
     req_nested = {"req_uid": ("Token", "uid")} if "req_uid" in want else {}
     resp_nested = {c: v for c, v in {"resp_uid": ("Token", "uid"), "bucket": ("rs-info", "bucket"),
-                                     "key": ("rs-info", "key")}.items() if c in want}
+                                     "key": ("rs-info", "key"), "stored_size_text": ("rs-info", "fsize")}.items()
+                   if c in want or (c == "stored_size_text" and "stored_size" in want)}
     df = raw
     if req or req_nested:
         df = with_header_fields(df, "reqheader", req, req_nested)
@@ -155,6 +158,8 @@ def upload_fields(raw: DataFrame, columns: list[str] | tuple[str, ...] | None =
         extra["uid"] = F.when(F.col("path") == "/", F.col("resp_uid")).otherwise(F.col("req_uid"))
     if "req_epoch" in want:
         extra["req_epoch"] = request_epoch(F.col("timestamp"))
+    if "stored_size" in want:
+        extra["stored_size"] = object_size(F.col("stored_size_text"))
     return df.withColumns(extra) if extra else df
 
 

@@ -116,6 +116,7 @@ def upload_fields_cte(source: str = "up_raw") -> str:
         f"ul0 AS (SELECT *, {', '.join(cols)} FROM {source}), "
         f"ul1 AS (SELECT *, {member('req_token', 'uid')} AS req_uid, {member('resp_token', 'uid')} AS resp_uid, "
         f"{member('rs_info', 'bucket')} AS bucket, {member('rs_info', 'key')} AS key, "
+        f"{integer(member('rs_info', 'fsize'))} AS stored_size, "
         f"{epoch(chr(34) + 'timestamp' + chr(34))} AS req_epoch FROM ul0), "
         f"ul AS (SELECT *, CASE WHEN path = '/' THEN resp_uid ELSE req_uid END AS uid FROM ul1)"
     )
@@ -368,3 +369,8 @@ def _dump_text(field: str, expr: str) -> str:
 _DUMP_SOURCE = {"datetime": '"timestamp"', "timestamp": "epoch"}
 DOWNLOAD_DUMP_EXPORT = DL + "SELECT 'Row(' || " + " || ', ' || ".join(
     f"'{f}=' || {_dump_text(f, _DUMP_SOURCE.get(f, f))}" for f in _DUMP_FIELDS) + " || ')' AS value FROM dl"
+
+UPLOAD_SPEED_REPORT = UL + (
+    "SELECT substr(\"timestamp\", 1, 15) AS datetime, CAST(sum(CAST(stored_size AS DOUBLE) / resptime) AS FLOAT) "
+    "AS speed, count(*) AS count FROM ul WHERE respcode = 200 AND resptime > 0 AND \"timestamp\" IS NOT NULL "
+    "AND key <> '' AND stored_size > 0 GROUP BY 1")

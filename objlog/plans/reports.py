@@ -163,6 +163,11 @@ def upload_to_first_download(spark: SparkSession, root: str) -> DataFrame:
                                             _dl(spark, root, "domain", "key", "req_epoch"), _buckets(spark, root))
 
 
+def upload_speed_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per 10-minute bucket, summed speed and count of stored uploads."""
+    return uploads.upload_speed_report(_up(spark, root, "key", "stored_size"))
+
+
 def upload_owner_mismatch(spark: SparkSession, root: str) -> DataFrame:
     return uploads.upload_owner_mismatch(_up(spark, root, "uid", "bucket"), _buckets(spark, root))
 

@@ -71,7 +71,7 @@ class StreamRun:
         return cls(os.path.join(folder, "output"), os.path.join(folder, "checkpoint"))
 
 
-def _write_changes(output: str, keys: list[str]):
+def _write_changes(output: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         (batch.withColumn(_BATCH, F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -83,10 +83,9 @@ def run_aggregate(rows: DataFrame, keys: list[Column], aggs: list[Column], run:
                   available_now: bool = True):
     """Start a running aggregation whose changed groups go to ``run.output``."""
     agg = rows.groupBy(*keys).agg(*aggs)
-    names = [k for k in agg.columns][: len(keys)]
     writer = (agg.writeStream.outputMode("update")
               .option("checkpointLocation", run.checkpoint)
-              .foreachBatch(_write_changes(run.output, names)))
+              .foreachBatch(_write_changes(run.output)))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
