@@ -114,3 +114,16 @@ def test_account_groups_chain(spark):
     df = spark.createDataFrame(rows, "uid string, client string")
     got = {r.uid: (r.group_id, r.group_size, r.clients) for r in graph.account_groups(df).collect()}
     assert got == {"a": ("a", 3, 2), "b": ("a", 3, 2), "c": ("a", 3, 2), "d": ("d", 1, 1)}
+
+
+def test_resptime_percentiles_ranks(odd_fields):
+    rows = traffic.timed(odd_fields).where(F.col("resptime").isNotNull()).select(
+        F.col("domain").alias("host"), traffic.day_of().alias("day"), "resptime").toPandas()
+    groups = rows.groupby(["host", "day"])["resptime"].apply(list).to_dict()
+    got = traffic.resptime_percentiles_approx(odd_fields).collect()
+    assert len(got) == len(groups)
+    for r in got:
+        values = groups[(r.host, r.day)]
+        assert r["count"] == len(values)
+        for q, col in ((0.5, "p50"), (0.95, "p95"), (0.99, "p99")):
+            assert _rank_ok(values, q, r[col]), (r.host, r.day, q)
