@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from objlog.operators.catalog import domain_owners, small_side
-from objlog.operators.traffic import qualifying, timed
+from objlog.operators.traffic import candidates, large_speed, timed
 from objlog.workspace import work_root
 
 
@@ -70,12 +70,12 @@ def anomalous_speed_periods(fields: DataFrame, min_size: int = 100000, min_count
     standard deviation). Windows with at least ``min_count`` downloads and a
     robust z-score beyond ``threshold`` are flagged as slow or fast.
     """
-    rows = timed(qualifying(fields, min_size))
-    windows = (rows.groupBy(F.col("domain").alias("host"),
-                            (F.col("req_epoch") - F.pmod("req_epoch", F.lit(600))).alias("w"))
-               .agg(F.count(F.lit(1)).alias("count"),
-                    F.avg(F.col("fsize") / F.col("resptime")).alias("mean_speed"))
-               .where(F.col("count") >= min_count))
+    s = large_speed(min_size)
+    windows = (timed(candidates(fields))
+               .groupBy(F.col("domain").alias("host"),
+                        (F.col("req_epoch") - F.pmod("req_epoch", F.lit(600))).alias("w"))
+               .agg(F.count(s).alias("count"), F.avg(s).alias("mean_speed"))
+               .where(F.col("count") >= max(1, min_count)))
     # One row per host and window, read three times below: cut it from the scan.
     work_root(fields.sparkSession)
     windows = windows.checkpoint()

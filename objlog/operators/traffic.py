@@ -61,6 +61,20 @@ def qualifying(fields: DataFrame, min_size: int = 100000) -> DataFrame:
     return large_downloads(fields, min_size).where(F.col("resptime") > 0)
 
 
+def candidates(fields: DataFrame) -> DataFrame:
+    """Successful GETs with a positive response time: the raw-column part of
+    :func:`qualifying`. Aggregating reports test the size with
+    :func:`large_speed` inside their aggregates instead of filtering on it,
+    because a filter on the parsed size is pushed below the header parse and
+    parses the response header twice."""
+    return fields.where(ok_get() & (F.col("resptime") > 0))
+
+
+def large_speed(min_size: int = 100000) -> Column:
+    """Speed of a large download, NULL for a small one (aggregates skip NULL)."""
+    return F.when(F.col("fsize") > F.lit(min_size), speed())
+
+
 def top_k(df: DataFrame, k: int, order: list[Column], columns: list[str]) -> DataFrame:
     """The first ``k`` rows by ``order``, numbered from 1 as ``rank``.
 
@@ -160,23 +174,29 @@ def distinct_objects_by_uid_day(fields: DataFrame) -> DataFrame:
 # --- speeds ---------------------------------------------------------------------
 
 def mean_speed_by_host_day(fields: DataFrame, min_size: int = 100000) -> DataFrame:
-    return (timed(qualifying(fields, min_size))
+    s = large_speed(min_size)
+    return (timed(candidates(fields))
             .groupBy(F.col("domain").alias("host"), day_of().alias("day"))
-            .agg(F.count(F.lit(1)).alias("count"), F.avg(speed()).alias("mean_speed")))
+            .agg(F.count(s).alias("count"), F.avg(s).alias("mean_speed"))
+            .where(F.col("count") > 0))
 
 
 def speed_by_cdn_hour(fields: DataFrame, min_size: int = 100000) -> DataFrame:
-    return (timed(qualifying(fields, min_size))
+    s = large_speed(min_size)
+    return (timed(candidates(fields))
             .groupBy(hour_of().alias("hour"), (F.col("x_from_cdn") != "").alias("via_cdn"))
-            .agg(F.count(F.lit(1)).alias("count"), F.avg(speed()).alias("mean_speed")))
+            .agg(F.count(s).alias("count"), F.avg(s).alias("mean_speed"))
+            .where(F.col("count") > 0))
 
 
 def speed_percentiles_approx(fields: DataFrame, min_size: int = 100000,
                              accuracy: int = 10000) -> DataFrame:
     """Approximate p50/p90/p99 speed per request hour (rank error 1/accuracy)."""
-    p = F.percentile_approx(speed(), [0.5, 0.9, 0.99], accuracy)
-    return (timed(qualifying(fields, min_size)).groupBy(hour_of().alias("hour"))
-            .agg(F.count(F.lit(1)).alias("count"), p.alias("p"))
+    s = large_speed(min_size)
+    p = F.percentile_approx(s, [0.5, 0.9, 0.99], accuracy)
+    return (timed(candidates(fields)).groupBy(hour_of().alias("hour"))
+            .agg(F.count(s).alias("count"), p.alias("p"))
+            .where(F.col("count") > 0)
             .select("hour", "count", F.col("p")[0].alias("p50"), F.col("p")[1].alias("p90"),
                     F.col("p")[2].alias("p99")))
 
