@@ -117,7 +117,12 @@ def nested_member(h: Column, obj: str, name: str, parsed: Column | None = None)
     the field, that is the answer, from the single parse of the header;
     otherwise the lookup rule is applied to the text in two steps.
     """
-    by_text = member(member(h, obj), name)
+    quoted = '"' + obj + '"'
+    # The object's own text: first top-level occurrence when the header parses,
+    # else the first complete occurrence anywhere.
+    obj_text = (F.when(F.instr(h, quoted) == 0, F.lit(""))
+                .otherwise(F.coalesce(F.get_json_object(h, "$['" + obj + "']"), search_member(h, obj))))
+    by_text = member(obj_text, name)
     if parsed is None:
         return by_text
     fast = parsed[obj][name]

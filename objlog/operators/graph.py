@@ -17,12 +17,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from objlog.operators.traffic import keep_nonempty, nonempty
 from objlog.workspace import work_root
 
 
 def account_client_edges(fields: DataFrame) -> DataFrame:
     """Distinct ``(uid, client)`` links with both ends known."""
-    return fields.where((F.col("uid") != "") & (F.col("client") != "")).select("uid", "client").distinct()
+    return keep_nonempty(fields.groupBy("uid", "client").agg(nonempty("uid", "client")))
 
 
 def components(edges: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -47,6 +47,7 @@ def _partition_summaries(k: int):
         summary = pd.DataFrame({"day": [], "host": [], "key": [], "c": []})
         totals = pd.Series(dtype="int64")
         for b in batches:
+            b = b[b["key"] != ""]
             if b.empty:
                 continue
             totals = totals.add(b.groupby("day", sort=False).size(), fill_value=0)
@@ -63,7 +64,8 @@ def heavy_hitters(items: DataFrame, share: float = 0.01, k: int = 1000) -> DataF
     """Objects ``(host, key)`` taking at least ``share`` of a day's rows.
 
     ``items`` has columns ``day``, ``host`` and ``key`` (not NULL), one row per
-    counted request. ``downloads_est`` is the merged Misra-Gries count: never
+    request; rows with an empty key are not counted (they are dropped inside
+    the tasks, so no filter on the parsed key is pushed below the parse). ``downloads_est`` is the merged Misra-Gries count: never
     above the true count and at most ``N/(k+1)`` below it. The input is read
     once; day totals travel with the summaries.
     """

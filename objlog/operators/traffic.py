@@ -75,6 +75,23 @@ def large_speed(min_size: int = 100000) -> Column:
     return F.when(F.col("fsize") > F.lit(min_size), speed())
 
 
+def nonempty(*cols: str) -> Column:
+    """Aggregate that is true for a group whose key columns are all non-empty.
+
+    Reports drop the ``''`` group through this flag after aggregating rather
+    than with a filter before: Catalyst pushes a filter on a grouping column
+    below the header parse, which would parse the header a second time.
+    """
+    cond = F.lit(True)
+    for c in cols:
+        cond = cond & (F.col(c) != "")
+    return F.max(cond).alias("__nonempty")
+
+
+def keep_nonempty(df: DataFrame) -> DataFrame:
+    return df.where(F.col("__nonempty")).drop("__nonempty")
+
+
 def top_k(df: DataFrame, k: int, order: list[Column], columns: list[str]) -> DataFrame:
     """The first ``k`` rows by ``order``, numbered from 1 as ``rank``.
 
@@ -144,13 +161,11 @@ def file_type_traffic_day(fields: DataFrame) -> DataFrame:
 
 # --- distinct counts ------------------------------------------------------------
 
-def _clients(fields: DataFrame) -> DataFrame:
-    return timed(fields).where(F.col("client") != "")
-
-
 def distinct_clients_by_host_day(fields: DataFrame) -> DataFrame:
-    return (_clients(fields).groupBy(F.col("domain").alias("host"), day_of().alias("day"))
-            .agg(F.countDistinct("client").alias("clients"), F.count(F.lit(1)).alias("requests")))
+    client = F.when(F.col("client") != "", F.col("client"))
+    return (timed(fields).groupBy(F.col("domain").alias("host"), day_of().alias("day"))
+            .agg(F.countDistinct(client).alias("clients"), F.count(client).alias("requests"))
+            .where(F.col("requests") > 0))
 
 
 def distinct_clients_approx(fields: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -160,15 +175,18 @@ def distinct_clients_approx(fields: DataFrame, rsd: float = 0.01) -> DataFrame:
     counted by linear counting, which is exact in practice for a handful of
     clients, and large ones stay within a few percent.
     """
-    return (_clients(fields).groupBy(F.col("domain").alias("host"), day_of().alias("day"))
-            .agg(F.count(F.lit(1)).alias("requests"),
-                 F.approx_count_distinct("client", rsd).alias("clients_est")))
+    client = F.when(F.col("client") != "", F.col("client"))
+    return (timed(fields).groupBy(F.col("domain").alias("host"), day_of().alias("day"))
+            .agg(F.count(client).alias("requests"), F.approx_count_distinct(client, rsd).alias("clients_est"))
+            .where(F.col("requests") > 0))
 
 
 def distinct_objects_by_uid_day(fields: DataFrame) -> DataFrame:
-    rows = timed(fields).where(ok_get() & (F.col("uid") != "") & (F.col("key") != ""))
-    return (rows.groupBy("uid", day_of().alias("day"))
-            .agg(F.countDistinct("key").alias("objects"), F.count(F.lit(1)).alias("downloads")))
+    key = F.when(F.col("key") != "", F.col("key"))
+    return keep_nonempty(
+        timed(fields).where(ok_get()).groupBy("uid", day_of().alias("day"))
+        .agg(F.countDistinct(key).alias("objects"), F.count(key).alias("downloads"), nonempty("uid"))
+        .where(F.col("downloads") > 0))
 
 
 # --- speeds ---------------------------------------------------------------------
@@ -222,29 +240,28 @@ def slowest_large_downloads(fields: DataFrame, k: int = 100, min_size: int = 100
 # --- top lists ------------------------------------------------------------------
 
 def top_client_ips(fields: DataFrame, k: int = 100) -> DataFrame:
-    counts = (fields.where(F.col("client") != "").groupBy("client")
-              .agg(F.count(F.lit(1)).alias("requests")))
+    counts = keep_nonempty(fields.groupBy("client").agg(F.count(F.lit(1)).alias("requests"), nonempty("client")))
     return top_k(counts, k, [F.col("requests").desc(), F.col("client").asc()], ["client", "requests"])
 
 
 def top_user_agents(fields: DataFrame, k: int = 50) -> DataFrame:
-    counts = (fields.where(F.col("user_agent") != "").groupBy("user_agent")
-              .agg(F.count(F.lit(1)).alias("requests")))
+    counts = keep_nonempty(fields.groupBy("user_agent")
+                           .agg(F.count(F.lit(1)).alias("requests"), nonempty("user_agent")))
     return top_k(counts, k, [F.col("requests").desc(), F.col("user_agent").asc()],
                  ["user_agent", "requests"])
 
 
 def top_objects_by_downloads(fields: DataFrame, k: int = 100) -> DataFrame:
-    counts = (fields.where(ok_get() & (F.col("key") != ""))
-              .groupBy(F.col("domain").alias("host"), "key")
-              .agg(F.count(F.lit(1)).alias("downloads")))
+    counts = keep_nonempty(fields.where(ok_get())
+                           .groupBy(F.col("domain").alias("host"), "key")
+                           .agg(F.count(F.lit(1)).alias("downloads"), nonempty("key")))
     order = [F.col("downloads").desc(), F.col("host").asc(), F.col("key").asc()]
     return top_k(counts, k, order, ["host", "key", "downloads"])
 
 
 def top_uids_by_bytes(fields: DataFrame, k: int = 20) -> DataFrame:
-    per_uid = (fields.where(F.col("uid") != "").groupBy("uid")
-               .agg(_sum_if(full_get(), F.col("fsize")).alias("full_bytes"),
-                    F.count(F.lit(1)).alias("requests")))
+    per_uid = keep_nonempty(fields.groupBy("uid")
+                            .agg(_sum_if(full_get(), F.col("fsize")).alias("full_bytes"),
+                                 F.count(F.lit(1)).alias("requests"), nonempty("uid")))
     return top_k(per_uid, k, [F.col("full_bytes").desc(), F.col("uid").asc()],
                  ["uid", "full_bytes", "requests"])

@@ -123,7 +123,7 @@ def slowest_large_downloads(spark: SparkSession, root: str) -> DataFrame:
 
 def heavy_hitter_objects_approx(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:
     """Per request day, objects taking at least ``share`` of successful downloads."""
-    f = traffic.timed(_dl(spark, root, "req_epoch", "key", "domain")).where(traffic.ok_get() & (F.col("key") != ""))
+    f = traffic.timed(_dl(spark, root, "req_epoch", "key", "domain")).where(traffic.ok_get())
     items = f.select(traffic.day_of().alias("day"), F.col("domain").alias("host"), "key")
     return sketches.heavy_hitters(items, share=share)
 
