@@ -109,7 +109,7 @@ def test_account_groups_match_union_find(spark, odd_fields):
 
 
 def test_account_groups_chain(spark):
-    # A chain a-x-b-y-c joins three accounts through two clients.
+    # Made-up links: a chain a-x-b-y-c joins three accounts through two clients.
     rows = [("a", "x"), ("b", "x"), ("b", "y"), ("c", "y"), ("d", "z"), ("", "w"), ("e", "")]
     df = spark.createDataFrame(rows, "uid string, client string")
     got = {r.uid: (r.group_id, r.group_size, r.clients) for r in graph.account_groups(df).collect()}

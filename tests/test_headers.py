@@ -9,6 +9,7 @@ from objlog.functions.headers import member, nested_member, with_header_fields
 from objlog.plans.tables import download_log, upload_log
 from objlog.operators.parse import download_fields, upload_fields
 
+# Header texts in these cases are made up for the tests.
 # (header text, expected Key)
 KEY_CASES = [
     ('{"Key":"a","Z":1}', "a"),

@@ -7,6 +7,7 @@ from objlog.operators.restore import dump_lines, restore_download_log, write_dum
 from objlog.plans.tables import download_log
 from objlog.sources.dump import read_dump
 
+# A dump line made up for the tests.
 SAMPLE = ("Row(uid=u'7', datetime=u'2018-09-01T00:00:00.792725Z', timestamp=1535760000, respcode=200, "
           "resptime=100, method=u'GET', scheme=u'https', host=u'h.example.com', path=u'/a', "
           "content_type=u'image/jpeg', file_type=u'0', fsize=200000, key=u'a', user_agent=u'ua', "

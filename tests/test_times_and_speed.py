@@ -50,6 +50,7 @@ def _row(time, method, code, fsize, resptime):
     return tuple(values[c] for c in DOWNLOAD_SCHEMA.fieldNames())
 
 
+# Download rows made up for the tests, one per rule of the speed report.
 SPEED_ROWS = [
     _row("00:00:00.792725Z", "GET", 200, 200000, 100),
     _row("00:09:59.999999Z", "GET", 206, 300000, 300),
