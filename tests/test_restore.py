@@ -65,15 +65,22 @@ def test_rows_and_rejects_cover_every_line(spark, data_dir):
 
 
 def test_round_trip(spark, data_dir, scratch):
+    """Export then restore gives the rows back, exactly for rows whose strings
+    hold no backslash or quote (those come back with their escapes)."""
+    from pyspark.sql import functions as F
+    from objlog.schemas import DOWNLOAD_SCHEMA
+
     table = parse_download_log(download_log(spark, str(data_dir / "sf0.001")))
     out = write_dump(table, scratch + "/dump")
     back = restore_download_log(spark.read.text(out + "/part-*"), view=None)
-    assert back.rejects.count() == 0
-    plain = "NOT (uid RLIKE '[\\\\\\\\\\']' OR datetime RLIKE '[\\\\\\\\\\']' OR user_agent RLIKE '[\\\\\\\\\\']' " \
-            "OR key RLIKE '[\\\\\\\\\\']' OR path RLIKE '[\\\\\\\\\\']')"
-    assert back.rows.exceptAll(table).where(plain).count() == 0
-    assert table.where(plain).exceptAll(back.rows).count() == 0
-    assert back.rows.count() == table.count()
+    assert back.rejects.count() == 0 and back.rows.count() == table.count()
+    strings = [f.name for f in DOWNLOAD_SCHEMA.fields if f.dataType.simpleString() == "string"]
+    escaped = F.lit(False)
+    for c in strings:
+        escaped = escaped | F.coalesce(F.col(c).contains("\\") | F.col(c).contains("'"), F.lit(False))
+    plain = ~escaped
+    assert back.rows.where(plain).exceptAll(table.where(plain)).count() == 0
+    assert table.where(plain).exceptAll(back.rows.where(plain)).count() == 0
 
 
 def test_export_refuses_existing_folder(spark, scratch):
