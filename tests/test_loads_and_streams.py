@@ -83,3 +83,24 @@ def test_table_stream_writes_each_row_once(spark, data_dir, scratch):
     assert got.count() == raw.count()
     assert got.exceptAll(want).count() == 0
     assert os.path.isdir(run.checkpoint)
+
+
+def test_error_count_stream_restart(spark, data_dir, scratch):
+    raw = spark.read.parquet(str(data_dir / "odd" / "io_raw.parquet"))
+    landing = scratch + "/landing"
+    parts = raw.randomSplit([0.3, 0.7], seed=11)
+    run = jobs.StreamRun.under(scratch + "/errors")
+
+    def run_once():
+        stream = jobs.read_log_stream(spark, landing, raw.schema)
+        rows, keys, aggs = jobs.error_count_rows(stream)
+        jobs.run_aggregate(rows, keys, aggs, run).awaitTermination()
+
+    parts[0].write.parquet(landing)
+    run_once()
+    parts[1].write.mode("append").parquet(landing)
+    run_once()
+    got = {r.minute: (r.requests, r.errors) for r in jobs.current_report(spark, run, ["minute"]).collect()}
+    rows, keys, aggs = jobs.error_count_rows(raw)
+    want = {r.minute: (r.requests, r.errors) for r in rows.groupBy(*keys).agg(*aggs).collect()}
+    assert got == want
