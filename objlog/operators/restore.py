@@ -77,7 +77,11 @@ def restore_download_log(lines: DataFrame, column: str = "value", strict: bool =
     for i, f in enumerate(DOWNLOAD_SCHEMA.fields):
         v = F.col("__parts")[i]
         cols.append((_integer_value(v) if f.name in _INTEGER_FIELDS else _string_value(v)).alias(f.name))
-    rows = split.where(F.col("__parts").isNotNull()).select(*cols)
+    # Each line becomes zero or one row. Filters that later reports put on
+    # the restored columns stop at this generator instead of being pushed
+    # down to the line text, so the line pattern runs once per line.
+    one_or_none = F.explode(F.array_compact(F.array(F.col("__parts")))).alias("__parts")
+    rows = split.select(one_or_none).select(*cols)
     rejects = split.where(F.col("__parts").isNull()).select(F.col(column).alias("value"))
     if strict:
         bad = rejects.limit(3).collect()
