@@ -92,12 +92,17 @@ def speed_report(downloads: DataFrame, grain: int | str = 15, min_size: int = 10
 
 def speed_results(downloads: DataFrame, grain: int | str = 15, min_size: int = 100000
                   ) -> dict[str, DataFrame]:
-    """The three published results: per-request speeds, sums and counts."""
-    speeds = download_speed(downloads, grain, min_size, as_float=False)
+    """The three published results: per-request speeds, sums and counts.
+
+    Sums and counts are two projections of one report aggregate, so a query
+    joining them runs the same aggregation subtree twice and Spark reuses its
+    exchange.
+    """
+    report = speed_report(downloads, grain, min_size)
     return {
-        "result_timespeed": speeds.withColumn("speed", F.col("speed").cast("float")),
-        "result_speedsum": speed_sum(speeds),
-        "result_timecount": download_count(speeds),
+        "result_timespeed": download_speed(downloads, grain, min_size),
+        "result_speedsum": report.select("datetime", "speed"),
+        "result_timecount": report.select("datetime", "count"),
     }
 
 

@@ -205,7 +205,7 @@ def result_views_mean_speed(spark: SparkSession, root: str) -> DataFrame:
         parsed_up_log=parse.parse_upload_log(tables.upload_log(spark, root)),
     )
     restore.restore_download_log(tables.dump_lines(spark, root))
-    register_views(**speed.speed_results(downloads))
+    register_views(**speed.speed_results(parse.parse_download_log(raw, columns=_SPEED_COLUMNS)))
     return spark.sql(MEAN_SPEED_VIEW_SQL)
 
 
