@@ -12,7 +12,9 @@ shard's start plus its offset.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -36,30 +38,66 @@ LAYOUT = {
 }
 
 
+#: Letters that lower-case and normalise one by one, digits, and plain punctuation: these part a word the same way
+#: as the pre-tokenizer of lower-casing word tokenizers does.
+PIECES = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[0-9]|[!-&(-/:;=-@\[-`{-~]+")
+PLAIN = re.compile(f"(?:{PIECES.pattern})+")
+#: The pre-tokenizer pattern for which that holds.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
 class WordEncoder:
     """Encodes texts word by word, remembering the ids of words it has seen.
 
-    Exact for tokenizers whose pre-tokenizer never joins text across blanks:
-    each blank-separated word then has the same ids wherever it stands.
+    For tokenizers that lower-case, drop blanks and never join text across
+    blanks: each blank-separated word then has the same ids wherever it
+    stands. Plain words are parted into letter, digit and punctuation runs,
+    which the model encodes without the slow normaliser; all others take the
+    tokenizer's whole way.
     """
 
     def __init__(self, tokenizer_json: str, capacity: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        parts = json.loads(tokenizer_json)
+        steps = parts["pre_tokenizer"].get("pretokenizers", [{}])
+        if steps[0].get("pattern") != {"Regex": SPLIT}:
+            raise ValueError("this tokenizer splits words in an unknown way")
+        self.whole = Tokenizer.from_str(tokenizer_json)
+        self.model = Tokenizer.from_str(json.dumps(parts | {"normalizer": None, "added_tokens": []}))
+        self.model.pre_tokenizer = pre_tokenizers.Sequence(
+            [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         self.capacity = capacity
-        self.known: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {}
+
+    def learn_pieces(self, new: list[str]) -> None:
+        code = self.model.encode_batch([" ".join(new)], add_special_tokens=False)[0]
+        ids = np.array(code.ids, "<u4").tobytes()
+        edges = np.searchsorted(np.array(code.word_ids), np.arange(len(new) + 1)) * 4
+        self.pieces.update(zip(new, map(ids.__getitem__, map(slice, edges[:-1], edges[1:])), strict=True))
+
+    def learn(self, new: list[str]) -> None:
+        """Remember the ids of words."""
+        parted = {w: PIECES.findall(w.lower()) for w in new if PLAIN.fullmatch(w)}
+        if len(self.pieces) > self.capacity:
+            self.pieces = {}
+        if missing := sorted(set().union(*parted.values()).difference(self.pieces)):
+            self.learn_pieces(missing)
+        for word, own in parted.items():
+            self.words[word] = b"".join(map(self.pieces.__getitem__, own))
+        rest = [w for w in new if w not in parted]
+        for word, code in zip(rest, self.whole.encode_batch_fast(rest, add_special_tokens=False), strict=True):
+            self.words[word] = np.array(code.ids, "<u4").tobytes()
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         words = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        if len(self.known) > self.capacity:
-            self.known = {}
-        new = sorted(set().union(*words).difference(self.known))
-        for word, code in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-            self.known[word] = np.array(code.ids, "<u4").tobytes()
-        return [b"".join(map(self.known.__getitem__, w)) for w in words]
+        if len(self.words) > self.capacity:
+            self.words = {}
+        self.learn(sorted(set().union(*words).difference(self.words)))
+        return [b"".join(map(self.words.__getitem__, w)) for w in words]
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, shards: int | None = None) -> None:
