@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from objlog.llm import boilerplate, decontaminate, licences, mixing, quality_model, quality_rules, tokens
+from objlog.llm import boilerplate, decontaminate, licences, mixing, near_duplicates, quality_model, quality_rules, tokens
 from objlog.llm.common import load, written
 from objlog.workspace import fresh_dir
 
@@ -29,6 +29,12 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
     return tokens.with_checksums(tokens.read_tokens(spark, path))
 
 
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate group of every document: 5-word shingles, similarity 0.75 or more."""
+    return near_duplicates.group_near_duplicates(load(spark, root, "documents")).select(
+        "doc_id", "n_shingles", "component_id", "kept")
+
+
 def shared_site_lines(spark: SparkSession, root: str) -> DataFrame:
     """Remove lines that five or more sources share from all documents."""
     cleaned = boilerplate.remove_shared_lines(load(spark, root, "documents").select("doc_id", "text", "source"))
