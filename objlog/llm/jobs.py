@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from objlog.llm import boilerplate, decontaminate, licences, mixing, near_duplicates, quality_model, quality_rules, tokens
+from objlog.llm import boilerplate, decontaminate, licences, mixing, near_duplicates, ppm, quality_model, quality_rules, repeats, tokens
 from objlog.llm.common import load, written
 from objlog.workspace import fresh_dir
 
@@ -35,6 +35,12 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "n_shingles", "component_id", "kept")
 
 
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without 200-byte strings that occur more than once."""
+    return repeats.find_repeats(load(spark, root, "documents")).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
 def shared_site_lines(spark: SparkSession, root: str) -> DataFrame:
     """Remove lines that five or more sources share from all documents."""
     cleaned = boilerplate.remove_shared_lines(load(spark, root, "documents").select("doc_id", "text", "source"))
@@ -47,6 +53,12 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     return found.select("row.doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated", "spans")
 
 
+def language_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document, learnt from all but a held-out tenth."""
+    out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    return ppm.score_texts(load(spark, root, "documents"), out)
+
+
 def document_licences(spark: SparkSession, root: str) -> DataFrame:
     """Licences named in every document."""
     return licences.find_licences(load(spark, root, "documents")).select("row.doc_id", "sentences", "licences")

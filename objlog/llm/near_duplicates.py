@@ -105,7 +105,8 @@ def pieces(texts: list[str | None], limit: int = 1 << 20) -> Iterator[list[str |
         if size > limit:
             yield run
             run, size = [], 0
-    yield run
+    if run:
+        yield run
 
 
 def sketched(docs: DataFrame, width: int) -> DataFrame:
@@ -205,7 +206,7 @@ def links(nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataF
         left = left.select(F.explode(sides).alias("side"), "value", "node", "label").select(
             F.xxhash64("value", "side").alias("value"), "node", "label")
         open_ = left.groupBy("value").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y")
-        lists, hubs = written(left.join(open_, "value", "left_semi").select("value", "node"), "lists"), 4 * hubs
+        lists, hubs = written(left.join(open_, "value", "left_semi").select("value", "node"), "lists"), 16 * hubs
     return found
 
 
