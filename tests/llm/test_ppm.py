@@ -74,6 +74,6 @@ def test_odd_documents(spark):
 
 
 def test_beats_word_frequencies_on_held_out_texts(spark, data_dir):
-    rows = score_texts(sample(spark, data_dir, folder="sf0.01"), F.col("doc_id") % 10 == 0, max_nodes=100_000)
+    rows = score_texts(sample(spark, data_dir, folder="sf0.1"), F.col("doc_id") % 10 == 0)
     sums = rows.where("held_out").agg(F.sum("score"), F.sum("base_score")).first()
     assert sums[0] > sums[1]
