@@ -52,3 +52,17 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     names it, inside the functions that run for each element of a list too.
     """
     return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+_made: dict[str, object] = {}
+
+
+def once(key: str, make: Callable[[], object]) -> object:
+    """``make()``, called once in each Python worker and kept for its next tasks.
+
+    Only the last key is kept, so a worker never holds two large models.
+    """
+    if key not in _made:
+        _made.clear()
+        _made[key] = make()
+    return _made[key]

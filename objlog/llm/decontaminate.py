@@ -14,6 +14,7 @@ their size is checked against ``max_benchmark_bytes`` before use.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
 
 import ahocorasick
@@ -22,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from objlog.llm.common import once
+
 #: Lower-cases A-Z and turns every ASCII byte that is no letter or digit into a space.
 FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
              for b in range(256))
@@ -103,8 +106,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None = N
     """
     shared = docs.sparkSession.sparkContext.broadcast(benchmark_patterns(benchmark, window, max_benchmark_bytes))
 
+    key = uuid.uuid4().hex
+
     def leaks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        auto = automaton(shared.value)
+        auto = once(key, lambda: automaton(shared.value))
         for batch in batches:
             found = [scan(t, auto) for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([

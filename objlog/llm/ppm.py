@@ -16,6 +16,7 @@ A plain word-frequency score is given beside it for comparison.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from objlog.llm.common import written
+from objlog.llm.common import once, written
 from objlog.llm.near_duplicates import LOWER, Shingler, mixed, pieces
 
 #: Bytes in the longest context.
@@ -182,9 +183,16 @@ def score_texts(docs: DataFrame, held_out: Column, max_nodes: int = 2_000_000, h
     model = docs.sparkSession.sparkContext.broadcast(
         (common, np.log10(common_n + 0.1) - floor, *most_frequent(counts.where("kind = 1"), max_nodes)))
 
+    key = uuid.uuid4().hex
+
+    def build() -> tuple[Table, Trie | None]:
+        common, _, keys, n = model.value
+        return Table(common), Trie(keys, n) if len(keys) else None
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common, common_score, keys, n = model.value
-        table, trie, hasher = Table(common), Trie(keys, n) if len(keys) else None, Shingler(1)
+        common_score = model.value[1]
+        table, trie = once(key, build)
+        hasher = Shingler(1)
         for batch in batches:
             done = 0
             for run in pieces(batch.column(1).to_pylist()):

@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import uuid
 import zlib
 from collections.abc import Iterator
 
@@ -24,6 +25,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from objlog.llm.common import once
+
 #: Parquet settings: 32 MB row groups, 256 KB pages of 2,000 rows at most (so the
 #: page index is fine-grained), dictionaries for ids, delta encoding for the rest.
 LAYOUT = {
@@ -56,7 +59,7 @@ class WordEncoder:
     tokenizer's whole way.
     """
 
-    def __init__(self, tokenizer_json: str, capacity: int = 400_000):
+    def __init__(self, tokenizer_json: str, capacity: int = 250_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
         from tokenizers import Tokenizer, pre_tokenizers
 
@@ -109,10 +112,11 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, s
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(tokenizer_json)
-    end = np.array([end_id], "<u4").tobytes()
+    end, key = np.array([end_id], "<u4").tobytes(), uuid.uuid4().hex
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard, offset = WordEncoder(shared.value), TaskContext.get().partitionId(), 0
+        encoder = once(key, lambda: WordEncoder(shared.value))
+        shard, offset = TaskContext.get().partitionId(), 0
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
