@@ -59,7 +59,7 @@ class WordEncoder:
     tokenizer's whole way.
     """
 
-    def __init__(self, tokenizer_json: str, capacity: int = 250_000):
+    def __init__(self, tokenizer_json: str, capacity: int = 400_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
         from tokenizers import Tokenizer, pre_tokenizers
 
@@ -83,14 +83,16 @@ class WordEncoder:
 
     def learn(self, new: list[str]) -> None:
         """Remember the ids of words."""
-        parted = {w: PIECES.findall(w.lower()) for w in new if PLAIN.fullmatch(w)}
+        alone = {w: w.lower() for w in new if w.isascii() and w.isalpha()}
+        parted = {w: PIECES.findall(w.lower()) for w in new if w not in alone and PLAIN.fullmatch(w)}
         if len(self.pieces) > self.capacity:
             self.pieces = {}
-        if missing := sorted(set().union(*parted.values()).difference(self.pieces)):
+        if missing := list(set(alone.values()).union(*parted.values()).difference(self.pieces)):
             self.learn_pieces(missing)
+        self.words.update(zip(alone, map(self.pieces.__getitem__, alone.values()), strict=True))
         for word, own in parted.items():
             self.words[word] = b"".join(map(self.pieces.__getitem__, own))
-        rest = [w for w in new if w not in parted]
+        rest = [w for w in new if w not in alone and w not in parted]
         for word, code in zip(rest, self.whole.encode_batch_fast(rest, add_special_tokens=False), strict=True):
             self.words[word] = np.array(code.ids, "<u4").tobytes()
 
@@ -99,7 +101,7 @@ class WordEncoder:
         words = [(t or "").replace("\n", " ").split(" ") for t in texts]
         if len(self.words) > self.capacity:
             self.words = {}
-        self.learn(sorted(set().union(*words).difference(self.words)))
+        self.learn(list(set().union(*words).difference(self.words)))
         return [b"".join(map(self.words.__getitem__, w)) for w in words]
 
 
