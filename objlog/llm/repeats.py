@@ -30,7 +30,7 @@ from objlog.llm.common import written
 from objlog.llm.near_duplicates import BASE, mixed
 
 #: Bytes of a string that counts as repeated, and of a sampled suffix's head.
-LENGTH, HEAD = 200, 50
+LENGTH, HEAD = 200, 100
 #: How many batches a whole table is added in.
 BATCHES = 4
 
@@ -98,20 +98,20 @@ class SuffixArrays:
     """Sparse suffix arrays of growing rank over the samples added so far."""
 
     def __init__(self):
-        self.levels: dict[int, DataFrame] = {}
+        self.levels: list[tuple[int, DataFrame]] = []  # highest rank first
         self.repeated: list[DataFrame] = []
 
     def add(self, batch: DataFrame) -> None:
         """Add the samples of new texts (``head``), noting the heads that occur twice."""
-        new = written(batch.groupBy("head").agg(F.count(F.lit(1)).alias("n")).sortWithinPartitions("head"), "suffixes")
-        self.repeated.append(new.where("n > 1").select("head"))
-        for level in self.levels.values():
-            self.repeated.append(new.select("head").join(level.select("head"), "head"))
-        rank = 0
-        while rank in self.levels:
-            both = new.union(self.levels.pop(rank)).groupBy("head").agg(F.sum("n").alias("n"))
-            new, rank = written(both.sortWithinPartitions("head"), "suffixes"), rank + 1
-        self.levels[rank] = new
+        while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
+            (rank, a), (_, b) = self.levels.pop(), self.levels.pop()
+            both = a.union(b).distinct().sortWithinPartitions("head")
+            self.levels.append((rank + 1, written(both, "suffixes")))
+        counts = batch.groupBy("head").agg((F.count(F.lit(1)) > 1).alias("again"))
+        new = written(counts.sortWithinPartitions("head"), "suffixes")
+        self.repeated.append(new.where("again").select("head"))
+        self.repeated.extend(new.select("head").join(level, "head") for _, level in self.levels)
+        self.levels.append((0, new.select("head")))
 
     def repeated_heads(self) -> DataFrame:
         """Each ``head`` that occurs at least twice."""
