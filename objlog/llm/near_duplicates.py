@@ -173,8 +173,8 @@ def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     return both.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
 
 
-def links(nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Enough confirmed links ``a, b`` between nodes to join every group.
+def linked_groups(nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """``node, label`` of all nodes linked to others, a group's nodes under one label.
 
     Every pair of a list is either confirmed or refuted, inside a group that is
     joined already, or ruled out by the triangle inequality.
@@ -184,6 +184,7 @@ def links(nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataF
     texts = written(texts.join(lists.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "texts")
     brief = nodes.select("node", "sketch")
     found, hubs = spark.createDataFrame([], "a long, b long"), 1
+    groups = found.toDF("node", "label")
     while not lists.isEmpty():
         sizes = lists.groupBy("value").agg(F.count(F.lit(1)).alias("members"), F.min("node").alias("least"))
         marked = lists.join(sizes.where("members > 1"), "value")
@@ -196,7 +197,7 @@ def links(nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataF
         near = written(near, "near-pairs")
         new = written(confirmed(near.where(F.col("near") >= LINKED).select("a", "b"), texts, width, percent), "links")
         found = found.union(new)
-        groups = connected_components(found)
+        groups = written(connected_components(found), "groups")
         left = (marked.where(~((F.col("node") == F.col("least")) | picked))
                 .join(groups, "node", "left").withColumn("label", F.coalesce("label", "node")))
         pair = [F.least("node", "least").alias("a"), F.greatest("node", "least").alias("b")]
@@ -206,8 +207,9 @@ def links(nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataF
         left = left.select(F.explode(sides).alias("side"), "value", "node", "label").select(
             F.xxhash64("value", "side").alias("value"), "node", "label")
         open_ = left.groupBy("value").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y")
+        found = groups.where("node != label").toDF("a", "b")  # as good as all links so far
         lists, hubs = written(left.join(open_, "value", "left_semi").select("value", "node"), "lists"), 16 * hubs
-    return found
+    return groups
 
 
 def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
@@ -227,7 +229,7 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     nodes = rows.join(chosen, ["node", "id"], "left_semi").dropDuplicates(["node"]).select("node", "n", "sketch")
     nodes = written(nodes, "node-sketches")
     texts = keyed.select("id", "text").join(chosen, "id").select("node", "text")
-    groups = connected_components(links(nodes, texts, width, percent))
+    groups = linked_groups(nodes, texts, width, percent)
     member = rows.join(groups, "node", "left").select(
         "id", "doc_id", "n", F.coalesce("label", "node").alias("label"))
     member = written(member, "members")
