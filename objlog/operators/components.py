@@ -30,7 +30,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     nodes = edges.where("a is not null and b is not null")
     links = kept(nodes.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "links")
-    pairs, state = links.where("a != b"), None
+
+    def fingerprint(df: DataFrame) -> tuple:
+        return tuple(df.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+
+    pairs = links.where("a != b")
+    state = fingerprint(pairs)
     while True:
         both = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         low = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
@@ -40,7 +45,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         small = (large.join(low, "a").where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
                  .union(low.select("a", F.col("low").alias("b"))))
         pairs = kept(small.distinct(), "links")
-        now = pairs.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        now = fingerprint(pairs)
         if now == state:
             break
         state = now
