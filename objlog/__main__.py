@@ -2,6 +2,7 @@
 
     python -m objlog list
     python -m objlog speed_report /data/logs --show 20
+    python -m objlog speed_report_from_hours /data/logs --arg date_from=2026-03-04 --arg hour_from=5
     python -m objlog traffic_by_bucket_day /data/logs --out /data/reports/traffic --format parquet
 
 The session comes from ``SparkSession.builder.getOrCreate()``, so ``spark-submit``
@@ -42,6 +43,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result here instead of showing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--show", type=int, default=20, help="rows to show when --out is not given")
+    parser.add_argument("--arg", action="append", default=[], metavar="NAME=VALUE",
+                        help="an argument of the job, such as date_from=2026-03-04; may be repeated")
     args = parser.parse_args(argv)
     jobs = available_jobs()
     if args.job == "list":
@@ -51,8 +54,12 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in jobs or not args.root:
         parser.error(f"unknown job {args.job!r} or missing dataset folder; try 'list'")
+    options = dict(a.split("=", 1) for a in args.arg if "=" in a)
+    if len(options) < len(args.arg) or not options.keys() <= inspect.signature(jobs[args.job]).parameters.keys():
+        parser.error(f"{args.job} takes {inspect.signature(jobs[args.job])}, as NAME=VALUE")
+    options = {k: int(v) if v.isdecimal() else v for k, v in options.items()}
     spark = SparkSession.builder.appName(f"objlog-{args.job}").getOrCreate()
-    result = jobs[args.job](spark, args.root)
+    result = jobs[args.job](spark, args.root, **options)
     if args.out:
         result.write.mode("errorifexists").format(args.format).save(args.out)
     else:

@@ -26,24 +26,9 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A JSON string literal, written possessively so long values cannot blow the
-# regex engine's stack.
-_STR = r'"(?:[^"\\]++|\\.)*+"'
-# JSON objects with up to two levels of objects nested inside them.
-_OBJ0 = r'\{(?:[^{}"]++|' + _STR + r')*+\}'
-_OBJ1 = r'\{(?:[^{}"]++|' + _STR + '|' + _OBJ0 + r')*+\}'
-_OBJ2 = r'\{(?:[^{}"]++|' + _STR + '|' + _OBJ1 + r')*+\}'
-_ARR = r'\[(?:[^\[\]{}"]++|' + _STR + '|' + _OBJ1 + r')*+\]'
 # A number only counts as complete when a delimiter follows it; a number that
 # ends the text may have been cut off.
-_NUM = r'-?\d[\d.eE+-]*+(?=\s*+[,}\]])'
-_LIT = r'(?:true|false|null)(?![\w])'
-_VALUE = '(' + '|'.join([_STR, _NUM, _LIT, _OBJ2, _ARR]) + ')'
-
-
-def member_pattern(name: str) -> str:
-    """Java regex matching the first complete ``"name": value`` member."""
-    return '"' + re.escape(name) + r'"\s*+:\s*+' + _VALUE
+_NUM = r"^(-?\d[\d.eE+-]*+)(?=\s*+[,}\]])"
 
 
 def parse_header(h: Column, names: list[str], objects: dict[str, list[str]] | None = None) -> Column:
@@ -65,13 +50,31 @@ def parse_header(h: Column, names: list[str], objects: dict[str, list[str]] | No
 def search_member(h: Column, name: str) -> Column:
     """First complete occurrence of member ``name`` anywhere in ``h``, decoded.
 
-    The matched value is decoded by reading it back as the only element of a
-    JSON array: strings lose their quotes and escapes, numbers and objects come
-    back as JSON text; ``null`` and a missing match become ``''``.
+    The text after each ``"name":`` is read as a JSON value of any depth,
+    whatever follows it. A cut-off value is passed over; ``null`` and a missing
+    member become ``''``.
+    """
+    rests = F.regexp_extract_all(h, F.lit('(?s)"' + re.escape(name) + r'"\s*+:\s*+(?=(.*))'), F.lit(1))
+    values = F.transform(rests, lambda r: (
+        F.when(r.rlike(r"^null(?!\w)"), F.lit(""))
+        .when(r.rlike(r"^-?\d"), F.when(r.rlike(_NUM), F.regexp_extract(r, _NUM, 1)))
+        .otherwise(F.get_json_object(r, "$"))))
+    return F.coalesce(F.get(F.filter(values, lambda v: v.isNotNull()), F.lit(0)), F.lit(""))
+
+
+def first_top_member(h: Column, name: str) -> Column:
+    """The first top-level member ``name`` of ``h``: ``''`` for ``null``, NULL when there is none.
+
+    A map keeps repeated members in text order, and lookups take the first.
     """
-    raw = F.regexp_extract(h, member_pattern(name), 1)
-    decoded = F.get_json_object(F.concat(F.lit("["), raw, F.lit("]")), "$[0]")
-    return F.coalesce(F.when(raw != "null", decoded), F.lit(""))
+    members = F.from_json(h, "map<string,string>")
+    return F.when(F.map_contains_key(members, name), F.coalesce(members[name], F.lit("")))
+
+
+def as_written(value: Column, h: Column, name: str) -> Column:
+    """``value``, a fraction or exponent in the characters of the text (the parser rewrites those)."""
+    return F.get(F.transform(F.array(value), lambda v: F.when(
+        v.rlike(r"^-?\d+(\.\d+)?([eE][+-]?\d+)?$") & v.rlike("[.eE]"), search_member(h, name)).otherwise(v)), F.lit(0))
 
 
 def member(h: Column, name: str, parsed: Column | None = None) -> Column:
@@ -82,12 +85,11 @@ def member(h: Column, name: str, parsed: Column | None = None) -> Column:
     header is parsed once.
 
     * The quoted name does not occur: ``''``.
-    * It occurs once: the parsed top-level value. When that is NULL (the text
-      does not parse, the value is JSON ``null``, or the member only occurs at
-      depth) the text search gives the answer.
+    * It occurs once: the parsed top-level value. When that is NULL, either the
+      value is JSON ``null`` (``''``), or the text does not parse or holds the
+      member at depth, and the text search gives the answer.
     * It occurs more than once (a repeated member, or a nested one as well):
-      ``get_json_object``, which returns the first top-level match of text
-      that parses, else the text search.
+      the first top-level one, else the text search.
 
     The parsed struct is referenced once, so a filter that the optimizer pushes
     below the parse still parses the header only once per row.
@@ -97,8 +99,9 @@ def member(h: Column, name: str, parsed: Column | None = None) -> Column:
     quoted = '"' + name + '"'
     first = F.instr(h, quoted)
     again = F.call_function("locate", F.lit(quoted), h, first + 1) > 0
-    top = F.when(again, F.get_json_object(h, "$['" + name + "']")).otherwise(parsed[name])
-    return F.when(first == 0, F.lit("")).otherwise(F.coalesce(top, search_member(h, name)))
+    top = F.when(again, first_top_member(h, name)).otherwise(as_written(parsed[name], h, name))
+    null = F.when(F.array_contains(F.json_object_keys(h), name), F.lit(""))
+    return F.when(F.coalesce(first, F.lit(0)) == 0, F.lit("")).otherwise(F.coalesce(top, null, search_member(h, name)))
 
 
 def _occurs_once(h: Column, quoted: str) -> Column:
@@ -118,11 +121,11 @@ def nested_member(h: Column, obj: str, name: str, parsed: Column | None = None)
     otherwise the lookup rule is applied to the text in two steps.
     """
     quoted = '"' + obj + '"'
-    # The object's own text: first top-level occurrence when the header parses,
-    # else the first complete occurrence anywhere.
+    # The object's own text: the first top-level one when the header parses and
+    # has it, else the first complete occurrence anywhere.
     obj_text = (F.when(F.instr(h, quoted) == 0, F.lit(""))
-                .otherwise(F.coalesce(F.get_json_object(h, "$['" + obj + "']"), search_member(h, obj))))
-    by_text = member(obj_text, name)
+                .otherwise(F.coalesce(first_top_member(h, obj), search_member(h, obj))))
+    by_text = F.coalesce(first_top_member(obj_text, name), F.lit(""))
     if parsed is None:
         return by_text
     fast = parsed[obj][name]

@@ -56,19 +56,21 @@ def download_volume_forecast(fields: DataFrame, buckets: DataFrame, days: int =
             .agg((F.sum(weight * F.col("requests")) / total_weight).alias("requests"),
                  (F.sum(weight * F.col("bytes")) / total_weight).alias("bytes"))
             .select("bucket",
-                    F.timestamp_seconds((F.lit(end + 1) * 86400 + F.col("hour_of_day") * 3600)).alias("hour"),
+                    F.timestamp_seconds(F.lit((end + 1) * 86400).cast("long") + F.col("hour_of_day") * 3600).alias("hour"),
                     "requests", "bytes", F.lit(days).alias("history_days")))
 
 
 def anomalous_speed_periods(fields: DataFrame, min_size: int = 100000, min_count: int = 3,
-                            threshold: float = 3.5) -> DataFrame:
+                            threshold: float = 3.5, steady: float = 0.01) -> DataFrame:
     """10-minute periods where a host's mean download speed departs from its norm.
 
     Per host and 10-minute window of request time, the mean speed of large
     successful downloads is compared with the host's median window speed; the
     spread is the median absolute deviation (scaled by 1.4826 to match a
     standard deviation). Windows with at least ``min_count`` downloads and a
-    robust z-score beyond ``threshold`` are flagged as slow or fast.
+    robust z-score beyond ``threshold`` are flagged as slow or fast. The spread
+    counts as ``steady`` times the median speed at least, so a bad window of a
+    host that never varies is flagged too.
     """
     s = large_speed(min_size)
     windows = (timed(candidates(fields))
@@ -82,11 +84,10 @@ def anomalous_speed_periods(fields: DataFrame, min_size: int = 100000, min_count
     median = windows.groupBy("host").agg(F.percentile_approx("mean_speed", 0.5, 10000).alias("median"))
     dev = (windows.join(median, "host")
            .withColumn("absdev", F.abs(F.col("mean_speed") - F.col("median"))))
-    mad = dev.groupBy("host").agg(F.percentile_approx("absdev", 0.5, 10000).alias("mad"),
-                                  F.count(F.lit(1)).alias("windows"))
+    mad = dev.groupBy("host").agg(F.percentile_approx("absdev", 0.5, 10000).alias("mad"))
+    spread = F.greatest(F.lit(1.4826) * F.col("mad"), F.lit(steady) * F.col("median"))
     scored = (dev.join(mad, "host")
-              .where((F.col("windows") >= 6) & (F.col("mad") > 0))
-              .withColumn("robust_z", (F.col("mean_speed") - F.col("median")) / (F.lit(1.4826) * F.col("mad"))))
+              .withColumn("robust_z", (F.col("mean_speed") - F.col("median")) / spread))
     return (scored.where(F.abs("robust_z") > threshold)
             .select("host", F.timestamp_seconds("w").alias("window"), "count", "mean_speed",
                     F.col("median").alias("normal_speed"), "robust_z",

@@ -35,11 +35,11 @@ def dump_line_pattern() -> str:
         f"{f.name}=({_INTEGER if f.name in _INTEGER_FIELDS else _QUOTED})"
         for f in DOWNLOAD_SCHEMA.fields
     ]
-    return r"^Row\(" + ", ".join(pairs) + r"\)$"
+    return r"(?s)^Row\(" + ", ".join(pairs) + r"\)$"
 
 
 def _string_value(v: Column) -> Column:
-    return F.when(v != "None", F.regexp_extract(v, r"""^u?(['"])(.*)\1$""", 2))
+    return F.when(v != "None", F.regexp_extract(v, r"""(?s)^u?(['"])(.*)\1$""", 2))
 
 
 def _integer_value(v: Column) -> Column:

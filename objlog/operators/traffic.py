@@ -168,16 +168,16 @@ def distinct_clients_by_host_day(fields: DataFrame) -> DataFrame:
             .where(F.col("requests") > 0))
 
 
-def distinct_clients_approx(fields: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct clients per host and day.
+def distinct_clients_approx(fields: DataFrame, registers: int = 14) -> DataFrame:
+    """HyperLogLog estimate of distinct clients per host and day.
 
-    With ``rsd=0.01`` the sketch has 2^14 registers per group; small groups are
-    counted by linear counting, which is exact in practice for a handful of
-    clients, and large ones stay within a few percent.
+    A sketch has ``2 ** registers`` registers: under 1% standard error, and
+    practically exact for small groups.
     """
     client = F.when(F.col("client") != "", F.col("client"))
     return (timed(fields).groupBy(F.col("domain").alias("host"), day_of().alias("day"))
-            .agg(F.count(client).alias("requests"), F.approx_count_distinct(client, rsd).alias("clients_est"))
+            .agg(F.count(client).alias("requests"),
+                 F.hll_sketch_estimate(F.hll_sketch_agg(client, F.lit(registers))).alias("clients_est"))
             .where(F.col("requests") > 0))
 
 

@@ -37,12 +37,28 @@ def _downloads(spark: SparkSession, root: str, columns: list[str] | None = None)
 
 # --- sources ---------------------------------------------------------------
 
-def scan_hour_range(spark: SparkSession, root: str, date_from: str = DEFAULT_RANGE[0],
-                    hour_from: int = DEFAULT_RANGE[1], date_to: str | None = DEFAULT_RANGE[2],
-                    hour_to: int | None = DEFAULT_RANGE[3], strict: bool = False) -> DataFrame:
-    """Raw download rows of an export-hour range, published as view ``log``."""
+def hour_range(date_from: str | None, hour_from: int | None, date_to: str | None, hour_to: int | None) -> tuple:
+    """The range asked for; the sample range when nothing is given.
+
+    ``hour_from`` defaults to 0, ``date_to`` to ``date_from`` and ``hour_to`` to
+    ``hour_from``, so a date alone is one hour.
+    """
+    if (date_from, hour_from, date_to, hour_to) == (None,) * 4:
+        return DEFAULT_RANGE
+    if date_from is None:
+        raise ValueError("an hour range needs date_from")
+    return date_from, hour_from or 0, date_to, hour_to
+
+
+def scan_hour_range(spark: SparkSession, root: str, date_from: str | None = None,
+                    hour_from: int | None = None, date_to: str | None = None,
+                    hour_to: int | None = None, strict: bool = False) -> DataFrame:
+    """Raw download rows of an export-hour range, published as view ``log``.
+
+    ``date_from`` alone reads its first hour; see :func:`hour_range`.
+    """
     return read_hour_range(spark, tables.table_path(root, tables.DOWNLOAD_LOG),
-                           date_from, hour_from, date_to, hour_to, strict=strict, view="log")
+                           *hour_range(date_from, hour_from, date_to, hour_to), strict=strict, view="log")
 
 
 def scan_text_dump(spark: SparkSession, root: str) -> DataFrame:
@@ -92,9 +108,9 @@ def parse_upload_log(spark: SparkSession, root: str) -> DataFrame:
     return parse.parse_upload_log(tables.upload_log(spark, root))
 
 
-def download_table_from_hours(spark: SparkSession, root: str, date_from: str = DEFAULT_RANGE[0],
-                              hour_from: int = DEFAULT_RANGE[1], date_to: str | None = DEFAULT_RANGE[2],
-                              hour_to: int | None = DEFAULT_RANGE[3]) -> DataFrame:
+def download_table_from_hours(spark: SparkSession, root: str, date_from: str | None = None,
+                              hour_from: int | None = None, date_to: str | None = None,
+                              hour_to: int | None = None) -> DataFrame:
     """Download table of an hour range, published as ``parsed_req_io_log``."""
     raw = scan_hour_range(spark, root, date_from, hour_from, date_to, hour_to)
     out = parse.parse_download_log(raw)
@@ -102,12 +118,12 @@ def download_table_from_hours(spark: SparkSession, root: str, date_from: str = D
     return out
 
 
-def upload_table_from_hours(spark: SparkSession, root: str, date_from: str = DEFAULT_RANGE[0],
-                            hour_from: int = DEFAULT_RANGE[1], date_to: str | None = DEFAULT_RANGE[2],
-                            hour_to: int | None = DEFAULT_RANGE[3]) -> DataFrame:
+def upload_table_from_hours(spark: SparkSession, root: str, date_from: str | None = None,
+                            hour_from: int | None = None, date_to: str | None = None,
+                            hour_to: int | None = None) -> DataFrame:
     """Upload table of an hour range, published as ``parsed_up_log``."""
     raw = read_hour_range(spark, tables.table_path(root, tables.UPLOAD_LOG),
-                          date_from, hour_from, date_to, hour_to, view=None)
+                          *hour_range(date_from, hour_from, date_to, hour_to), view=None)
     out = parse.parse_upload_log(raw)
     out.createOrReplaceTempView("parsed_up_log")
     return out
@@ -181,9 +197,9 @@ def _publish_results(downloads: DataFrame) -> DataFrame:
     return speed.speed_report(downloads)
 
 
-def speed_report_from_hours(spark: SparkSession, root: str, date_from: str = DEFAULT_RANGE[0],
-                            hour_from: int = DEFAULT_RANGE[1], date_to: str | None = DEFAULT_RANGE[2],
-                            hour_to: int | None = DEFAULT_RANGE[3]) -> DataFrame:
+def speed_report_from_hours(spark: SparkSession, root: str, date_from: str | None = None,
+                            hour_from: int | None = None, date_to: str | None = None,
+                            hour_to: int | None = None) -> DataFrame:
     """Speed report over an hour range; also publishes the three result views."""
     raw = scan_hour_range(spark, root, date_from, hour_from, date_to, hour_to)
     return _publish_results(parse.parse_download_log(raw, columns=_SPEED_COLUMNS))

@@ -22,31 +22,19 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread over the cluster's cores when its scan has fewer splits.
-
-    Header parsing is CPU work per row. A large export already scans as many
-    splits as there are cores or more and is left alone; a small one (a single
-    file with one row group is a single split) is dealt round-robin to every
-    core before the parse instead of being parsed by one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
-
-
 def download_log(spark: SparkSession, root: str) -> DataFrame:
     """Raw download log with its export ``date`` and ``hour``."""
-    return spread(read_log_partitions(spark, table_path(root, DOWNLOAD_LOG)))
+    return read_log_partitions(spark, table_path(root, DOWNLOAD_LOG))
 
 
 def upload_log(spark: SparkSession, root: str) -> DataFrame:
     """Raw upload log with its export ``date`` and ``hour``."""
-    return spread(read_log_partitions(spark, table_path(root, UPLOAD_LOG)))
+    return read_log_partitions(spark, table_path(root, UPLOAD_LOG))
 
 
 def dump_lines(spark: SparkSession, root: str, cache: bool = False) -> DataFrame:
-    """Lines of the saved download dump, spread like the raw logs."""
-    lines = spread(read_dump(spark, table_path(root, DOWNLOAD_DUMP)))
+    """Lines of the saved download dump."""
+    lines = read_dump(spark, table_path(root, DOWNLOAD_DUMP))
     return lines.cache() if cache else lines
 
 

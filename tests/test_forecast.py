@@ -55,6 +55,14 @@ def test_anomaly_flags_the_slow_window(spark):
     assert [(r.host, r.window, r.direction) for r in out] == [("h", dt.datetime(1970, 1, 1, 1, 10), "slow")]
 
 
+def test_anomaly_of_a_host_that_never_varies(spark):
+    # Made-up downloads: every window at exactly 1000 B/ms but one.
+    rows = [("h", 600 * w + i, "GET", 200, 1000000, 1000 if w != 2 else 1000000) for w in range(5) for i in range(3)]
+    fields = spark.createDataFrame(
+        rows, "domain string, req_epoch long, method string, respcode long, fsize long, resptime long")
+    assert [r.direction for r in forecast.anomalous_speed_periods(fields).collect()] == ["slow"]
+
+
 def test_anomaly_scores_match_pandas(spark, data_dir):
     root = str(data_dir / "odd")
     fields = download_fields(download_log(spark, root))
@@ -67,6 +75,7 @@ def test_anomaly_scores_match_pandas(spark, data_dir):
     got = {(r.host, r.window): r.robust_z for r in forecast.anomalous_speed_periods(fields).collect()}
     for (host, w), z in got.items():
         g = win[win["domain"] == host]
-        assert len(g) >= 6
+        middle = (g["mean"] - g["mean"].median()).abs().median()
         row = g[g["w"] == int((pd.Timestamp(w) - pd.Timestamp(0)).total_seconds())]
         assert len(row) == 1 and abs(z) > 3.5
+        assert abs(row["mean"].iloc[0] - g["mean"].median()) > middle

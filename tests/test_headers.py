@@ -35,6 +35,13 @@ KEY_CASES = [
     ('{"O":{"Key":"n","y":1},"Key":"t"}', "t"),
     ('{"O":{"Key":"n"},"Key":"t","Z":"cut', "n"),
     ('{"Fsize":123,"Key":', ""),
+    ('{"O":{"Key":"n"},"Key":null}', ""),
+    ('{"Key":null,"Key":"b"}', ""),
+    ('{"Key":1.50}', "1.50"),
+    ('{"Key":1e3,"Z":1}', "1e3"),
+    ('{"A":{"b":{"c":{"d":{"e":1}}},"Key":"deep"}}', "deep"),
+    ('{"Key":{"b":{"c":{"d":[[1],[2]]}}},"Z":"cut', '{"b":{"c":{"d":[[1],[2]]}}}'),
+    ('{"Key":"cut off, {"Key":"next","Z', "cut off, {"),
 ]
 
 # (header text, expected Token.uid)
@@ -48,6 +55,9 @@ UID_CASES = [
     ('{"Token":"x","O":{"uid":9},"Z":1}', ""),
     ('{"Token":{"uid":7}', "7"),
     ('{"Token":{"app":{"id":27,"zone":"z0"},"uid":1904451139,"utype":0},"X":"cut', "1904451139"),
+    ('{"O":{"Token":{"a":{"b":{"c":{"d":1}}},"uid":7}}}', "7"),
+    ('{"Token":{"app":{"uid":5},"uid":null}}', ""),
+    ('{"Token":{"app":{"uid":5}}}', ""),
 ]
 
 

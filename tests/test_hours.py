@@ -66,3 +66,13 @@ def test_missing_hours(spark, data_dir):
                .select("date", "hour").distinct().collect()}
     rng = set(HourRange.of("2026-03-08", 18, "2026-03-10", 6).hours())
     assert hours == rng - present
+
+
+def test_a_date_alone_is_one_hour():
+    from objlog.plans.core import DEFAULT_RANGE, hour_range
+    from objlog.sources.hours import HourRange
+    assert HourRange.of(*hour_range("2026-03-06", None, None, None)).hours() == [("2026-03-06", 0)]
+    assert HourRange.of(*hour_range("2026-03-04", 5, None, None)).hours() == [("2026-03-04", 5)]
+    assert hour_range(None, None, None, None) == DEFAULT_RANGE
+    with pytest.raises(ValueError):
+        hour_range(None, 5, None, None)

@@ -14,14 +14,6 @@ def _final_plan(df) -> str:
     return _plan(df)
 
 
-def test_spread_only_small_inputs(spark, data_dir):
-    from objlog.plans.tables import spread
-    small = spark.read.parquet(str(data_dir / "sf0.001" / "io_raw.parquet"))
-    assert spread(small).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    many = small.repartition(spark.sparkContext.defaultParallelism * 2)
-    assert spread(many) is many
-
-
 def test_speed_report_plan(spark, data_dir):
     df = core.speed_report(spark, str(data_dir / "sf0.001"))
     plan = _plan(df)
@@ -44,7 +36,8 @@ def test_parsers_do_not_shuffle(spark, data_dir):
 
 def test_header_parsed_once_per_field(spark, data_dir):
     plan = _plan(core.object_size(spark, str(data_dir / "sf0.001")))
-    assert plan.count("from_json(") == 1
+    # the header's wanted members; a map is only read where a name is repeated
+    assert plan.count("from_json(StructField(") == 1
 
 
 def test_range_scan_pushes_partition_predicate(spark, data_dir):
