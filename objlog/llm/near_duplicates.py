@@ -180,7 +180,7 @@ def linked_groups(nodes: DataFrame, texts: DataFrame, width: int, percent: int)
     joined already, or ruled out by the triangle inequality.
     """
     spark = nodes.sparkSession
-    lists = written(inverted_lists(nodes), "lists")
+    lists = written(inverted_lists(nodes).withColumn("label", F.col("node")), "lists")
     texts = written(texts.join(lists.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "texts")
     brief = nodes.select("node", "sketch")
     found, hubs = spark.createDataFrame([], "a long, b long"), 1
@@ -188,9 +188,11 @@ def linked_groups(nodes: DataFrame, texts: DataFrame, width: int, percent: int)
     while not lists.isEmpty():
         sizes = lists.groupBy("value").agg(F.count(F.lit(1)).alias("members"), F.min("node").alias("least"))
         marked = lists.join(sizes.where("members > 1"), "value")
-        picked = F.pmod(F.xxhash64("node", F.lit(hubs)), F.col("members")) < hubs - 1
-        heads = marked.where((F.col("node") == F.col("least")) | picked).select("value", F.col("node").alias("hub"))
-        near = (lists.join(heads, "value").where("node != hub")
+        # the same nodes are hubs in all lists of about one size, so most pairs come up again and again
+        picked = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) * F.col("members") < (hubs - 1) * (1 << 30)
+        heads = marked.where((F.col("node") == F.col("least")) | picked).select(
+            "value", F.col("node").alias("hub"), F.col("label").alias("of"), (F.col("node") == F.col("least")).alias("first"))
+        near = (lists.join(heads, "value").where("node != hub and (first or label != of)")
                 .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
                 .join(brief.toDF("a", "sketch_a"), "a").join(brief.toDF("b", "sketch_b"), "b")
                 .select("a", "b", estimate(F.col("sketch_a"), F.col("sketch_b")).alias("near")).where(F.col("near") >= FAR))
@@ -199,7 +201,7 @@ def linked_groups(nodes: DataFrame, texts: DataFrame, width: int, percent: int)
         found = found.union(new)
         groups = written(connected_components(found), "groups")
         left = (marked.where(~((F.col("node") == F.col("least")) | picked))
-                .join(groups, "node", "left").withColumn("label", F.coalesce("label", "node")))
+                .drop("label").join(groups, "node", "left").withColumn("label", F.coalesce("label", "node")))
         pair = [F.least("node", "least").alias("a"), F.greatest("node", "least").alias("b")]
         left = (left.select("value", "node", "label", *pair).join(near.select("a", "b", F.lit(1).alias("is_near")), ["a", "b"], "left")
                 .join(new.select("a", "b", F.lit(1).alias("is_linked")), ["a", "b"], "left"))
@@ -208,7 +210,7 @@ def linked_groups(nodes: DataFrame, texts: DataFrame, width: int, percent: int)
             F.xxhash64("value", "side").alias("value"), "node", "label")
         open_ = left.groupBy("value").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y")
         found = groups.where("node != label").toDF("a", "b")  # as good as all links so far
-        lists, hubs = written(left.join(open_, "value", "left_semi").select("value", "node"), "lists"), 16 * hubs
+        lists, hubs = written(left.join(open_, "value", "left_semi").select("value", "node", "label"), "lists"), 16 * hubs
     return groups
 
 
