@@ -127,3 +127,11 @@ def test_resptime_percentiles_ranks(odd_fields):
         assert r["count"] == len(values)
         for q, col in ((0.5, "p50"), (0.95, "p95"), (0.99, "p99")):
             assert _rank_ok(values, q, r[col]), (r.host, r.day, q)
+
+
+def test_client_estimates_are_within_5_percent_on_every_row(spark, data_dir):
+    root = str(data_dir / "sf0.1")
+    exact = reports.distinct_clients_by_host_day(spark, root)
+    both = reports.distinct_clients_approx(spark, root).join(exact, ["host", "day"])
+    assert both.count() == exact.count() > 0
+    assert both.where("abs(clients_est - clients) > 0.05 * clients").count() == 0
