@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from objlog.operators.catalog import domain_owners, small_side
@@ -34,15 +34,17 @@ def download_volume_forecast(fields: DataFrame, buckets: DataFrame, days: int =
     """Forecast of the next day's hourly requests and bytes per bucket.
 
     The history is the ``days`` request days ending at ``last_day`` (default:
-    the latest request day in the log). Each hour of the next day is forecast
-    as the recency-weighted mean of the same hour over those days, a day with no
-    traffic counting as zero; weights halve every ``half_life_days``.
+    the latest request day that is not after the last export ``date``, so a
+    wrong clock does not move the forecast). Each of the next day's 24 hours is
+    forecast as the recency-weighted mean of the same hour over those days, an
+    hour with no traffic counting as zero; weights halve every ``half_life_days``.
     """
     work_root(fields.sparkSession)
     # One row per bucket, day and hour: small, and read twice below.
     volume = hourly_bucket_volume(fields, buckets).checkpoint()
     if last_day is None:
-        end = volume.agg(F.max("day_no")).first()[0]
+        exported = fields.agg(F.max(F.unix_date(F.col("date").try_cast("date")))).first()[0]
+        end = volume.where(F.col("day_no") <= F.lit(exported)).agg(F.max("day_no")).first()[0]
         if end is None:
             return volume.sparkSession.createDataFrame(
                 [], "bucket string, hour timestamp, requests double, bytes double, history_days int")
@@ -52,9 +54,13 @@ def download_volume_forecast(fields: DataFrame, buckets: DataFrame, days: int =
     weight = F.pow(F.lit(0.5), (F.lit(end) - F.col("day_no")) / F.lit(half_life_days))
     total_weight = sum(0.5 ** ((days - 1 - i) / half_life_days) for i in range(days))
     hist = volume.where(F.col("day_no").between(start, end))
-    return (hist.groupBy("bucket", "hour_of_day")
-            .agg((F.sum(weight * F.col("requests")) / total_weight).alias("requests"),
-                 (F.sum(weight * F.col("bytes")) / total_weight).alias("bytes"))
+    hours = hist.select("bucket").distinct().select("bucket", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour_of_day"))
+
+    def mean(column: str) -> Column:
+        return (F.coalesce(F.sum(weight * F.col(column)), F.lit(0.0)) / total_weight).alias(column)
+
+    return (hours.join(hist, ["bucket", "hour_of_day"], "left").groupBy("bucket", "hour_of_day")
+            .agg(mean("requests"), mean("bytes"))
             .select("bucket",
                     F.timestamp_seconds(F.lit((end + 1) * 86400).cast("long") + F.col("hour_of_day") * 3600).alias("hour"),
                     "requests", "bytes", F.lit(days).alias("history_days")))

@@ -1,15 +1,8 @@
-"""Connected components of the account-client graph.
+"""Groups of accounts that share client addresses.
 
 Owner accounts and client addresses form a bipartite graph: a request links
 its account to its client. Accounts connected through any chain of shared
-clients form one group, labelled by its smallest account id (as text).
-
-The labels are found by min-label propagation over the distinct edges: each
-client takes the smallest label among its accounts, then each account the
-smallest label among its clients, until no account label changes. Every
-round is two joins and two aggregations with map-side partial minima, so a
-client shared by many accounts is reduced before the shuffle; the label table
-is checkpointed each round to keep the plan short.
+clients form one group, named by its smallest account id (as text).
 """
 
 from __future__ import annotations
@@ -17,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from objlog.operators.components import connected_components
 from objlog.operators.traffic import keep_nonempty, nonempty
-from objlog.workspace import work_root
 
 
 def account_client_edges(fields: DataFrame) -> DataFrame:
@@ -26,28 +19,14 @@ def account_client_edges(fields: DataFrame) -> DataFrame:
     return keep_nonempty(fields.groupBy("uid", "client").agg(nonempty("uid", "client")))
 
 
-def components(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Labels of accounts and of clients: ``(uid, label)`` and ``(client, label)``."""
-    spark = edges.sparkSession
-    work_root(spark)
-    edges = edges.checkpoint()
-    accounts = edges.select("uid", F.col("uid").alias("label")).distinct().checkpoint()
-    while True:
-        clients = (edges.join(accounts, "uid").groupBy("client")
-                   .agg(F.min("label").alias("label")))
-        nxt = (edges.join(clients, "client").groupBy("uid")
-               .agg(F.min("label").alias("label"))).checkpoint()
-        changed = (nxt.join(accounts.withColumnRenamed("label", "old"), "uid")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        accounts = nxt
-        if changed == 0:
-            return accounts, clients.checkpoint()
-
-
 def account_groups(fields: DataFrame) -> DataFrame:
     """Per account: its group id, the group's number of accounts and of clients."""
-    accounts, clients = components(account_client_edges(fields))
-    sizes = accounts.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
-    client_counts = clients.groupBy("label").agg(F.count(F.lit(1)).alias("clients"))
-    return (accounts.join(sizes, "label").join(client_counts, "label")
-            .select("uid", F.col("label").alias("group_id"), "group_size", "clients"))
+    # accounts sort before clients, so the smallest node of a group is an account
+    links = account_client_edges(fields).select(
+        F.concat(F.lit("a"), "uid").alias("a"), F.concat(F.lit("c"), "client").alias("b"))
+    nodes = connected_components(links)
+    account = F.col("node").startswith("a")
+    sizes = nodes.groupBy("label").agg(F.count_if(account).alias("group_size"), F.count_if(~account).alias("clients"))
+    return (nodes.where(account).join(sizes, "label")
+            .select(F.substring("node", 2, 2**31 - 1).alias("uid"), F.substring("label", 2, 2**31 - 1).alias("group_id"),
+                    "group_size", "clients"))

@@ -8,7 +8,7 @@ These jobs measure each effect and produce a deduplicated download table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from objlog.functions.times import wall_clock
@@ -35,10 +35,14 @@ def late_rows_by_partition(fields: DataFrame) -> DataFrame:
 def duplicate_rows_by_partition(raw: DataFrame) -> DataFrame:
     """Per export partition: rows, distinct rows over the seven log columns, repeats.
 
-    Identical rows are first combined map-side by the grouping on all columns,
-    then each partition's distinct rows are counted.
+    Rows are compared by a digest of their columns, so their texts are not
+    shuffled. Each value goes in with its length, which keeps nulls and the
+    borders between columns apart.
     """
-    per_row = raw.groupBy(*PARTITION_COLUMNS, *RAW_LOG_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    texts = [F.col(c).cast("string") for c in RAW_LOG_COLUMNS]
+    whole = F.concat(*[F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("null")) for t in texts])
+    digest = F.unhex(F.sha2(whole, 256)).alias("digest")
+    per_row = raw.groupBy(*PARTITION_COLUMNS, digest).agg(F.count(F.lit(1)).alias("n"))
     return (per_row.groupBy(*PARTITION_COLUMNS)
             .agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
             .withColumn("repeats", F.col("rows") - F.col("distinct_rows")))
@@ -75,14 +79,27 @@ def dedup_downloads(fields: DataFrame) -> DataFrame:
     return by_id.unionByName(no_id)
 
 
+def is_whole_object(text: Column) -> Column:
+    """Whether a text is one complete JSON object with nothing behind it.
+
+    JSON readers stop at the end of the first value. As the only member of a
+    list, text behind it is an error, unless it closes the list itself; as a
+    member of an object, that is an error too.
+    """
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", strict)
+    member = F.json_object_keys(F.concat(F.lit('{"x":'), text, F.lit("}")))
+    return F.coalesce((F.size(listed) == 1) & member.isNotNull() & F.json_object_keys(text).isNotNull(), F.lit(False))
+
+
 def defects(raw: DataFrame) -> DataFrame:
     """Raw rows with an array ``defects`` naming what is wrong with each."""
     checks = [
         ("timestamp", wall_clock(F.col("timestamp")).isNull()),
         ("respcode", F.col("respcode").isNull()),
         ("resptime", F.col("resptime").isNull()),
-        ("reqheader", F.json_object_keys("reqheader").isNull()),
-        ("respheader", F.json_object_keys("respheader").isNull()),
+        ("reqheader", ~is_whole_object(F.col("reqheader"))),
+        ("respheader", ~is_whole_object(F.col("respheader"))),
     ]
     found = F.array_compact(F.array(*[F.when(c, F.lit(name)) for name, c in checks]))
     return raw.withColumn("defects", found)
@@ -100,12 +117,12 @@ def header_names(raw: DataFrame, log: str) -> DataFrame:
     A name repeated inside one header counts once; headers that do not parse
     as one JSON object contribute nothing.
     """
-    pairs = F.concat(
-        F.transform(F.coalesce(F.array_distinct(F.json_object_keys("reqheader")), F.array().cast("array<string>")),
-                    lambda n: F.struct(F.lit("reqheader").alias("header"), n.alias("name"))),
-        F.transform(F.coalesce(F.array_distinct(F.json_object_keys("respheader")), F.array().cast("array<string>")),
-                    lambda n: F.struct(F.lit("respheader").alias("header"), n.alias("name"))),
-    )
+    def named(header: str) -> Column:
+        names = F.when(is_whole_object(F.col(header)), F.array_distinct(F.json_object_keys(header)))
+        return F.transform(F.coalesce(names, F.array().cast("array<string>")),
+                           lambda n: F.struct(F.lit(header).alias("header"), n.alias("name")))
+
+    pairs = F.concat(named("reqheader"), named("respheader"))
     return raw.select(F.lit(log).alias("log"), F.explode(pairs).alias("p")).select("log", "p.header", "p.name")
 
 

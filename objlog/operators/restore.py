@@ -24,9 +24,8 @@ from objlog.schemas import DOWNLOAD_SCHEMA
 _INTEGER_FIELDS = {"timestamp", "respcode", "resptime", "fsize"}
 _QUOTED = r"""u?'(?:[^'\\]++|\\.)*+'|u?"(?:[^"\\]++|\\.)*+"|None"""
 _INTEGER = r"-?[0-9]++L?|None"
-# Python's repr never writes a raw control character, so one can separate the
-# captured values.
-_SEP = "\x1f"
+# A line holds no line break, so one can separate the captured values.
+_SEP = "\n"
 
 
 def dump_line_pattern() -> str:
@@ -59,7 +58,7 @@ def split_dump(lines: DataFrame, column: str = "value") -> DataFrame:
     n = len(DOWNLOAD_SCHEMA.fields)
     replacement = _SEP.join(f"${i}" for i in range(1, n + 1))
     joined = F.regexp_replace(F.col(column), dump_line_pattern(), replacement)
-    parts = F.split(joined, "\\x1f", -1)
+    parts = F.split(joined, _SEP, -1)
     ok = F.col(column).isNotNull() & (joined != F.col(column)) & (F.size(parts) == n)
     return lines.withColumn("__parts", F.when(ok, parts))
 

@@ -23,7 +23,8 @@ def test_forecast_matches_pandas(spark, data_dir):
     total = sum(0.5 ** (i / 3.0) for i in range(7))
     hist["r"] = w * hist["requests"] / total
     hist["b"] = w * hist["bytes"] / total
-    want = hist.groupby(["bucket", "hour_of_day"])[["r", "b"]].sum().reset_index()
+    hours = pd.MultiIndex.from_product([hist["bucket"].unique(), range(24)], names=["bucket", "hour_of_day"])
+    want = hist.groupby(["bucket", "hour_of_day"])[["r", "b"]].sum().reindex(hours, fill_value=0.0).reset_index()
     want["hour"] = [dt.datetime(1970, 1, 1) + dt.timedelta(days=int(end) + 1, hours=int(h))
                     for h in want["hour_of_day"]]
     merged = want.merge(got, on=["bucket", "hour"], how="outer", indicator=True)
@@ -33,13 +34,18 @@ def test_forecast_matches_pandas(spark, data_dir):
 
 
 def test_forecast_of_a_steady_bucket_is_its_level(spark):
-    # Made-up traffic: one bucket, 5 requests in hour 3 of each of 7 days.
-    rows = [("b.example", 86400 * d + 3 * 3600 + 5, "GET", 200, 10) for d in range(20000, 20007) for _ in range(5)]
-    fields = spark.createDataFrame(rows, "domain string, req_epoch long, method string, respcode long, fsize long")
+    # Made-up traffic: one bucket, 5 requests in hour 3 of each of 7 days, and a row whose clock is 94 days ahead.
+    rows = [("b.example", 86400 * d + 3 * 3600 + 5, "GET", 200, 10, str(dt.date(1970, 1, 1) + dt.timedelta(days=d)))
+            for d in range(20000, 20007) for _ in range(5)]
+    rows.append(("b.example", 86400 * 20100, "GET", 200, 10, rows[0][-1]))
+    fields = spark.createDataFrame(
+        rows, "domain string, req_epoch long, method string, respcode long, fsize long, date string")
     buckets = spark.createDataFrame([("bk", 1, ["B.example"])], "bucket string, uid long, domains array<string>")
     out = forecast.download_volume_forecast(fields, buckets).collect()
-    assert len(out) == 1 and out[0]["requests"] == pytest.approx(5.0) and out[0]["bytes"] == pytest.approx(50.0)
-    assert out[0]["hour"] == dt.datetime(1970, 1, 1) + dt.timedelta(days=20007, hours=3)
+    start = dt.datetime(1970, 1, 1) + dt.timedelta(days=20007)
+    got = {(r["hour"] - start).total_seconds() / 3600: (r["requests"], r["bytes"]) for r in out}
+    assert sorted(got) == list(range(24)) and len(out) == 24
+    assert got.pop(3) == pytest.approx((5.0, 50.0)) and set(got.values()) == {(0.0, 0.0)}
 
 
 def test_anomaly_flags_the_slow_window(spark):

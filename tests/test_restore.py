@@ -34,6 +34,8 @@ def test_sample_line(spark):
     (("resptime=100", "resptime=None"), "resptime", None),
     (("path=u'/a'", "path=u'/a, fsize=1'"), "path", "/a, fsize=1"),
     (("uid=u'7'", "uid=None"), "uid", None),
+    (("key=u'a'", "key=u'a\x1fb'"), "key", "a\x1fb"),
+    (("key=u'a'", "key=u'a\u2028b\x85'"), "key", "a\u2028b\x85"),
 ])
 def test_line_variants(spark, change, field, value):
     rows, rejects = _restore(spark, [SAMPLE.replace(*change)])
