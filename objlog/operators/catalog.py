@@ -2,10 +2,9 @@
 
 The catalogue lists each bucket with its owner account and its bound download
 domains. A domain belongs to one bucket only, compared without case; log hosts
-are matched after lower-casing and removing a port. The catalogue grows with
-the number of customers, not with log volume, so its domain map is a small
-join side - but its size is checked before it is broadcast, and a plain
-shuffle join is used beyond the limit.
+are matched after lower-casing and removing a port. Logs are aggregated per
+domain before they meet the catalogue, so the join sees few rows a domain
+whichever way Spark runs it.
 """
 
 from __future__ import annotations
@@ -15,19 +14,6 @@ from pyspark.sql import functions as F
 
 from objlog.operators.traffic import timed, day_of, full_get
 
-#: Largest join side, in rows, that is broadcast to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
-
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap even
-    when the side turns out to be large.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
 
 def domain_owners(buckets: DataFrame) -> DataFrame:
     """One row per bound domain (lower-cased): ``domain, bucket, owner``."""
@@ -38,12 +24,11 @@ def domain_owners(buckets: DataFrame) -> DataFrame:
 
 def traffic_by_bucket_day(fields: DataFrame, buckets: DataFrame) -> DataFrame:
     """Requests and complete-download bytes per bucket and day, via bound domains."""
-    owners = small_side(domain_owners(buckets).select("domain", "bucket"))
-    rows = timed(fields).join(owners, "domain")
-    full = full_get()
-    return (rows.groupBy("bucket", day_of().alias("day"))
-            .agg(F.count(F.lit(1)).alias("requests"),
-                 F.coalesce(F.sum(F.when(full, F.col("fsize"))), F.lit(0)).cast("bigint").alias("full_bytes")))
+    per_domain = (timed(fields).groupBy("domain", day_of().alias("day"))
+                  .agg(F.count(F.lit(1)).alias("requests"), F.sum(F.when(full_get(), F.col("fsize"))).alias("full_bytes")))
+    return (per_domain.join(domain_owners(buckets).select("domain", "bucket"), "domain").groupBy("bucket", "day")
+            .agg(F.sum("requests").alias("requests"),
+                 F.coalesce(F.sum("full_bytes"), F.lit(0)).cast("bigint").alias("full_bytes")))
 
 
 def unmatched_hosts(fields: DataFrame, buckets: DataFrame) -> DataFrame:
@@ -53,5 +38,5 @@ def unmatched_hosts(fields: DataFrame, buckets: DataFrame) -> DataFrame:
     distinct host.
     """
     per_host = fields.groupBy(F.col("domain").alias("host")).agg(F.count(F.lit(1)).alias("requests"))
-    owners = small_side(domain_owners(buckets).select(F.col("domain").alias("host")))
+    owners = domain_owners(buckets).select(F.col("domain").alias("host"))
     return per_host.join(owners, "host", "left_anti")

@@ -13,20 +13,21 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from objlog.operators.catalog import domain_owners, small_side
+from objlog.operators.catalog import domain_owners
 from objlog.operators.traffic import candidates, large_speed, timed
 from objlog.workspace import work_root
 
 
 def hourly_bucket_volume(fields: DataFrame, buckets: DataFrame) -> DataFrame:
     """Requests and complete-download bytes per bucket, request day and hour of day."""
-    owners = small_side(domain_owners(buckets).select("domain", "bucket"))
-    rows = timed(fields).join(owners, "domain")
     full = (F.col("method") == "GET") & (F.col("respcode") == 200)
-    return (rows.groupBy("bucket", F.floor(F.col("req_epoch") / 86400).cast("int").alias("day_no"),
-                         (F.pmod(F.col("req_epoch"), F.lit(86400)) / 3600).cast("int").alias("hour_of_day"))
-            .agg(F.count(F.lit(1)).alias("requests"),
-                 F.coalesce(F.sum(F.when(full, F.col("fsize"))), F.lit(0)).alias("bytes")))
+    per_domain = (
+        timed(fields).groupBy("domain", F.floor(F.col("req_epoch") / 86400).cast("int").alias("day_no"),
+                              (F.pmod(F.col("req_epoch"), F.lit(86400)) / 3600).cast("int").alias("hour_of_day"))
+        .agg(F.count(F.lit(1)).alias("requests"), F.sum(F.when(full, F.col("fsize"))).alias("bytes")))
+    return (per_domain.join(domain_owners(buckets).select("domain", "bucket"), "domain")
+            .groupBy("bucket", "day_no", "hour_of_day")
+            .agg(F.sum("requests").alias("requests"), F.coalesce(F.sum("bytes"), F.lit(0)).alias("bytes")))
 
 
 def download_volume_forecast(fields: DataFrame, buckets: DataFrame, days: int = 7,

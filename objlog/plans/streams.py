@@ -26,7 +26,7 @@ def speed_report_stream(spark: SparkSession, root: str, folder: str | None = Non
     raw = jobs.read_log_stream(spark, tables.table_path(root, tables.DOWNLOAD_LOG))
     rows, keys, aggs = jobs.speed_report_rows(raw)
     jobs.run_aggregate(rows, keys, aggs, run).awaitTermination()
-    report = jobs.current_report(spark, run, ["datetime"])
+    report = jobs.current_report(spark, run, ["datetime"], rows.groupBy(*keys).agg(*aggs).schema)
     return report.select("datetime", F.col("speed").cast("float").alias("speed"), "count")
 
 
@@ -44,7 +44,7 @@ def error_count_stream(spark: SparkSession, root: str, folder: str | None = None
     raw = jobs.read_log_stream(spark, tables.table_path(root, tables.DOWNLOAD_LOG))
     rows, keys, aggs = jobs.error_count_rows(raw)
     jobs.run_aggregate(rows, keys, aggs, run).awaitTermination()
-    return jobs.current_report(spark, run, ["minute"])
+    return jobs.current_report(spark, run, ["minute"], rows.groupBy(*keys).agg(*aggs).schema)
 
 
 def upload_count_stream(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
@@ -53,4 +53,4 @@ def upload_count_stream(spark: SparkSession, root: str, folder: str | None = Non
     raw = jobs.read_log_stream(spark, tables.table_path(root, tables.UPLOAD_LOG))
     rows, keys, aggs = jobs.upload_count_rows(raw)
     jobs.run_aggregate(rows, keys, aggs, run).awaitTermination()
-    return jobs.current_report(spark, run, ["bucket", "window"])
+    return jobs.current_report(spark, run, ["bucket", "window"], rows.groupBy(*keys).agg(*aggs).schema)

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from objlog.functions.times import floor_seconds
 from objlog.operators import parse
@@ -83,6 +83,9 @@ def run_aggregate(rows: DataFrame, keys: list[Column], aggs: list[Column], run:
                   available_now: bool = True):
     """Start a running aggregation whose changed groups go to ``run.output``."""
     agg = rows.groupBy(*keys).agg(*aggs)
+    # a log without rows still gives a report to read
+    nothing = rows.sparkSession.createDataFrame([], agg.schema).withColumn(_BATCH, F.lit(-1).cast("bigint"))
+    nothing.write.mode("append").partitionBy(_BATCH).parquet(run.output)
     writer = (agg.writeStream.outputMode("update")
               .option("checkpointLocation", run.checkpoint)
               .foreachBatch(_write_changes(run.output)))
@@ -90,9 +93,14 @@ def run_aggregate(rows: DataFrame, keys: list[Column], aggs: list[Column], run:
     return writer.start()
 
 
-def current_report(spark: SparkSession, run: StreamRun, keys: list[str]) -> DataFrame:
-    """Latest value of every group in a change table."""
-    changes = spark.read.parquet(run.output)
+def current_report(spark: SparkSession, run: StreamRun, keys: list[str], schema: StructType | None = None) -> DataFrame:
+    """Latest value of every group in a change table.
+
+    ``schema`` is that of the aggregation; with it, a table without changes
+    gives an empty report.
+    """
+    stored = StructType([*schema.fields, StructField(_BATCH, LongType())]) if schema else None
+    changes = (spark.read.schema(stored) if stored else spark.read).parquet(run.output)
     values = [c for c in changes.columns if c not in keys and c != _BATCH]
     latest = F.max_by(F.struct(*values), F.col(_BATCH)).alias("v")
     return changes.groupBy(*keys).agg(latest).select(*keys, *[F.col("v." + c).alias(c) for c in values])

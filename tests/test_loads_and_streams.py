@@ -2,10 +2,11 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from objlog.operators.parse import parse_download_log
-from objlog.plans import loads
+from objlog.plans import loads, streams
 from objlog.plans.tables import download_log
 from objlog.streaming import jobs
 
@@ -104,3 +105,11 @@ def test_error_count_stream_restart(spark, data_dir, scratch):
     rows, keys, aggs = jobs.error_count_rows(raw)
     want = {r.minute: (r.requests, r.errors) for r in rows.groupBy(*keys).agg(*aggs).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("job", [
+    loads.hourly_download_load, streams.speed_report_stream, streams.download_table_stream, streams.upload_count_stream])
+def test_logs_without_rows_give_empty_tables(spark, data_dir, scratch, job):
+    for log in ("io_raw", "up_raw"):
+        spark.read.parquet(str(data_dir / "odd" / f"{log}.parquet")).limit(0).write.parquet(f"{scratch}/{log}.parquet")
+    assert job(spark, scratch).count() == 0
