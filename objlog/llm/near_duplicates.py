@@ -8,7 +8,7 @@ is the k smallest of them. Inverted lists from retained values to documents
 show which sketches overlap. The union of two sketches estimates their
 similarity and filters pairs, and exact Jaccard on the full sets decides.
 
-Work stays proportional to the input:
+What keeps the work near the size of the input:
 
 * Documents with equal sets are one node.
 * Linked sketches share many values, so a node only enters the lists of its
@@ -17,6 +17,10 @@ Work stays proportional to the input:
   members are all in one group then need nothing more. The rest are split by
   similarity to the hub: a member that is linked to it and one that is far from
   it can't be linked (Jaccard distance obeys the triangle inequality).
+
+One kind of corpus still takes long: thousands of different texts made from one
+template, similar to each other but mostly under the threshold. Most of their
+pairs are then compared.
 """
 
 from __future__ import annotations
