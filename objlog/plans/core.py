@@ -165,12 +165,12 @@ def download_speed(spark: SparkSession, root: str) -> DataFrame:
 
 def speed_sum(spark: SparkSession, root: str) -> DataFrame:
     """``result_speedsum``: summed speed per 10-minute bucket."""
-    return speed.speed_sum(speed.download_speed(_downloads(spark, root, _SPEED_COLUMNS), as_float=False))
+    return speed_report(spark, root).select("datetime", "speed")
 
 
 def download_count(spark: SparkSession, root: str) -> DataFrame:
     """``result_timecount``: qualifying downloads per 10-minute bucket."""
-    return speed.download_count(speed.download_speed(_downloads(spark, root, _SPEED_COLUMNS), as_float=False))
+    return speed_report(spark, root).select("datetime", "count")
 
 
 def speed_report(spark: SparkSession, root: str, grain: int | str = 15,
