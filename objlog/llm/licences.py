@@ -13,7 +13,42 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Sentence identifiers and the sentences they stand for: lower case, runs of other characters as one space.
+
+def creative_commons(short: str, name: str) -> list[str]:
+    """Notices of a Creative Commons licence, version 4.0."""
+    return [f"licensed under cc {short} 4 0", f"this work is licensed under cc {short} 4 0",
+            *(f"this work is licensed under {the} creative commons {name} 4 0 international license" for the in ("a", "the"))]
+
+
+def gnu_notices() -> dict[str, list[str]]:
+    """Notices of the GNU licences. Behind a semicolon, the version is a sentence of its own."""
+    found: dict[str, list[str]] = {}
+    terms, by = "you can redistribute it and or modify it under the terms of", "as published by the free software foundation"
+    for short, name, versions in (
+            ("gpl", "general public license", ["2", "3"]), ("lgpl", "lesser general public license", ["2", "2.1", "3"]),
+            ("lgpl", "library general public license", ["2"]), ("agpl", "affero general public license", ["3"])):
+        found.setdefault(f"{short}-terms", []).append(f"{terms} the gnu {name} {by}")
+        for version in versions:
+            v = version.replace(".", " ")
+            of = [f"either version {v} of the license or at your option any later version", f"version {v} of the license"]
+            found[f"gnu-version-{version}"] = of
+            found.setdefault(f"{short}{version}-notice", []).extend([
+                *(f"{start} under the gnu {name} version {v}" for start in ("this work is licensed", "licensed", "released")),
+                *(f"{terms} the gnu {name} {by} {x}" for x in (*of, f"version {v}")),
+                f"{terms} the gnu {name} version {v} {by}", f"{terms} version {v} of the gnu {name} {by}"])
+    found["lgpl3-notice"].append(
+        "this version of the gnu lesser general public license incorporates the terms and conditions of version 3 of the "
+        "gnu general public license supplemented by the additional permissions listed below")
+    return found
+
+
+def gnu(short: str, version: str) -> list[list[str]]:
+    """The sentence sequences of a GNU licence."""
+    return [[f"{short}{version}-notice"], [f"{short}-terms", f"gnu-version-{version}"]]
+
+
+#: Sentence identifiers and the sentences they stand for, as ``sentence_ids`` cuts them: lower case, runs of other
+#: characters as one space.
 SENTENCES = {
     "rights": ["all rights reserved"],
     "mit-name": ["the mit license", "mit license", "the mit license mit"],
@@ -30,15 +65,6 @@ SENTENCES = {
                       "licensed under the apache license version 2 0 the license",
                       "distributed under the apache license version 2 0"],
     "apache-comply": ["you may not use this file except in compliance with the license"],
-    "gpl3-notice": ["this work is licensed under the gnu general public license version 3",
-                    "licensed under the gnu general public license version 3",
-                    "released under the gnu general public license version 3"],
-    "gpl2-notice": ["this work is licensed under the gnu general public license version 2",
-                    "licensed under the gnu general public license version 2",
-                    "released under the gnu general public license version 2"],
-    "gpl-free": ["this program is free software you can redistribute it and or modify it under the terms of the gnu "
-                 "general public license as published by the free software foundation either version 3 of the "
-                 "license or at your option any later version"],
     "bsd-grant": ["redistribution and use in source and binary forms with or without modification are permitted "
                   "provided that the following conditions are met"],
     "bsd-source": ["redistributions of source code must retain the above copyright notice this list of conditions "
@@ -46,63 +72,96 @@ SENTENCES = {
     "bsd-binary": ["redistributions in binary form must reproduce the above copyright notice this list of conditions "
                    "and the following disclaimer in the documentation and or other materials provided with the "
                    "distribution"],
-    "mpl-notice": ["this source code form is subject to the terms of the mozilla public license v 2 0"],
-    "cc-by": ["licensed under cc by 4 0", "this work is licensed under cc by 4 0",
-              "this work is licensed under a creative commons attribution 4 0 international license"],
-    "cc-by-sa": ["licensed under cc by sa 4 0", "this work is licensed under cc by sa 4 0"],
-    "cc-by-nc": ["licensed under cc by nc 4 0", "this work is licensed under cc by nc 4 0"],
+    "bsd-advertising": ["all advertising materials mentioning features or use of this software must display the "
+                        "following acknowledgement",
+                        "all advertising materials mentioning features or use of this software must display the "
+                        "following acknowledgment"],
+    "bsd-names": [f"{who} be used to endorse or promote products derived from this software without specific prior "
+                  "written permission" for who in (
+                      "nor the names of its contributors may", "nor the names of their contributors may",
+                      "nor the names of the contributors may", "nor the names of any contributors may",
+                      "nor the names of contributors may", "nor the names of other contributors may",
+                      "the name of the author may not", "the names of the authors may not")],
+    "isc-grant": [f"permission to use copy modify {and_} distribute this software for any purpose with or without fee is "
+                  "hereby granted provided that the above copyright notice and this permission notice appear in all "
+                  "copies" for and_ in ("and", "and or")],
+    # the sentence ends behind "v." of "v. 2.0"; earlier versions have other notices
+    "mpl-notice": ["this source code form is subject to the terms of the mozilla public license v",
+                   "this source code form is subject to the terms of the mozilla public license v 2 0",
+                   "this source code form is subject to the terms of the mozilla public license version 2 0"],
+    "cc-by": creative_commons("by", "attribution"),
+    "cc-by-sa": creative_commons("by sa", "attribution sharealike"),
+    "cc-by-nc": creative_commons("by nc", "attribution noncommercial"),
     "cc0": ["licensed under cc0 1 0", "released under the cc0 license"],
+    **gnu_notices(),
 }
 #: Licences and the sentence sequences that show them.
 RULES = {
+    "AGPL-3.0": gnu("agpl", "3"),
     "Apache-2.0": [["apache-notice"], ["apache-notice", "apache-comply"]],
     "BSD-2-Clause": [["bsd-grant", "bsd-source", "bsd-binary"]],
+    "BSD-3-Clause": [["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]],
+    "BSD-4-Clause": [["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising"]],
     "CC-BY-4.0": [["cc-by"]],
     "CC-BY-NC-4.0": [["cc-by-nc"]],
     "CC-BY-SA-4.0": [["cc-by-sa"]],
     "CC0-1.0": [["cc0"]],
-    "GPL-2.0": [["gpl2-notice"]],
-    "GPL-3.0": [["gpl3-notice"], ["gpl-free"]],
+    "GPL-2.0": gnu("gpl", "2"),
+    "GPL-3.0": gnu("gpl", "3"),
+    "ISC": [["isc-grant"]],
+    "LGPL-2.0": gnu("lgpl", "2"),
+    "LGPL-2.1": gnu("lgpl", "2.1"),
+    "LGPL-3.0": gnu("lgpl", "3"),
     "MIT": [["mit-notice"], ["permission", "keep-notice"], ["mit-name", "permission", "keep-notice"]],
     "MPL-2.0": [["mpl-notice"]],
     "all-rights-reserved": [["rights"]],
 }
 #: Every listed sentence holds one of these, so a text without them has no licence.
-SIGNS = "(?i)licen[sc]e|rights reserved|redistribution|permission"
+SIGNS = "(?i)licen[sc]e|rights reserved|redistribution|permission|advertising materials"
+#: The part of a sentence that names a copyright holder.
+HOLDER = "^.*neither the names? of .*(?=nor the names? of )"
 
 
 def sentence_ids(text: Column) -> Column:
-    """Two lists with the identifiers of the known sentences of ``text``, in order.
+    """Three lists with the identifiers of the known sentences of ``text``, in order.
 
     Sentences end at ``. ! ? : ;`` before a blank or the end. In the first list
-    they also end at line breaks (titles, short notices); in the second, line
-    breaks are blanks (sentences wrapped over several lines).
+    they also end at line breaks (titles, short notices); in the second, at
+    lines without letters and digits (wrapped sentences below a title or a
+    copyright line); in the third, all line breaks are blanks.
     """
     known = F.create_map(*map(F.lit, chain.from_iterable((s, i) for i, all_ in SENTENCES.items() for s in all_)))
 
     def read(parts: Column) -> Column:
-        norm = F.transform(parts, lambda s: F.trim(F.regexp_replace(F.lower(s), "[^\\p{L}\\p{N}]+", " ")))
+        norm = F.transform(parts, lambda s: F.regexp_replace(
+            F.trim(F.regexp_replace(F.lower(s), "[^\\p{L}\\p{N}]+", " ")), HOLDER, ""))
         return F.filter(F.transform(norm, lambda s: F.try_element_at(known, s)), lambda i: i.isNotNull())
 
-    by_line = read(F.split(text, "[.!?:;]+(?=\\s|$)|\\n"))
-    across = read(F.split(F.regexp_replace(text, "\\s+", " "), "[.!?:;]+(?=\\s|$)"))
-    return F.array(by_line, across)
+    end = "[.!?:;]+(?=\\s|$)"
+    return F.array(*(read(F.split(text, e)) for e in (f"{end}|\\n", f"{end}|\\n[^\\p{{L}}\\p{{N}}\\n]*(?=\\n)", end)))
+
+
+def shows(chain: Column, name: str, seq: list[str]) -> Column:
+    """Whether ``chain`` has the sequence, not going on as a longer one of another licence than ``name``."""
+    longer = [s[len(seq)] for other, rules in RULES.items() if other != name for s in rules
+              if len(s) > len(seq) and s[:len(seq)] == seq]
+    own = "\n" + "\n".join(seq) + "\n"
+    return chain.rlike(f"{own}(?!(?:{'|'.join(longer)})\n)") if longer else F.contains(chain, F.lit(own))
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
     """Every document with the licences it names.
 
     Returns ``row`` (the whole input row), ``sentences`` (identifiers in text
-    order, read line by line and then across lines) and ``licences`` (sorted
-    names, each once). A null or empty text,
-    or one without a known sentence, has empty lists.
+    order, once for each way of cutting) and ``licences`` (sorted names, each
+    once). A null or empty text, or one without a known sentence, has empty
+    lists.
     """
     ids = F.when(F.col("text").rlike(SIGNS), sentence_ids(F.col("text"))).otherwise(
         F.array().cast("array<array<string>>"))
     readings = F.transform("sentences", lambda r: F.concat(F.lit("\n"), F.array_join(r, "\n"), F.lit("\n")))
     names = F.array_compact(F.array(*(
-        F.when(F.greatest(F.lit(False), *(F.contains("chain", F.lit("\n" + "\n".join(seq) + "\n")) for seq in rules)),
-               F.lit(name))
+        F.when(F.greatest(F.lit(False), *(shows(F.col("chain"), name, seq) for seq in rules)), F.lit(name))
         for name, rules in sorted(RULES.items()))))
     return (docs.select(F.struct(*docs.columns).alias("row"), ids.alias("sentences"))
             .withColumn("chain", F.array_join(readings, "\n")).select("row", "sentences", names.alias("licences")))
