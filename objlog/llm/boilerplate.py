@@ -33,13 +33,14 @@ def shared_lines(lines: DataFrame, min_sites: int, error: float = 0.1) -> DataFr
     return found.where(~near).select("line").union(exact.select("line"))
 
 
-def remove_shared_lines(docs: DataFrame, min_sites: int = 5, min_chars: int = 20) -> DataFrame:
+def remove_shared_lines(docs: DataFrame, min_sites: int = 5, min_chars: int = 1) -> DataFrame:
     """Every document without the lines that ``min_sites`` or more sites share.
 
     ``docs`` has ``doc_id``, ``text`` and ``source`` (the site). Returns ``row``
     (the whole input row), ``n_lines``, ``n_removed`` and ``clean_text``. Lines
-    are compared without surrounding blanks; those under ``min_chars``
-    characters are never removed. A null source counts as one more site; a null
+    are compared without surrounding blanks. Menu and footer lines are often a
+    word or two, so every line counts that isn't blank; a higher ``min_chars``
+    keeps all lines with fewer characters. A null source counts as one more site; a null
     text stays null and has no lines; repeated rows are cleaned alike.
     """
     text = F.col("text")

@@ -27,6 +27,15 @@ def check(docs, min_sites, min_chars):
 def test_equals_exact_counts(spark, data_dir):
     assert check(sample(spark, data_dir, folder="sf0.01"), 5, 20) > 0
     assert check(sample(spark, data_dir, folder="sf0.01"), 12, 20) > 0
+    assert check(sample(spark, data_dir, folder="sf0.01"), 5, 1) > 0
+
+
+def test_short_lines_are_removed_too(spark):
+    """Made-up pages of five sites with the same menu."""
+    docs = spark.createDataFrame([(i, f"Log in\n\nPage {i}\n ok \nRead more", f"site{i}") for i in range(5)],
+                                 "doc_id long, text string, source string")
+    rows = remove_shared_lines(docs).orderBy("row.doc_id").collect()
+    assert [(r["n_removed"], r["clean_text"]) for r in rows] == [(3, f"\nPage {i}") for i in range(5)]
 
 
 def test_odd_documents(spark):
