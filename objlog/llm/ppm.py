@@ -7,9 +7,11 @@ one, the model escapes to the next shorter (method C), leaving out the bytes
 that the longer context would have offered. The score of a text is the log10
 probability of its bytes (A-Z lower-cased) and of its end.
 
-Counts are gathered over all training documents by a shuffle. The trie that
-every task holds is bounded: if there are more than ``max_nodes`` longest
-contexts with a next byte, the rarest counts are left out of it.
+Counts are gathered over all training documents by a shuffle, and all of them
+are in the model. The trie is split by the last ``SHARED`` bytes of its contexts,
+which longer contexts have in common; only shorter contexts are sent to every
+part. Each part scores its own bytes after their contexts. Tasks look up the
+most frequent of these scores; the others reach their texts by a join.
 
 A plain word-frequency score is given beside it for comparison.
 """
@@ -29,6 +31,10 @@ from objlog.llm.near_duplicates import LOWER, Shingler, mixed, pieces
 
 #: Bytes in the longest context.
 ORDER = 5
+#: Last context bytes that name a part of the trie.
+SHARED = 3
+#: Longest contexts with a next byte in a part, on average.
+PART = 250_000
 #: Stands for the end of a text; no UTF-8 text holds this byte.
 END = b"\xff"
 #: Key of the end token among the word hashes.
@@ -65,19 +71,23 @@ def counted(train: DataFrame) -> DataFrame:
     return parts.groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
 
-def most_frequent(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys and counts, leaving out the lowest counts where there are more than ``limit`` keys."""
-    total, least = 0, 1
+def least_count(counts: DataFrame, limit: int) -> int:
+    """The lowest count that at most ``limit`` keys reach."""
+    total = 0
     spread = counts.groupBy(F.least("n", F.lit(1_000_000)).alias("n")).agg(F.count(F.lit(1)).alias("keys"))
     for r in sorted(spread.collect(), reverse=True):  # a million rows at most
         total += r["keys"]
         if total > limit:
-            least = r["n"] + 1
-            break
-    rows = counts.where(F.col("n") >= least).select("key", "n").toArrow()
-    keys, n = rows.column("key").to_numpy().view(np.uint64), rows.column("n").to_numpy()
+            return r["n"] + 1
+    return 1
+
+
+def columns(rows: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Keys, in order, and values of a table of two columns."""
+    table = rows.toArrow()
+    keys, values = table.column(0).to_numpy().view(np.uint64), table.column(1).to_numpy()
     order = np.argsort(keys)
-    return keys[order], n[order]
+    return keys[order], values[order]
 
 
 class Table:
@@ -112,13 +122,18 @@ class Table:
 
 
 class Trie:
-    """Log10 probabilities of bytes after their contexts."""
+    """Log10 probabilities of bytes after their contexts.
+
+    ``short`` has the counts of bytes after contexts under ``SHARED`` bytes,
+    ``long`` those after the longest contexts of one part.
+    """
 
-    def __init__(self, keys: np.ndarray, n: np.ndarray):
+    def __init__(self, short: tuple[np.ndarray, np.ndarray], long: tuple[np.ndarray, np.ndarray]):
         self.next: list[tuple[Table, np.ndarray, np.ndarray]] = []
         self.contexts: list[tuple[Table, np.ndarray]] = []
         below = None
         for j in range(ORDER + 1):  # from single bytes to the longest contexts
+            keys, n = short if j < SHARED else long
             own, where = np.unique(keys & np.uint64((1 << 8 * (j + 1)) - 1), return_inverse=True)
             count = np.bincount(where, n, len(own))
             context, first, each = np.unique(own >> np.uint64(8), return_index=True, return_inverse=True)
@@ -139,7 +154,7 @@ class Trie:
             table, context_table = Table(own), Table(context)
             self.next.append((table, np.log10(count).astype(np.float32),
                               np.log10(count / (total + kinds)[each]).astype(np.float32)))
-            self.contexts.append((context_table, stats.astype(np.float32)))
+            self.contexts.append((context_table, np.pad(stats, ((0, 0), (0, 1))).astype(np.float32)))  # the last: not found
             below = table, count, context_table, total, kinds
 
     def score(self, packed: np.ndarray) -> np.ndarray:
@@ -165,13 +180,36 @@ class Trie:
         return result
 
 
+def scored_grams(grams: DataFrame, n_parts: int, short: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+    """``key, score`` of the rows of ``key, n, asked`` that are asked for; ``n`` is 0 for bytes not seen after their context."""
+    shared = grams.sparkSession.sparkContext.broadcast(short)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        whole = list(batches)
+        if not whole:
+            return
+        rows = pa.Table.from_batches(whole)
+        keys, n = rows.column("key").to_numpy().view(np.uint64), rows.column("n").to_numpy()
+        wanted = keys[rows.column("asked").to_numpy()]
+        if len(wanted):
+            trie = Trie(shared.value, (keys[n > 0], n[n > 0])) if len(shared.value[0]) else None
+            for at in range(0, len(wanted), 1 << 20):
+                part = wanted[at:at + (1 << 20)]
+                each = trie.score(part) if trie else np.full(len(part), -np.log10(256))
+                yield pa.RecordBatch.from_arrays([pa.array(part.view(np.int64)), pa.array(each)], names=["key", "score"])
+
+    suffix = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * SHARED) - 1))
+    return grams.repartition(n_parts, suffix).mapInArrow(score, "key long, score double")
+
+
 def score_texts(docs: DataFrame, held_out: Column, max_nodes: int = 2_000_000, head: int = 200_000) -> DataFrame:
     """Score every row of ``doc_id, text``, learning from those where ``held_out`` is false.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score``
     and ``score``. Tokens are blank-separated words and one end per text;
     ``base_score`` is their smoothed frequency score. The ``head`` most frequent
-    words are looked up in each task, the others by a join. A null or empty text
+    words and the scores of the ``max_nodes`` most frequent bytes after their
+    contexts are looked up in each task, the others by a join. A null or empty text
     is its end alone; without training texts every byte is equally likely.
     """
     rows = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
@@ -179,26 +217,30 @@ def score_texts(docs: DataFrame, held_out: Column, max_nodes: int = 2_000_000, h
     words = counts.where("kind = 0")
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("n").alias("v")).first()
     floor = np.log10(size["n"] + 0.1 * (size["v"] + 1))
-    common, common_n = most_frequent(words, head)
+    common, common_n = columns(words.where(F.col("n") >= least_count(words, head)).select("key", "n"))
+    after = counts.where("kind = 1").select("key", "n")
+    short = columns(after.groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * SHARED) - 1)).alias("key")).agg(F.sum("n").alias("n")))
+    n_parts = 1 + after.count() // PART
+    often = after.withColumn("asked", F.col("n") >= least_count(after, max_nodes))
+    often_keys, often_score = columns(scored_grams(often, n_parts, short).select("key", F.col("score").cast("float")))
     model = docs.sparkSession.sparkContext.broadcast(
-        (common, np.log10(common_n + 0.1) - floor, *most_frequent(counts.where("kind = 1"), max_nodes)))
+        (common, np.log10(common_n + 0.1) - floor, often_keys, np.append(often_score, np.float32(0))))  # the last: not found
 
     key = uuid.uuid4().hex
 
-    def build() -> tuple[Table, Trie | None]:
-        common, _, keys, n = model.value
-        return Table(common), Trie(keys, n) if len(keys) else None
+    def build() -> tuple[Table, Table]:
+        return Table(model.value[0]), Table(model.value[2])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        common_score = model.value[1]
-        table, trie = once(key, build)
+        common_score, often_score = model.value[1], model.value[3]
+        table, often = once(key, build)
         hasher = Shingler(1)
         for batch in batches:
             done = 0
             for run in pieces(batch.column(1).to_pylist()):
                 raw = [(t or "").encode("utf-8", "replace").translate(LOWER) for t in run]
                 packed = grams(raw)
-                each = trie.score(packed) if trie else np.full(len(packed), -np.log10(256))
+                at = often.find(packed)
                 bytes_from = np.cumsum([0, *(len(r) + 1 for r in raw)])
                 begin, hashes = hasher.word_hashes(b" ".join(raw))
                 hashes = np.insert(hashes, np.searchsorted(begin, bytes_from[1:]), np.uint64(END_WORD))
@@ -208,23 +250,34 @@ def score_texts(docs: DataFrame, held_out: Column, max_nodes: int = 2_000_000, h
                 edge = np.cumsum(n_tokens) - n_tokens
                 base = np.where(known, common_score[place], 0.0) if len(common_score) else np.zeros(len(place))
                 rare = np.add.reduceat((~known).astype(np.int32), edge)
+                rare_bytes = np.add.reduceat((at < 0).astype(np.int32), bytes_from[:-1])
                 yield pa.RecordBatch.from_arrays([
                     *batch.slice(done, len(run)).select([0, 2]).columns,
                     pa.array(n_tokens), pa.array(np.add.reduceat(known.astype(np.int64), edge)),
-                    pa.array(np.add.reduceat(base, edge)), pa.array(np.add.reduceat(each, bytes_from[:-1])),
+                    pa.array(np.add.reduceat(base, edge)), pa.array(np.add.reduceat(often_score[at].astype(float), bytes_from[:-1])),
                     pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(rare)).astype(np.int32)),
                                              pa.array(hashes[~known].view(np.int64))),
-                ], names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare"])
+                    pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(rare_bytes)).astype(np.int32)),
+                                             pa.array(packed[at < 0].view(np.int64))),
+                ], names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score", "rare", "rare_bytes"])
                 done += len(run)
 
     scored = rows.select("doc_id", "text", "held_out").mapInArrow(
-        score, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, rare array<long>")
+        score, "doc_id long, held_out boolean, n_tokens long, n_known long, base_score double, score double, "
+               "rare array<long>, rare_bytes array<long>")
     scored = written(scored.withColumn("id", F.monotonically_increasing_id()), "scores")
-    tail = (scored.select("id", F.explode("rare").alias("key")).join(words.select("key", "n"), "key").groupBy("id")
-            .agg(F.count("n").alias("found"), F.sum(F.log10(F.col("n") + 0.1) - float(floor)).alias("found_score")))
+    left = scored.select("id", F.explode("rare_bytes").alias("key"))
+    asked = left.select("key", F.lit(0).cast("long").alias("n"), F.lit(True).alias("asked")).distinct()
+    left_scores = scored_grams(after.withColumn("asked", F.lit(False)).union(asked), n_parts, short)
+    tail = (scored.select("id", F.explode("rare").alias("key")).join(words.select("key", "n"), "key")
+            .select("id", F.lit(1).alias("found"), (F.log10(F.col("n") + 0.1) - float(floor)).alias("found_score"),
+                    F.lit(0.0).alias("left_score"))
+            .union(left.join(left_scores, "key").select("id", F.lit(0), F.lit(0.0), "score"))
+            .groupBy("id").agg(*(F.sum(c).alias(c) for c in ("found", "found_score", "left_score"))))
     found = F.coalesce("found", F.lit(0))
     return scored.join(tail, "id", "left").select(
         "doc_id", "held_out", "n_tokens", (F.col("n_known") + found).alias("n_known"),
         F.lit(size["n"]).cast("long").alias("train_tokens"),
         (F.col("base_score") + F.coalesce("found_score", F.lit(0.0))
-         + (F.size("rare") - found) * float(np.log10(0.1) - floor)).alias("base_score"), "score")
+         + (F.size("rare") - found) * float(np.log10(0.1) - floor)).alias("base_score"),
+        (F.col("score") + F.coalesce("left_score", F.lit(0.0))).alias("score"))

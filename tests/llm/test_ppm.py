@@ -67,6 +67,11 @@ def test_equals_a_plain_model(spark, data_dir):
     check(docs, head=50)
 
 
+def test_rare_contexts_count_too(spark, data_dir, monkeypatch):
+    monkeypatch.setattr("objlog.llm.ppm.PART", 5000, raising=False)
+    check(sample(spark, data_dir).where("length(text) < 3000").limit(60), max_nodes=1000)
+
+
 def test_odd_documents(spark):
     check(odd_docs(spark))
     assert score_texts(odd_docs(spark).limit(0), F.lit(False)).count() == 0
