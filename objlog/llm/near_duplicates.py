@@ -38,16 +38,35 @@ from objlog.operators.components import connected_components
 
 #: Values a sketch keeps. At similarity 0.75, 48 of the 64 smallest of the union are shared (deviation 3.5).
 KEEP = 64
-#: Linked sketches share at least this many values (odds against: under 1 in 10,000 at the threshold itself, in
-#: the worst case of a document inside another; and a pair is only missed if its rare values all differ as well).
-SHARED = 34
-#: Estimates of linked pairs lie above LINKED, those under FAR mean a similarity under 0.5.
-LINKED, FAR = 0.5, 0.25
 
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 BASE, STEP = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 
 
+class Bounds:
+    """What sketches say about pairs at a similarity of ``percent``.
+
+    A sketch meets each shared shingle by chance, so every bound lies at least
+    four standard deviations on the safe side.
+    """
+
+    def __init__(self, percent: int):
+        if not 15 <= percent <= 100:  # below, linked sketches may share no value at all
+            raise ValueError(f"percent must be from 15 to 100, not {percent}")
+        self.least = percent / 100
+
+        def under(similarity: float, deviations: float) -> float:
+            return similarity - deviations * (similarity * (1 - similarity) / KEEP) ** 0.5
+
+        #: Linked sketches share at least this many values (odds against: under 1 in 10,000 at the threshold itself, in
+        #: the worst case of a document inside another; and a pair is only missed if its rare values all differ as well).
+        self.shared = max(1, int(KEEP * under(self.least, 4.04)))
+        #: Estimates of linked pairs lie above this.
+        self.linked = max(0.0, under(self.least, 4.62))
+        #: Estimates under this mean that nothing linked to one of the two is linked to the other.
+        self.far = max(0.0, under(max(0.0, 2 * self.least - 1), 4))
+
+
 def mixed(x: np.ndarray) -> np.ndarray:
     """Numbers with all bits stirred."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
@@ -134,7 +153,7 @@ def sketched(docs: DataFrame, width: int) -> DataFrame:
     return docs.mapInArrow(sketch, "id long, doc_id long, n long, node long, sketch array<long>")
 
 
-def inverted_lists(nodes: DataFrame) -> DataFrame:
+def inverted_lists(nodes: DataFrame, bounds: Bounds) -> DataFrame:
     """``value, node``: each node under the rarest of its retained values.
 
     Sorted by rarity, the first ``size - shared + 1`` values of two linked
@@ -144,8 +163,8 @@ def inverted_lists(nodes: DataFrame) -> DataFrame:
     held = nodes.select("node", "n", F.explode("sketch").alias("value"))
     common = held.groupBy("value").agg(F.count(F.lit(1)).alias("spread")).where("spread > 1")
     size = F.least(F.col("n"), F.lit(KEEP))
-    # up to 48 shingles, a linked partner has at most 64, so both sketches are whole and share 3 of 4 values
-    shared = F.when(F.col("n") <= 48, F.ceil(0.75 * F.col("n"))).otherwise(SHARED)
+    # where a linked partner has at most KEEP shingles, both sketches are whole and share that part of their values
+    shared = F.when(F.col("n") <= int(KEEP * bounds.least), F.ceil(bounds.least * F.col("n") - 1e-9)).otherwise(bounds.shared)
     ranked = (held.join(common, "value").groupBy("node", "n")
               .agg(F.sort_array(F.collect_list(F.struct("spread", "value"))).alias("values")))  # KEEP at most
     prefix = size - shared + 1 - (size - F.size("values"))
@@ -183,8 +202,8 @@ def linked_groups(nodes: DataFrame, texts: DataFrame, width: int, percent: int)
     Every pair of a list is either confirmed or refuted, inside a group that is
     joined already, or ruled out by the triangle inequality.
     """
-    spark = nodes.sparkSession
-    lists = written(inverted_lists(nodes).withColumn("label", F.col("node")), "lists")
+    spark, bounds = nodes.sparkSession, Bounds(percent)
+    lists = written(inverted_lists(nodes, bounds).withColumn("label", F.col("node")), "lists")
     texts = written(texts.join(lists.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "texts")
     brief = nodes.select("node", "sketch")
     found, hubs = spark.createDataFrame([], "a long, b long"), 1
@@ -199,9 +218,9 @@ def linked_groups(nodes: DataFrame, texts: DataFrame, width: int, percent: int)
         near = (lists.join(heads, "value").where("node != hub and (first or label != of)")
                 .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
                 .join(brief.toDF("a", "sketch_a"), "a").join(brief.toDF("b", "sketch_b"), "b")
-                .select("a", "b", estimate(F.col("sketch_a"), F.col("sketch_b")).alias("near")).where(F.col("near") >= FAR))
+                .select("a", "b", estimate(F.col("sketch_a"), F.col("sketch_b")).alias("near")).where(F.col("near") >= bounds.far))
         near = written(near, "near-pairs")
-        new = written(confirmed(near.where(F.col("near") >= LINKED).select("a", "b"), texts, width, percent), "links")
+        new = written(confirmed(near.where(F.col("near") >= bounds.linked).select("a", "b"), texts, width, percent), "links")
         found = found.union(new)
         groups = written(connected_components(found), "groups")
         left = (marked.where(~((F.col("node") == F.col("least")) | picked))
@@ -225,7 +244,7 @@ def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) ->
     the group) and ``kept`` (true where that is the document itself), and
     ``id``, a hash of the row's doc_id and text. Words are lower-cased (A-Z) and
     parted at blanks; a text of fewer than ``width`` words is one shingle. Texts
-    without words are linked with nothing. Rows with a null doc_id take part but
+    without words are linked with nothing. ``percent`` is 15 at least. Rows with a null doc_id take part but
     never name a group that has other ids; repeated rows are all returned.
     """
     keyed = docs.select(F.xxhash64("doc_id", "text").alias("id"), F.col("doc_id").cast("long").alias("doc_id"), "text")

@@ -1,6 +1,8 @@
 import random
 import re
 
+import pytest
+
 from objlog.llm.near_duplicates import group_near_duplicates
 from tests.llm.brute import WORD, odd_docs, sample
 
@@ -34,12 +36,12 @@ def plain_groups(rows, width=5, percent=75):
                   in enumerate(zip(rows, sets, strict=True)))
 
 
-def check(docs):
+def check(docs, percent=75):
     rows = [(r["doc_id"], r["text"]) for r in docs.collect()]
-    found = group_near_duplicates(docs).collect()
+    found = group_near_duplicates(docs, percent=percent).collect()
     assert all(r["kept"] == (r["component_id"] == r["doc_id"]) for r in found)
     got = sorted((str(r["doc_id"]), r["n_shingles"], r["component_id"]) for r in found)
-    want = plain_groups(rows)
+    want = plain_groups(rows, percent=percent)
     assert got == want
     return want
 
@@ -49,6 +51,21 @@ def test_equals_comparing_all_pairs(spark, data_dir):
     assert any(str(c) != d for d, _, c in groups)
 
 
+def test_other_thresholds(spark):
+    """Made-up texts: pairs that share from a tenth to all of their words."""
+    rng, rows = random.Random(3), []
+    for i in range(120):
+        n = rng.choice([12, 40, 90, 200])
+        text = [f"w{rng.random()}" for _ in range(n)]
+        cut = int(n * rng.uniform(0.1, 1))
+        rows += [(2 * i, " ".join(text)), (2 * i + 1, " ".join(text[:cut] + [f"n{rng.random()}" for _ in range(n - cut)]))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    linked = [sum(str(c) != d for d, _, c in check(docs, percent)) for percent in (40, 90)]
+    assert linked[0] > linked[1] > 0
+    with pytest.raises(ValueError):
+        group_near_duplicates(docs, percent=10)
+
+
 def test_odd_documents(spark):
     check(odd_docs(spark).where("doc_id is not null"))
     assert len(group_near_duplicates(odd_docs(spark)).collect()) == 11
