@@ -16,7 +16,7 @@ from objlog.workspace import fresh_dir
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules, with their whole text: bad lines count against it but stay in it."""
     return quality_rules.judge_quality(docs).where("kept").select("row.*")
 
 
