@@ -29,6 +29,18 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def look_up(rows: DataFrame, table: DataFrame, keys: list[str], parts: int = 64) -> DataFrame:
+    """``rows`` joined with ``table``, which has one row per key, however many rows share one key.
+
+    The table's rows are first handed to the ``parts`` shares that a key's rows
+    are dealt to, so a frequent key is joined by many tasks. Rows whose key is
+    not in the table are dropped.
+    """
+    dealt = rows.withColumn("__part", F.pmod(F.xxhash64(*[c for c in rows.columns if c not in keys]), F.lit(parts)))
+    shares = dealt.select(*keys, "__part").distinct().join(table, keys)
+    return dealt.join(shares, [*keys, "__part"]).drop("__part")
+
+
 def word_list(text: Column) -> Column:
     """The words of a text, in order; an empty list for null or blank text."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(BLANKS))

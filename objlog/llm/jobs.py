@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from objlog.llm import boilerplate, decontaminate, licences, mixing, near_duplicates, ppm, quality_model, quality_rules, repeats, tokens
+from objlog.llm import boilerplate, decontaminate, licences, mixing, near_duplicates, phrases, ppm, quality_model, quality_rules, repeats, tokens
 from objlog.llm.common import load, written
 from objlog.workspace import fresh_dir
 
@@ -84,3 +84,8 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words the mix takes from every document, sources weighing 5, 2, 1 in turn."""
     mixed = mixing.mix(load(spark, root, "documents").select("doc_id", "text", "source"))
     return mixed.select("row.doc_id", "size", "source_size", "target", "taken")
+
+
+def collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 firmest phrases of each language, of two to four words and 30 occurrences or more."""
+    return phrases.find_collocations(load(spark, root, "documents"))
