@@ -25,6 +25,7 @@ DOWNLOAD_REQUEST_FIELDS = {
     "x_forward_ip": "X-Forwarded-For",
     "x_from_cdn": "X-From-Cdn",
     "x_real_ip": "X-Real-Ip",
+    "byte_range": "Range",
 }
 #: Response-header members of a download row, by output column.
 DOWNLOAD_RESPONSE_FIELDS = {
@@ -33,6 +34,7 @@ DOWNLOAD_RESPONSE_FIELDS = {
     "fsize_text": "Fsize",
     "key": "Key",
     "reqid": "X-Reqid",
+    "content_length": "Content-Length",
 }
 #: Upload request-header members, by output column.
 UPLOAD_REQUEST_FIELDS = {
@@ -122,8 +124,8 @@ def parse_download_log(raw: DataFrame, tz: str = "UTC", keep_partition: bool = F
     return download_table(download_fields(raw, tz, derived), keep, names)
 
 
-UPLOAD_FIELD_COLUMNS = [*UPLOAD_REQUEST_FIELDS, "req_uid", "resp_uid", "bucket", "key", "stored_size", "uid",
-                        "req_epoch"]
+UPLOAD_FIELD_COLUMNS = [*UPLOAD_REQUEST_FIELDS, "req_uid", "resp_uid", "bucket", "key", "stored_size",
+                        "stored_hash", "uid", "req_epoch"]
 
 
 def upload_fields(raw: DataFrame, columns: list[str] | tuple[str, ...] | None = None) -> DataFrame:
@@ -134,7 +136,7 @@ def upload_fields(raw: DataFrame, columns: list[str] | tuple[str, ...] | None =
     ``/`` and the request header otherwise (also for a NULL path), with no
     fallback to the other header. ``bucket`` and ``key`` come from the
     ``rs-info`` object of the response, and ``stored_size`` is its ``fsize``
-    as a long (0 when missing or not an integer). ``columns`` limits which
+    as a long (0 when missing or not an integer) and ``stored_hash`` its ``hash``. ``columns`` limits which
     derived columns are built (default: all).
     """
     want = set(UPLOAD_FIELD_COLUMNS if columns is None else columns)
@@ -146,7 +148,8 @@ def upload_fields(raw: DataFrame, columns: list[str] | tuple[str, ...] | None =
     req = {c: m for c, m in UPLOAD_REQUEST_FIELDS.items() if c in want}
     req_nested = {"req_uid": ("Token", "uid")} if "req_uid" in want else {}
     resp_nested = {c: v for c, v in {"resp_uid": ("Token", "uid"), "bucket": ("rs-info", "bucket"),
-                                     "key": ("rs-info", "key"), "stored_size_text": ("rs-info", "fsize")}.items()
+                                     "key": ("rs-info", "key"), "stored_hash": ("rs-info", "hash"),
+                                     "stored_size_text": ("rs-info", "fsize")}.items()
                    if c in want or (c == "stored_size_text" and "stored_size" in want)}
     df = raw
     if req or req_nested:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from objlog.functions.times import wall_clock
+from objlog.operators import parse
 from objlog.schemas import DOWNLOAD_COLUMNS, PARTITION_COLUMNS, RAW_LOG_COLUMNS
 
 
@@ -32,17 +33,20 @@ def late_rows_by_partition(fields: DataFrame) -> DataFrame:
                  F.max(F.when(late, lateness)).alias("max_late_seconds")))
 
 
-def duplicate_rows_by_partition(raw: DataFrame) -> DataFrame:
-    """Per export partition: rows, distinct rows over the seven log columns, repeats.
+def row_digest() -> Column:
+    """A digest of the seven log columns, to compare rows without their texts.
 
-    Rows are compared by a digest of their columns, so their texts are not
-    shuffled. Each value goes in with its length, which keeps nulls and the
-    borders between columns apart.
+    Each value goes in with its length, which keeps nulls and the borders
+    between columns apart.
     """
     texts = [F.col(c).cast("string") for c in RAW_LOG_COLUMNS]
     whole = F.concat(*[F.coalesce(F.concat(F.length(t).cast("string"), F.lit(":"), t), F.lit("null")) for t in texts])
-    digest = F.unhex(F.sha2(whole, 256)).alias("digest")
-    per_row = raw.groupBy(*PARTITION_COLUMNS, digest).agg(F.count(F.lit(1)).alias("n"))
+    return F.unhex(F.sha2(whole, 256))
+
+
+def duplicate_rows_by_partition(raw: DataFrame) -> DataFrame:
+    """Per export partition: rows, distinct rows over the seven log columns, repeats."""
+    per_row = raw.groupBy(*PARTITION_COLUMNS, row_digest().alias("digest")).agg(F.count(F.lit(1)).alias("n"))
     return (per_row.groupBy(*PARTITION_COLUMNS)
             .agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
             .withColumn("repeats", F.col("rows") - F.col("distinct_rows")))
@@ -60,23 +64,25 @@ def redelivered_requests(fields: DataFrame) -> DataFrame:
                     F.col("first.hour").alias("first_hour")))
 
 
-def dedup_downloads(fields: DataFrame) -> DataFrame:
-    """The download table with each request once, plus its ``reqid``.
+def unique_requests(raw: DataFrame) -> DataFrame:
+    """Raw download rows with each request once, plus its ``reqid``.
 
-    ``fields`` is the wide parse of :func:`objlog.operators.parse.download_fields`
-    with the export partition. Rows with a request id keep the copy from the
-    earliest partition (ties broken by the raw columns, so the choice is
-    deterministic); rows without one are deduplicated on the seven raw log
-    columns.
+    Rows with a request id keep the copy from the earliest partition (ties broken
+    by the raw columns, so the choice is deterministic); rows without one are
+    told apart by their seven raw columns. The log is read and shuffled once, as
+    raw rows: headers are parsed after this step.
     """
-    renamed = {"datetime": F.col("timestamp"), "timestamp": F.col("epoch")}
-    out = [F.col("reqid")] + [renamed.get(c, F.col(c)).alias(c) for c in DOWNLOAD_COLUMNS]
-    row = F.struct(*out).alias("row")
-    keep = F.min(F.struct(*PARTITION_COLUMNS, *RAW_LOG_COLUMNS, row))
-    by_id = (fields.where(F.col("reqid") != "").groupBy("reqid").agg(keep.alias("k"))
-             .select("k.row.*"))
-    no_id = fields.where(F.col("reqid") == "").dropDuplicates(RAW_LOG_COLUMNS).select(*out)
-    return by_id.unionByName(no_id)
+    named = parse.download_fields(raw, columns=["reqid"])
+    content = F.when(F.col("reqid") == "", row_digest())
+    first = F.min(F.struct(*PARTITION_COLUMNS, *RAW_LOG_COLUMNS)).alias("first")
+    return named.groupBy("reqid", content.alias("content")).agg(first).select("reqid", "first.*")
+
+
+def dedup_downloads(raw: DataFrame) -> DataFrame:
+    """The download table with each request once, plus its ``reqid``."""
+    fields = parse.download_fields(unique_requests(raw), columns=[
+        c for c in [*DOWNLOAD_COLUMNS, "epoch"] if c in parse.DOWNLOAD_FIELD_COLUMNS])
+    return parse.download_table(fields, columns=["reqid", *DOWNLOAD_COLUMNS])
 
 
 def is_whole_object(text: Column) -> Column:

@@ -16,9 +16,10 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from objlog.functions.times import wall_clock
 from objlog.schemas import DOWNLOAD_SCHEMA
 
 _INTEGER_FIELDS = {"timestamp", "respcode", "resptime", "fsize"}
@@ -64,12 +65,13 @@ def split_dump(lines: DataFrame, column: str = "value") -> DataFrame:
 
 
 def restore_download_log(lines: DataFrame, column: str = "value", strict: bool = False,
-                         view: str | None = "parsedtslog") -> Restored:
+                         view: str | None = "parsedtslog", keep: tuple[str, ...] = ()) -> Restored:
     """Dump lines to the typed 16-column download table.
 
     Lines that are not dump rows (blank, junk, cut off, ``Row()``) give no row;
     they are returned as ``rejects``. With ``strict=True`` any reject raises
-    ``ValueError``. The restored table is published as view ``view``.
+    ``ValueError``. The restored table is published as view ``view``. ``keep``
+    names other columns of ``lines`` that go in front of the restored ones.
     """
     split = split_dump(lines, column)
     cols = []
@@ -80,7 +82,7 @@ def restore_download_log(lines: DataFrame, column: str = "value", strict: bool =
     # the restored columns stop at this generator instead of being pushed
     # down to the line text, so the line pattern runs once per line.
     one_or_none = F.explode(F.array_compact(F.array(F.col("__parts")))).alias("__parts")
-    rows = split.select(one_or_none).select(*cols)
+    rows = split.select(*keep, one_or_none).select(*keep, *cols)
     rejects = split.where(F.col("__parts").isNull()).select(F.col(column).alias("value"))
     if strict:
         bad = rejects.limit(3).collect()
@@ -92,22 +94,49 @@ def restore_download_log(lines: DataFrame, column: str = "value", strict: bool =
 
 
 def _quote(c: Column) -> Column:
-    escaped = F.replace(F.replace(c, F.lit("\\"), F.lit("\\\\")), F.lit("'"), F.lit("\\'"))
+    escaped = c
+    for char, text in (("\\", "\\\\"), ("'", "\\'"), ("\n", "\\n"), ("\r", "\\r")):
+        escaped = F.replace(escaped, F.lit(char), F.lit(text))
     return F.when(c.isNull(), F.lit("None")).otherwise(F.concat(F.lit("u'"), escaped, F.lit("'")))
 
 
-def dump_lines(downloads: DataFrame) -> DataFrame:
-    """The download table printed as dump lines, one ``value`` per row.
+def dump_lines(downloads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    r"""The download table printed as dump lines, one ``value`` per row.
 
     Integers are plain digits, NULL is ``None``, strings are ``u'...'`` with
-    each backslash and single quote escaped by a backslash.
+    each backslash and single quote escaped by a backslash and line breaks
+    written as ``\\n`` and ``\\r``, so a row is always one line.
     """
     pieces = []
     for i, f in enumerate(DOWNLOAD_SCHEMA.fields):
         c = F.col(f.name)
         text = F.coalesce(c.cast("string"), F.lit("None")) if f.name in _INTEGER_FIELDS else _quote(c)
         pieces += [F.lit(("" if i == 0 else ", ") + f.name + "="), text]
-    return downloads.select(F.concat(F.lit("Row("), *pieces, F.lit(")")).alias("value"))
+    return downloads.select(F.concat(F.lit("Row("), *pieces, F.lit(")")).alias("value"), *keep)
+
+
+def account_day(uid: Column, datetime: Column) -> Column:
+    """Name of an account's dump folder for a day, such as ``1300000000-0302``; NULL without user or day."""
+    day = F.date_format(wall_clock(datetime), "MMdd")
+    return F.when(uid != "", F.concat(uid, F.lit("-"), day))
+
+
+def write_account_day_dumps(downloads: DataFrame, out_dir: str) -> str:
+    """Write one text dump folder per owner account and day below the new folder ``out_dir``.
+
+    Rows without user or readable day are left out. Rows of a folder are brought
+    together, so small accounts get one file, and Spark splits large ones.
+    """
+    named = downloads.withColumn("folder", account_day(F.col("uid"), F.col("datetime")))
+    lines = dump_lines(named, ("folder",)).where("folder is not null").hint("rebalance", "folder")
+    lines.write.mode("errorifexists").partitionBy("folder").option("compression", "gzip").text(out_dir)
+    return out_dir
+
+
+def restore_account_day_dumps(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The rows of all dump folders below ``out_dir``, each with the name of its ``folder``."""
+    lines = spark.read.schema("value string, folder string").option("lineSep", "\n").text(out_dir)
+    return restore_download_log(lines, view=None, keep=("folder",)).rows
 
 
 def write_dump(downloads: DataFrame, out_dir: str, parts: int | None = None) -> str:

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from objlog.functions.times import floor_seconds
+from objlog.functions.times import floor_seconds, request_epoch
 from objlog.operators.speed import large_downloads
 
 
@@ -181,6 +181,30 @@ def distinct_clients_approx(fields: DataFrame, registers: int = 14) -> DataFrame
             .where(F.col("requests") > 0))
 
 
+SUMMARY_SCHEMA = "host string, asked_hour long, requests long, clients binary, date string, hour int"
+
+
+def client_summaries(fields: DataFrame, registers: int = 14) -> DataFrame:
+    """Per export hour, host and hour of request: requests with a client, and a sketch of their clients."""
+    summed = timed(fields).groupBy(
+        "date", "hour", F.col("domain").alias("host"), F.floor(F.col("req_epoch") / 3600).alias("asked_hour"))
+    client = F.when(F.col("client") != "", F.col("client"))
+    return summed.agg(F.count(client).alias("requests"), F.hll_sketch_agg(client, F.lit(registers)).alias("clients")).where(
+        "requests > 0").select("host", "asked_hour", "requests", "clients", "date", "hour")
+
+
+def recent_clients(summaries: DataFrame, first: str, last: str, hours: int = 24) -> DataFrame:
+    """Per host and full hour from ``first`` to ``last`` (UTC), requests and distinct clients of the ``hours`` before it."""
+    hourly = summaries.groupBy("host", "asked_hour").agg(
+        F.sum("requests").alias("requests"), F.hll_union_agg("clients").alias("clients"))
+    begin, end = (F.floor(request_epoch(F.lit(t)) / 3600) for t in (first, last))
+    from_hour, to_hour = F.greatest(F.col("asked_hour") + 1, begin), F.least(F.col("asked_hour") + hours, end)
+    untils = F.when(from_hour <= to_hour, F.sequence(from_hour, to_hour))
+    return (hourly.select("host", "requests", "clients", F.explode(untils).alias("until"))
+            .groupBy("host", F.timestamp_seconds(F.col("until") * 3600).alias("until"))
+            .agg(F.sum("requests").alias("requests"), F.hll_sketch_estimate(F.hll_union_agg("clients")).alias("clients_est")))
+
+
 def distinct_objects_by_uid_day(fields: DataFrame) -> DataFrame:
     key = F.when(F.col("key") != "", F.col("key"))
     return keep_nonempty(

@@ -363,6 +363,7 @@ def _dump_text(field: str, expr: str) -> str:
     if field in _DUMP_INTS:
         return f"coalesce(CAST({expr} AS VARCHAR), 'None')"
     escaped = f"replace(replace({expr}, '\\', '\\\\'), '''', '\\''')"
+    escaped = f"replace(replace({escaped}, chr(10), chr(92) || 'n'), chr(13), chr(92) || 'r')"
     return f"CASE WHEN {expr} IS NULL THEN 'None' ELSE 'u''' || {escaped} || '''' END"
 
 

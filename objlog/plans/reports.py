@@ -202,7 +202,7 @@ def redelivered_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def dedup_download_log(spark: SparkSession, root: str) -> DataFrame:
     """The download table with repeated and redelivered log lines removed."""
-    return quality.dedup_downloads(_dl(spark, root))
+    return quality.dedup_downloads(tables.download_log(spark, root))
 
 
 def malformed_rows_quarantine(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:

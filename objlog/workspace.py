@@ -33,3 +33,10 @@ def work_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder under :func:`work_root`."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def complete_folders(spark: SparkSession, parent: str, part: str) -> list[str]:
+    """Folders below ``parent`` whose table ``part`` was written to its end, in order of their names."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{parent}/*/{part}/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(str(f.getPath().getParent().getParent()) for f in found or [])
