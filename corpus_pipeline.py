@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from objlog.llm import decontaminate, mixing, near_duplicates, quality_rules, tokens
-from objlog.llm.common import load, written
+from objlog.llm.common import load, whole_row, written
 from objlog.llm.jobs import tokenizer_text
 from objlog.workspace import fresh_dir
 
@@ -23,7 +23,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each near-duplicate group, the one with the smallest doc_id."""
     kept = near_duplicates.group_near_duplicates(docs).where("kept").select("id").distinct()
-    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64("doc_id", "text").alias("id"))
+    rows = docs.select(whole_row(docs), F.xxhash64("doc_id", "text").alias("id"))
     return rows.join(kept, "id", "left_semi").dropDuplicates(["id"]).select("row.*")
 
 

@@ -99,6 +99,14 @@ def download_fields(raw: DataFrame, tz: str = "UTC", columns: list[str] | tuple[
     return df.withColumns(extra) if extra else df
 
 
+def finished(df: DataFrame) -> DataFrame:
+    """``df`` behind a generator, so that filters on parsed fields test finished rows.
+
+    The optimizer would move such a filter below the parse and parse each header twice.
+    """
+    return df.select(F.inline(F.array(F.struct(*df.columns))))
+
+
 _TABLE_SOURCES = {"datetime": "timestamp", "timestamp": "epoch"}
 
 
@@ -124,7 +132,7 @@ def parse_download_log(raw: DataFrame, tz: str = "UTC", keep_partition: bool = F
     return download_table(download_fields(raw, tz, derived), keep, names)
 
 
-UPLOAD_FIELD_COLUMNS = [*UPLOAD_REQUEST_FIELDS, "req_uid", "resp_uid", "bucket", "key", "stored_size",
+UPLOAD_FIELD_COLUMNS = [*UPLOAD_REQUEST_FIELDS, "ctx", "req_uid", "resp_uid", "bucket", "key", "stored_size",
                         "stored_hash", "uid", "req_epoch"]
 
 
@@ -136,7 +144,8 @@ def upload_fields(raw: DataFrame, columns: list[str] | tuple[str, ...] | None =
     ``/`` and the request header otherwise (also for a NULL path), with no
     fallback to the other header. ``bucket`` and ``key`` come from the
     ``rs-info`` object of the response, and ``stored_size`` is its ``fsize``
-    as a long (0 when missing or not an integer) and ``stored_hash`` its ``hash``. ``columns`` limits which
+    as a long (0 when missing or not an integer) and ``stored_hash`` its ``hash``.
+    ``ctx`` names a stored chunk. ``columns`` limits which
     derived columns are built (default: all).
     """
     want = set(UPLOAD_FIELD_COLUMNS if columns is None else columns)
@@ -154,8 +163,9 @@ def upload_fields(raw: DataFrame, columns: list[str] | tuple[str, ...] | None =
     df = raw
     if req or req_nested:
         df = with_header_fields(df, "reqheader", req, req_nested)
-    if resp_nested:
-        df = with_header_fields(df, "respheader", {}, resp_nested)
+    resp = {"ctx": "ctx"} if "ctx" in want else {}
+    if resp or resp_nested:
+        df = with_header_fields(df, "respheader", resp, resp_nested)
     extra = {}
     if "uid" in want:
         extra["uid"] = F.when(F.col("path") == "/", F.col("resp_uid")).otherwise(F.col("req_uid"))

@@ -143,12 +143,18 @@ def write_dump(downloads: DataFrame, out_dir: str, parts: int | None = None) ->
     """Write the download table as a gzip text dump into a new folder.
 
     The folder must not exist yet, so an existing dump is never overwritten.
-    Each Spark partition becomes one ``part-NNNNN`` gzip file; ``parts`` sets
-    how many (``parts=1`` gives the single ``part-00000`` file some readers
-    expect, at the price of writing through one task).
+    Each Spark partition becomes one gzip file; ``parts`` sets how many. All their
+    names begin with ``part-00000``, the pattern that readers of such dumps use.
     """
     lines = dump_lines(downloads)
     if parts is not None:
         lines = lines.coalesce(parts) if parts == 1 else lines.repartition(parts)
     lines.write.mode("errorifexists").option("compression", "gzip").text(out_dir)
+    hadoop = downloads.sparkSession.sparkContext._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(out_dir)
+    files = folder.getFileSystem(downloads.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    for part in files.globStatus(hadoop.Path(folder, "part-*")):
+        name = part.getPath().getName()
+        if not name.startswith("part-00000"):
+            files.rename(part.getPath(), hadoop.Path(folder, f"part-00000-{name.removeprefix('part-')}"))
     return out_dir

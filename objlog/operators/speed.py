@@ -90,15 +90,13 @@ def speed_report(downloads: DataFrame, grain: int | str = 15, min_size: int = 10
             .where(F.col("count") > 0))
 
 
-def speed_results(downloads: DataFrame, grain: int | str = 15, min_size: int = 100000
-                  ) -> dict[str, DataFrame]:
-    """The three published results: per-request speeds, sums and counts.
+def speed_results(downloads: DataFrame, report: DataFrame | None = None, grain: int | str = 15,
+                  min_size: int = 100000) -> dict[str, DataFrame]:
+    """The three published results: per-request speeds, and the sums and counts of their ``report``.
 
-    Sums and counts are two projections of one report aggregate, so a query
-    joining them runs the same aggregation subtree twice and Spark reuses its
-    exchange.
+    Pass a stored report when several queries use the results.
     """
-    report = speed_report(downloads, grain, min_size)
+    report = speed_report(downloads, grain, min_size) if report is None else report
     return {
         "result_timespeed": download_speed(downloads, grain, min_size),
         "result_speedsum": report.select("datetime", "speed"),

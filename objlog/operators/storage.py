@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from objlog.operators.catalog import domain_owners
+from objlog.operators.components import connected_components
 from objlog.operators.quality import row_digest
 from objlog.operators.service import Grid, sent_bytes
 from objlog.operators.traffic import day_of, keep_nonempty, nonempty, ok_get, timed
@@ -77,3 +78,32 @@ def usage_statement(requests: DataFrame, uploads: DataFrame, buckets: DataFrame,
     return (total.withColumn("stored_bytes", F.sum("growth").over(so_far))
             .where(F.col("day").between(F.lit(grid.first_day).cast("date"), F.date_add(F.lit(grid.first_day).cast("date"), grid.days - 1)))
             .select("uid", "day", "download_requests", "sent_bytes", "uploads", "stored_bytes"))
+
+
+def unfinished_chunk_uploads(uploads: DataFrame) -> DataFrame:
+    """Blocks of chunked uploads after which their account never made a file.
+
+    A block begins with ``/mkblk`` or, when that is not in the log, with its first
+    ``/bput`` there. Each answer names the chunk (``ctx``), and the next request
+    gives that name in its path, so requests with linked names are one block.
+    Logs don't say which blocks a file is made of: a block counts as finished when
+    its account stored a file (``/mkfile``) in the same second as its last chunk or
+    later. Returns ``block`` (its smallest chunk name), ``uid``, ``begun`` (whether
+    ``/mkblk`` was seen), ``chunks`` (repeated log lines count once),
+    ``first_chunk`` and ``last_chunk``.
+    """
+    done = timed(uploads).where("respcode = 200")
+    before = F.regexp_extract("path", "^/bput/([^/]+)/", 1)
+    is_first = F.col("path").startswith("/mkblk/")
+    chunks = (done.where(is_first | (before != ""))
+              .groupBy("ctx", before.alias("before"), "path", "uid", "req_epoch").agg(nonempty("ctx"))
+              .where("__nonempty").withColumn("is_first", is_first).checkpoint())
+    links = chunks.where("before != '' and before != ctx").select(F.col("ctx").alias("a"), F.col("before").alias("b"))
+    blocks = connected_components(links).withColumnRenamed("node", "ctx")
+    begun = chunks.join(blocks, "ctx", "left").groupBy(F.coalesce("label", "ctx").alias("block"), "uid").agg(
+        F.max("is_first").alias("begun"), F.count(F.lit(1)).alias("chunks"),
+        F.min("req_epoch").alias("first"), F.max("req_epoch").alias("last"))
+    files = done.where(F.col("path").startswith("/mkfile/")).groupBy("uid").agg(F.max("req_epoch").alias("file"))
+    return (begun.join(files, "uid", "left").where("file is null or file < last")
+            .select("block", "uid", "begun", "chunks", F.timestamp_seconds("first").alias("first_chunk"),
+                    F.timestamp_seconds("last").alias("last_chunk")))

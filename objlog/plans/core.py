@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from objlog.operators import parse, restore, speed
+from objlog.operators.traffic import candidates, large_speed, ok_get, timed
 from objlog.plans import tables
 from objlog.plans.views import MEAN_SPEED_VIEW_SQL, register_views
 from objlog.schemas import RAW_LOG_COLUMNS
 from objlog.sources.dump import read_dump
 from objlog.sources.hours import read_hour_range
-from objlog.workspace import fresh_dir
+from objlog.workspace import fresh_dir, work_root
 
 #: Default export-hour range of the range jobs: (date_from, hour_from, date_to, hour_to).
 DEFAULT_RANGE = ("2026-03-03", 22, "2026-03-05", 1)
@@ -129,9 +130,17 @@ def upload_table_from_hours(spark: SparkSession, root: str, date_from: str | Non
     return out
 
 
-def restore_download_log(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
-    """The saved dump restored to the download table, published as ``parsedtslog``."""
-    return restore.restore_download_log(tables.dump_lines(spark, root), strict=strict).rows
+def _dump_lines(spark: SparkSession, root: str, dump_path: str | None) -> DataFrame:
+    return read_dump(spark, dump_path) if dump_path else tables.dump_lines(spark, root)
+
+
+def restore_download_log(spark: SparkSession, root: str, strict: bool = False, dump_path: str | None = None) -> DataFrame:
+    """The saved dump restored to the download table, published as ``parsedtslog``.
+
+    ``dump_path`` names text files to restore instead of the folder's dump table,
+    such as ``/dumps/monday/part-00000*``.
+    """
+    return restore.restore_download_log(_dump_lines(spark, root, dump_path), strict=strict).rows
 
 
 def restore_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -149,18 +158,23 @@ def download_dump_export(spark: SparkSession, root: str, out_dir: str | None = N
     """
     target = out_dir or fresh_dir(spark, "download-dump")
     restore.write_dump(_downloads(spark, root), target, parts=parts)
-    return spark.read.text(f"{target}/part-*")
+    return read_dump(spark, f"{target}/part-00000*")
 
 
 # --- speed reports ---------------------------------------------------------
 
+def _successful(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """The download table of successful GETs, ready for filters on its parsed columns."""
+    return parse.finished(parse.parse_download_log(_raw_downloads(spark, root).where(ok_get()), columns=columns))
+
+
 def large_downloads(spark: SparkSession, root: str, min_size: int = 100000) -> DataFrame:
-    return speed.large_downloads(_downloads(spark, root), min_size)
+    return speed.large_downloads(_successful(spark, root), min_size)
 
 
 def download_speed(spark: SparkSession, root: str) -> DataFrame:
     """``result_timespeed``: bucket label and speed of each qualifying download."""
-    return speed.download_speed(_downloads(spark, root, _SPEED_COLUMNS))
+    return speed.download_speed(_successful(spark, root, _SPEED_COLUMNS))
 
 
 def speed_sum(spark: SparkSession, root: str) -> DataFrame:
@@ -192,9 +206,11 @@ def speed_report_minute(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _publish_results(downloads: DataFrame) -> DataFrame:
-    results = speed.speed_results(downloads)
-    register_views(**results)
-    return speed.speed_report(downloads)
+    """Publish the result views over one report, which is computed once; return it."""
+    work_root(downloads.sparkSession)
+    report = speed.speed_report(downloads).checkpoint()  # one row per bucket
+    register_views(**speed.speed_results(downloads, report))
+    return report
 
 
 def speed_report_from_hours(spark: SparkSession, root: str, date_from: str | None = None,
@@ -205,9 +221,9 @@ def speed_report_from_hours(spark: SparkSession, root: str, date_from: str | Non
     return _publish_results(parse.parse_download_log(raw, columns=_SPEED_COLUMNS))
 
 
-def speed_report_from_dump(spark: SparkSession, root: str, strict: bool = False) -> DataFrame:
-    """Speed report over the restored dump; publishes ``parsedtslog`` and the results."""
-    rows = restore.restore_download_log(tables.dump_lines(spark, root), strict=strict).rows
+def speed_report_from_dump(spark: SparkSession, root: str, strict: bool = False, dump_path: str | None = None) -> DataFrame:
+    """Speed report over the restored dump or ``dump_path``; publishes ``parsedtslog`` and the results."""
+    rows = restore_download_log(spark, root, strict, dump_path)
     return _publish_results(rows)
 
 
@@ -221,7 +237,7 @@ def result_views_mean_speed(spark: SparkSession, root: str) -> DataFrame:
         parsed_up_log=parse.parse_upload_log(tables.upload_log(spark, root)),
     )
     restore.restore_download_log(tables.dump_lines(spark, root))
-    register_views(**speed.speed_results(parse.parse_download_log(raw, columns=_SPEED_COLUMNS)))
+    _publish_results(parse.parse_download_log(raw, columns=_SPEED_COLUMNS))
     return spark.sql(MEAN_SPEED_VIEW_SQL)
 
 
@@ -233,17 +249,20 @@ def peak_bucket_per_day(spark: SparkSession, root: str) -> DataFrame:
 def speed_change_hourly(spark: SparkSession, root: str) -> DataFrame:
     """Mean large-download speed per request hour and its change from the hour before.
 
-    The hourly aggregate is small (one row per hour), so the previous hour is
-    found by joining it to itself shifted by one hour instead of a window over
-    a single partition.
+    Each hour's mean also goes to the hour after it, and a second aggregation
+    brings both together, so the log is read once and no task sees all hours.
     """
     fields = parse.download_fields(_raw_downloads(spark, root), columns=["req_epoch", "fsize"])
-    q = speed.large_downloads(fields).where((F.col("resptime") > 0) & F.col("req_epoch").isNotNull())
-    hourly = (q.groupBy((F.col("req_epoch") - F.pmod("req_epoch", F.lit(3600))).alias("h"))
-              .agg(F.count(F.lit(1)).alias("count"),
-                   F.avg(F.col("fsize") / F.col("resptime")).alias("mean_speed")))
-    prev = hourly.select((F.col("h") + 3600).alias("h"), F.col("mean_speed").alias("prev"))
-    return (hourly.join(prev, "h", "left")
-            .select(F.timestamp_seconds("h").alias("hour"), "count", "mean_speed",
-                    (F.col("mean_speed") - F.col("prev")).alias("change")))
+    quick = large_speed()
+    hourly = (candidates(timed(fields)).groupBy(F.floor(F.col("req_epoch") / 3600).alias("h"))
+              .agg(F.count(quick).alias("count"), F.avg(quick).alias("mean_speed")))
+    none = F.lit(None).cast("double")
+    both = F.array(F.struct("h", "count", "mean_speed", none.alias("before")),
+                   F.struct((F.col("h") + 1).alias("h"), F.lit(0).cast("long").alias("count"), none.alias("mean_speed"),
+                            F.col("mean_speed").alias("before")))
+    return (hourly.select(F.inline(both)).groupBy("h")
+            .agg(F.sum("count").alias("count"), F.max("mean_speed").alias("mean_speed"), F.max("before").alias("before"))
+            .where("count > 0")
+            .select(F.timestamp_seconds(F.col("h") * 3600).alias("hour"), "count", "mean_speed",
+                    (F.col("mean_speed") - F.col("before")).alias("change")))
 

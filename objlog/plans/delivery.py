@@ -77,6 +77,12 @@ def account_usage_statement(spark: SparkSession, root: str, grid: Grid = WEEK) -
                                    tables.bucket_catalogue(spark, root), grid)
 
 
+def unfinished_chunk_uploads(spark: SparkSession, root: str) -> DataFrame:
+    """Blocks of chunked uploads that no later file of their account can hold."""
+    work_root(spark)
+    return storage.unfinished_chunk_uploads(parse.upload_fields(tables.upload_log(spark, root), ["ctx", "uid", "req_epoch"]))
+
+
 # --- delivery ---------------------------------------------------------------------
 
 def client_sessions(spark: SparkSession, root: str, silence: int = 1800) -> DataFrame:

@@ -118,7 +118,8 @@ def resptime_percentiles_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def slowest_large_downloads(spark: SparkSession, root: str) -> DataFrame:
-    return traffic.slowest_large_downloads(_dl(spark, root, "reqid", "host", "key", "fsize"))
+    return traffic.slowest_large_downloads(parse.finished(parse.download_fields(
+        tables.download_log(spark, root).where(traffic.ok_get()), columns=["reqid", "host", "key", "fsize"])))
 
 
 def heavy_hitter_objects_approx(spark: SparkSession, root: str, share: float = 0.01) -> DataFrame:

@@ -4,8 +4,12 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from objlog.operators.delivery import bytes_received
-from objlog.plans import delivery, delivery_sql, tables
+from objlog.operators.restore import write_dump
+from objlog.operators.storage import unfinished_chunk_uploads
+from objlog.plans import core, delivery, delivery_sql, tables
 from tests.compare import compare, duck
 
 JOBS = sorted(n.lower() for n in dir(delivery_sql) if n.isupper() and hasattr(delivery, n.lower()))
@@ -84,3 +88,23 @@ def test_stopped_inventory_run_is_ignored(spark, data_dir, scratch):
     raw = tables.upload_log(spark, str(data_dir / "odd")).where("hour < 2 and date < '2026-03-04'")
     raw.limit(1).write.parquet(scratch + "/list/0000000001-stopped/objects")
     assert delivery.update_inventory(spark, raw, scratch + "/list").count() > 1
+
+
+def test_unfinished_chunk_uploads(spark):
+    #: Made-up chunks: path, ctx of the answer, account, second. Account 2 makes a file after its first block.
+    rows = [("/mkblk/9", "a", "1", 10), ("/bput/a/4", "b", "1", 12), ("/bput/a/4", "b", "1", 12), ("/bput/b/8", "c", "1", 15),
+            ("/mkblk/9", "p", "2", 10), ("/mkfile/9/key/00", "", "2", 10), ("/bput/q/4", "q", "2", 11), ("/mkblk/9", "", "1", 99),
+            ("/mkblk/9", "z", "3", None), ("/", "y", "1", 5), (None, "x", "1", 5)]
+    table = spark.createDataFrame([(*r, 200) for r in rows] + [("/mkblk/9", "f", "1", 7, 503)],
+                                  "path string, ctx string, uid string, req_epoch long, respcode long")
+    got = unfinished_chunk_uploads(table).collect()
+    assert sorted((r["block"], r["uid"], r["begun"], r["chunks"], r["first_chunk"].timestamp(), r["last_chunk"].timestamp())
+                  for r in got) == [("a", "1", True, 3, 10, 15), ("q", "2", False, 1, 11, 11)]
+
+
+def test_dump_with_line_breaks_comes_back_through_the_job(spark, data_dir, scratch):
+    table = core.parse_download_log(spark, str(data_dir / "odd")).limit(40).repartition(3)
+    table = table.withColumn("key", F.concat(F.lit("two\nlines\r"), "key"))
+    write_dump(table, scratch + "/dump")
+    back = core.restore_download_log(spark, "unused", dump_path=scratch + "/dump/part-00000*")
+    assert back.count() == 40 == back.where(F.col("key").startswith("two\\nlines\\r")).count()

@@ -40,6 +40,22 @@ def test_header_parsed_once_per_field(spark, data_dir):
     assert plan.count("from_json(StructField(") == 1
 
 
+def test_size_filter_does_not_repeat_the_parse(spark, data_dir):
+    root = str(data_dir / "sf0.001")
+    for df in (core.download_speed(spark, root), reports.slowest_large_downloads(spark, root)):
+        plan = _plan(df)
+        assert plan.count("from_json(StructField(") == df._jdf.queryExecution().optimizedPlan().toString().count("from_json(StructField(")
+        assert "fsize" not in [line for line in plan.split("\n") if "FileScan parquet" in line][0]
+        assert "In(respcode, [200,206])" in plan
+
+
+def test_reports_read_the_log_once(spark, data_dir):
+    root = str(data_dir / "sf0.001")
+    for df in (core.speed_change_hourly(spark, root), reports.dedup_download_log(spark, root)):
+        assert _plan(df).count("FileScan parquet") == 1
+    assert "FileScan parquet" not in _plan(core.result_views_mean_speed(spark, root))
+
+
 def test_range_scan_pushes_partition_predicate(spark, data_dir):
     plan = _plan(core.scan_hour_range(spark, str(data_dir / "sf0.001")))
     assert "GreaterThanOrEqual(date,2026-03-03)" in plan and "LessThanOrEqual(date,2026-03-05)" in plan
