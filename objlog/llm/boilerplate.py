@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from objlog.llm.common import BLANKS, written
+from objlog.llm.common import BLANKS, whole_row, written
 
 #: log2 of the sketch's registers: 1.6% standard error.
 SKETCH = 12
@@ -54,7 +54,7 @@ def remove_shared_lines(docs: DataFrame, min_sites: int = 5, min_chars: int = 1)
     shared = shared_lines(lines.select("line", "site"), min_sites)
     marked = (lines.select("doc", "line").join(shared, "line").distinct()
               .groupBy("doc").agg(F.collect_set("line").alias("bad")))  # at most one entry a line of the text
-    whole = docs.select(F.struct(*docs.columns).alias("row"), text.alias("text"), digest.alias("doc"))
+    whole = docs.select(whole_row(docs), text.alias("text"), digest.alias("doc"))
     joined = whole.join(marked, "doc", "left")
 
     def stays(x):

@@ -29,6 +29,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def whole_row(docs: DataFrame, keep: list[str] | None = None) -> Column:
+    """All columns of ``docs``, or those named by ``keep``, as one column ``row``, whatever their names."""
+    return F.struct(*[F.col("`" + c.replace("`", "``") + "`") for c in keep or docs.columns]).alias("row")
+
+
 def look_up(rows: DataFrame, table: DataFrame, keys: list[str], parts: int = 64) -> DataFrame:
     """``rows`` joined with ``table``, which has one row per key, however many rows share one key.
 

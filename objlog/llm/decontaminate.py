@@ -22,15 +22,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from objlog.llm.common import once
+from objlog.llm.common import once, whole_row
 
 #: Lower-cases A-Z and turns every ASCII byte that is no letter or digit into a space.
 FOLD = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
              for b in range(256))
 
-SCHEMA = ("row struct<{row}>, n_words long, n_hit long, n_items long, items_sha256 string, "
-          "contaminated boolean, spans array<struct<start:long,end:long>>")
+FOUND = ("n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean, "
+         "spans array<struct<start: long, end: long>>")
 
 
 def normal_words(text: str | None) -> list[bytes]:
@@ -123,6 +124,5 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, keep: list[str] | None = N
                          pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
             ], names=["row", "n_words", "n_hit", "n_items", "items_sha256", "contaminated", "spans"])
 
-    whole = docs.select(F.struct(*(keep or docs.columns)).alias("row"), F.col("text").alias("text"))
-    kinds = whole.schema["row"].dataType.simpleString()
-    return whole.mapInArrow(leaks, SCHEMA.replace("struct<{row}>", kinds))
+    whole = docs.select(whole_row(docs, keep), F.col("text").alias("text"))
+    return whole.mapInArrow(leaks, StructType([whole.schema["row"], *StructType.fromDDL(FOUND)]))

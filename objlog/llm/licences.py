@@ -13,6 +13,8 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from objlog.llm.common import whole_row
+
 
 def creative_commons(short: str, name: str) -> list[str]:
     """Notices of a Creative Commons licence, version 4.0."""
@@ -42,6 +44,28 @@ def gnu_notices() -> dict[str, list[str]]:
     return found
 
 
+#: Licences as short notices call them, after "licensed under the" and the like.
+SPOKEN = {
+    "Apache-2.0": ["apache 2 0 license", "apache license 2 0", "apache license v2 0", "apache 2 license"],
+    "BSD-2-Clause": ["bsd 2 clause license", "2 clause bsd license"],
+    "BSD-3-Clause": ["bsd 3 clause license", "3 clause bsd license"],
+    "BSL-1.0": ["boost software license version 1 0", "boost software license 1 0", "boost software license"],
+    "EPL-2.0": ["eclipse public license 2 0", "eclipse public license v2 0", "eclipse public license version 2 0"],
+    "ISC": ["isc license"],
+    "MIT": ["mit license"],
+    "MPL-2.0": ["mozilla public license 2 0", "mozilla public license version 2 0"],
+    "Unlicense": ["unlicense"],
+    "Zlib": ["zlib license"],
+}
+
+
+def spoken_notices() -> dict[str, list[str]]:
+    starts = ["licensed", "released", "distributed", "available", *(
+        f"this {what} is {how}" for what in ("project", "software", "library", "code") for how in ("licensed", "released"))]
+    return {f"says-{name}": [f"{start} under the {said}" for start in starts for said in names]
+            for name, names in SPOKEN.items()}
+
+
 def gnu(short: str, version: str) -> list[list[str]]:
     """The sentence sequences of a GNU licence."""
     return [[f"{short}{version}-notice"], [f"{short}-terms", f"gnu-version-{version}"]]
@@ -92,20 +116,40 @@ SENTENCES = {
     "cc-by": creative_commons("by", "attribution"),
     "cc-by-sa": creative_commons("by sa", "attribution sharealike"),
     "cc-by-nc": creative_commons("by nc", "attribution noncommercial"),
+    "cc-by-sa-3": [f"this work is licensed under {the} creative commons attribution sharealike 3 0 unported license"
+                   for the in ("a", "the")],
+    "apache-title": ["apache license"],
+    "apache-version": ["version 2 0 january 2004"],
+    "unlicense": ["this is free and unencumbered software released into the public domain"],
+    "zlib-grant": ["permission is granted to anyone to use this software for any purpose including commercial applications "
+                   "and to alter it and redistribute it freely subject to the following restrictions"],
+    "boost-grant": ["permission is hereby granted free of charge to any person or organization obtaining a copy of the "
+                    "software and accompanying documentation covered by this license the software to use reproduce display "
+                    "distribute execute and transmit the software and to prepare derivative works of the software and to "
+                    "permit third parties to whom the software is furnished to do so all subject to the following"],
+    "eclipse-notice": ["this program and the accompanying materials are made available under the terms of the eclipse public "
+                       f"license {v} which is available at {url} eclipse org legal epl {end}"
+                       for v in ("2 0", "v 2 0", "v2 0") for url in ("https www", "http www") for end in ("2 0", "v20 html")],
+    "spdx": ["spdx license identifier"],
     "cc0": ["licensed under cc0 1 0", "released under the cc0 license"],
     **gnu_notices(),
 }
+_listed = {s for all_ in SENTENCES.values() for s in all_}
+SENTENCES |= {i: [s for s in all_ if s not in _listed] for i, all_ in spoken_notices().items()}
 #: Licences and the sentence sequences that show them.
 RULES = {
     "AGPL-3.0": gnu("agpl", "3"),
-    "Apache-2.0": [["apache-notice"], ["apache-notice", "apache-comply"]],
+    "Apache-2.0": [["apache-notice"], ["apache-notice", "apache-comply"], ["apache-title", "apache-version"]],
     "BSD-2-Clause": [["bsd-grant", "bsd-source", "bsd-binary"]],
     "BSD-3-Clause": [["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]],
     "BSD-4-Clause": [["bsd-grant", "bsd-source", "bsd-binary", "bsd-advertising"]],
+    "BSL-1.0": [["boost-grant"]],
     "CC-BY-4.0": [["cc-by"]],
     "CC-BY-NC-4.0": [["cc-by-nc"]],
+    "CC-BY-SA-3.0": [["cc-by-sa-3"]],
     "CC-BY-SA-4.0": [["cc-by-sa"]],
     "CC0-1.0": [["cc0"]],
+    "EPL-2.0": [["eclipse-notice"]],
     "GPL-2.0": gnu("gpl", "2"),
     "GPL-3.0": gnu("gpl", "3"),
     "ISC": [["isc-grant"]],
@@ -114,10 +158,19 @@ RULES = {
     "LGPL-3.0": gnu("lgpl", "3"),
     "MIT": [["mit-notice"], ["permission", "keep-notice"], ["mit-name", "permission", "keep-notice"]],
     "MPL-2.0": [["mpl-notice"]],
+    "Unlicense": [["unlicense"]],
+    "Zlib": [["zlib-grant"]],
     "all-rights-reserved": [["rights"]],
 }
-#: Every listed sentence holds one of these, so a text without them has no licence.
-SIGNS = "(?i)licen[sc]e|rights reserved|redistribution|permission|advertising materials"
+for _name in SPOKEN:
+    RULES[_name].append([f"says-{_name}"])
+# a file's licence tag: its name behind "SPDX-License-Identifier:"
+for _name in [n for n in RULES if n != "all-rights-reserved"]:
+    _tag = _name.lower().replace("-", " ").replace(".", " ")
+    SENTENCES[f"tag-{_name}"] = [f"{_tag}{which}" for which in ("", " only", " or later")]
+    RULES[_name].append(["spdx", f"tag-{_name}"])
+#: Every rule has a sentence that holds one of these, so a text without them has no licence.
+SIGNS = "(?i)licen[sc]e|unencumbered|rights reserved|redistribution|permission|advertising materials"
 #: The part of a sentence that names a copyright holder.
 HOLDER = "^.*neither the names? of .*(?=nor the names? of )"
 
@@ -126,7 +179,7 @@ def sentence_ids(text: Column) -> Column:
     """Three lists with the identifiers of the known sentences of ``text``, in order.
 
     Sentences end at ``. ! ? : ;`` before a blank or the end. In the first list
-    they also end at line breaks (titles, short notices); in the second, at
+    they also end at line breaks and at dashes between blanks (titles, short notices); in the second, at
     lines without letters and digits (wrapped sentences below a title or a
     copyright line); in the third, all line breaks are blanks.
     """
@@ -138,7 +191,7 @@ def sentence_ids(text: Column) -> Column:
         return F.filter(F.transform(norm, lambda s: F.try_element_at(known, s)), lambda i: i.isNotNull())
 
     end = "[.!?:;]+(?=\\s|$)"
-    return F.array(*(read(F.split(text, e)) for e in (f"{end}|\\n", f"{end}|\\n[^\\p{{L}}\\p{{N}}\\n]*(?=\\n)", end)))
+    return F.array(*(read(F.split(text, e)) for e in (f"{end}|\\n|\\s[-\u2013\u2014]+\\s", f"{end}|\\n[^\\p{{L}}\\p{{N}}\\n]*(?=\\n)", end)))
 
 
 def shows(chain: Column, name: str, seq: list[str]) -> Column:
@@ -163,5 +216,5 @@ def find_licences(docs: DataFrame) -> DataFrame:
     names = F.array_compact(F.array(*(
         F.when(F.greatest(F.lit(False), *(shows(F.col("chain"), name, seq) for seq in rules)), F.lit(name))
         for name, rules in sorted(RULES.items()))))
-    return (docs.select(F.struct(*docs.columns).alias("row"), ids.alias("sentences"))
+    return (docs.select(whole_row(docs), ids.alias("sentences"))
             .withColumn("chain", F.array_join(readings, "\n")).select("row", "sentences", names.alias("licences")))

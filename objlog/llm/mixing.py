@@ -18,7 +18,7 @@ from itertools import cycle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from objlog.llm.common import word_count, written
+from objlog.llm.common import whole_row, word_count, written
 
 #: Weights dealt to the sources in code-point order, over and over.
 WEIGHTS = (5, 2, 1)
@@ -86,7 +86,7 @@ def mix(docs: DataFrame, weights: dict[str | None, float] | None = None, max_rep
     ``max_sources`` raise an error.
     """
     key = F.shiftrightunsigned(F.xxhash64(F.col("doc_id"), F.col("text")), 64 - BITS)
-    whole = docs.select(F.struct(*docs.columns).alias("row"), F.col("source").alias("source"),
+    whole = docs.select(whole_row(docs), F.col("source").alias("source"),
                         word_count(F.col("text")).alias("size"), key.alias("hash"))
     sized = written(whole.select("source", "size", "hash"), "sizes")
     listed = sized.groupBy("source").agg(F.sum("size").alias("size")).limit(max_sources + 1).collect()

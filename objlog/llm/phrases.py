@@ -1,7 +1,7 @@
 """Phrases whose words keep together: counted with stripes, scored by their weakest cut.
 
-A stripe holds, for the first words of a phrase, how often each next word
-follows. Tasks build stripes from blocks of text; stripes of the same first words
+A stripe holds, for the first word of a phrase, how often each next word
+follows, and for the first pair of a longer phrase, how often each ending does. Tasks build stripes from blocks of text; stripes of the same first words
 are then merged by adding their counts. The merged stripes give everything that
 follows: how often a phrase occurs, how often its parts do, and the most frequent
 longer phrase around it.
@@ -30,7 +30,7 @@ from objlog.llm.common import look_up, written
 #: Letters in lower case; all that ends a piece of text becomes a full stop, and a tab a space.
 PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r\t", b"abcdefghijklmnopqrstuvwxyz......... ")
 #: Bytes of text that are counted at once.
-BLOCK_BYTES = 1 << 23
+BLOCK_BYTES = 12 << 20
 #: The bit table has 2 ** TABLE_BITS bits: 16 MB.
 TABLE_BITS = 27
 #: Words that make up one in HOT of all words have their stripes split into PARTS, by the next word.
@@ -104,7 +104,8 @@ def _count(batches: Iterator[pa.RecordBatch], sizes: range, hot: dict[str, list[
             counts[border] = 0 if border >= 0 else counts[border]
             named = np.flatnonzero(counts)
             if len(named):
-                yield _stripes(lang, None, np.zeros(len(named), "i8"), words, named, counts[named], np.ones(1, bool))
+                part = np.array([zlib.crc32(w) for w in encoded.dictionary.take(pa.array(named)).to_pylist()]) % PARTS
+                yield _stripes(lang, pa.array([""]), np.zeros(len(named), "i8"), words.take(pa.array(named)), counts[named], part)
                 yield _record([lang], [""], [0], [[""]], [[int(counts.sum())]])
             continue
         sums = np.array([zlib.crc32(w) for w in encoded.dictionary.to_pylist()], "u8")
@@ -117,7 +118,7 @@ def _count(batches: Iterator[pa.RecordBatch], sizes: range, hot: dict[str, list[
         else:
             together &= known(table.value, fold(first[codes[:-1]], sums[codes[1:]]))
         is_hot = pc.is_in(words, pa.array(hot.get(lang, []), pa.string())).to_numpy(zero_copy_only=False)
-        at, ids, prefixes = np.arange(len(codes)), codes, words
+        at, ids, names, heads, tails, longer = np.arange(len(codes)), codes, words, None, None, []
         for size in range(2, sizes[-1] + 1):
             keep = np.flatnonzero(at < len(codes) - size + 1)
             keep = keep[together[at[keep] + size - 2]]
@@ -126,26 +127,31 @@ def _count(batches: Iterator[pa.RecordBatch], sizes: range, hot: dict[str, list[
                 break
             found, ids, counts = np.unique(ids << 32 | codes[at + size - 1], return_inverse=True, return_counts=True)
             prefix, following = found >> 32, found & 0xFFFFFFFF
-            if size in sizes:
-                yield _stripes(lang, prefixes, prefix, words, following, counts, is_hot, sums)
-            prefixes = pc.binary_join_element_wise(prefixes.take(pa.array(prefix)), words.take(pa.array(following)), " ")
-            is_hot = is_hot[prefix]
-
-
-def _stripes(lang: str, prefixes: pa.Array | None, prefix: np.ndarray, words: pa.Array, following: np.ndarray,
-             counts: np.ndarray, is_hot: np.ndarray, sums: np.ndarray | None = None) -> pa.RecordBatch:
-    """Counts of (prefix, next word) as one row per prefix, or per part of a frequent one."""
-    place = following if sums is None else sums[following].astype("i8")
-    if sums is None:
-        place = np.array([zlib.crc32(w.encode()) for w in words.take(pa.array(following)).to_pylist()], "i8")
-    key = prefix * PARTS + np.where(is_hot[prefix], place % PARTS, 0)
+            word = words.take(pa.array(following))
+            if sizes[0] == 2:
+                yield _stripes(lang, words, prefix, word, counts, np.where(is_hot[prefix], sums[following] % PARTS, 0))
+            elif size == 2:
+                names, heads = pc.binary_join_element_wise(words.take(pa.array(prefix)), word, " "), np.arange(len(found))
+                is_hot = is_hot[prefix]
+            else:  # all that follows a pair is in its stripe
+                tails = word if size == 3 else pc.binary_join_element_wise(tails.take(pa.array(prefix)), word, " ")
+                heads = heads[prefix]
+                longer.append((heads, tails, counts, np.where(is_hot[heads], sums[following] % PARTS, 0)))
+        if longer:
+            head, tail, counts, part = zip(*longer, strict=True)
+            yield _stripes(lang, names, np.concatenate(head), pa.concat_arrays(tail), np.concatenate(counts), np.concatenate(part))
+
+
+def _stripes(lang: str, names: pa.Array, prefix: np.ndarray, following: pa.Array, counts: np.ndarray,
+             part: np.ndarray) -> pa.RecordBatch:
+    """Counts of what follows each prefix (a place in ``names``) as one row per prefix and part."""
+    key = prefix * PARTS + part.astype("i8")
     order = np.argsort(key, kind="stable")
     key = key[order]
     firsts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
     lists = pa.array(np.r_[firsts, len(key)].astype("i4"))
-    names = pa.array([""] * len(firsts)) if prefixes is None else prefixes.take(pa.array(key[firsts] // PARTS))
-    return _record(pa.array([lang] * len(firsts)), names, key[firsts] % PARTS,
-                   pa.ListArray.from_arrays(lists, words.take(pa.array(following[order]))),
+    return _record([lang] * len(firsts), names.take(pa.array(key[firsts] // PARTS)), key[firsts] % PARTS,
+                   pa.ListArray.from_arrays(lists, following.take(pa.array(order))),
                    pa.ListArray.from_arrays(lists, pa.array(counts[order].astype("i8"))))
 
 

@@ -18,6 +18,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
+
+from objlog.llm.common import whole_row
 
 #: Names of the text statistics, in the order of the vector.
 STATISTICS = (
@@ -52,8 +55,8 @@ def measured(docs: DataFrame, keep: list[str] | None = None) -> DataFrame:
             stats = pa.array([statistics(t) for t in batch.column(1).to_pylist()], pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([batch.column(0), stats], names=["row", "stats"])
 
-    whole = docs.select(F.struct(*(keep or docs.columns)).alias("row"), F.col("text").alias("text"))
-    return whole.mapInArrow(measure, f"row {whole.schema['row'].dataType.simpleString()}, stats array<double>")
+    whole = docs.select(whole_row(docs, keep), F.col("text").alias("text"))
+    return whole.mapInArrow(measure, StructType([whole.schema["row"], StructField("stats", ArrayType(DoubleType()))]))
 
 
 @dataclass(frozen=True)
@@ -111,4 +114,4 @@ def classify(stats: DataFrame, model: Discriminant | float) -> DataFrame:
                 found = model.score(batch.column(1).flatten().to_numpy().reshape(-1, len(STATISTICS)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], names=["row", "stats", "score"])
 
-    return stats.mapInArrow(scores, f"row {stats.schema['row'].dataType.simpleString()}, stats array<double>, score double")
+    return stats.mapInArrow(scores, StructType([*stats.schema, StructField("score", DoubleType())]))

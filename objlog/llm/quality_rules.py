@@ -14,7 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from objlog.llm.common import count_chars, let, word_list
+from objlog.llm.common import count_chars, let, whole_row, word_list
 
 #: Characters that prose rarely needs.
 SYMBOLS = "#*$%&|<>"
@@ -107,4 +107,4 @@ def judge_quality(docs: DataFrame, min_words: int = 50, max_repeated: float = 0.
         count_chars(text, SYMBOLS).cast("long"),
         lambda noise: let(clean_lines(text, noise), lambda clean: verdict(n, noise, clean))))
     # inline() runs once a row; later filters stay above it and never repeat the work
-    return docs.select(F.struct(*docs.columns).alias("row"), F.inline(F.array(judged)))
+    return docs.select(whole_row(docs), F.inline(F.array(judged)))

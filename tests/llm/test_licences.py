@@ -92,7 +92,7 @@ NOTICES = [
 
 
 def test_original_notices(spark):
-    assert {name for _, name in NOTICES} == set(RULES)
+    assert {name for _, name in NOTICES} | {name for names in SHORT.values() for name in names} == set(RULES)
     assert found(spark, *(text for text, _ in NOTICES)) == [[name] for _, name in NOTICES]
     as_comments = [text.replace("\n", "\n * ") for text, _ in NOTICES]
     assert found(spark, *as_comments) == [[name] for _, name in NOTICES]
@@ -100,7 +100,10 @@ def test_original_notices(spark):
 
 
 def test_every_sentence_can_be_found():
-    assert all(re.search(SIGNS, s) or "gnu general" in s for all_ in SENTENCES.values() for s in all_)
+    def seen(name):
+        return all(re.search(SIGNS, s) or "gnu general" in s for s in SENTENCES[name])
+
+    assert all(any(map(seen, seq)) for rules in RULES.values() for seq in rules)
     assert {i for rules in RULES.values() for seq in rules for i in seq} <= set(SENTENCES)
     listed = [s for all_ in SENTENCES.values() for s in all_]
     assert len(listed) == len(set(listed))
@@ -112,3 +115,25 @@ def test_whole_documents(spark, data_dir):
     assert named == docs.where("text like '%Released under the MIT License.%'").count() > 0
     assert all(r["licences"] == [] for r in find_licences(odd_docs(spark)).collect())
     assert find_licences(odd_docs(spark).limit(0)).count() == 0
+
+
+SHORT = {
+    "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+    "// SPDX-License-Identifier: MIT\nint main() {}": ["MIT"],
+    "# SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"],
+    "/* SPDX-License-Identifier: GPL-2.0-or-later */": ["GPL-2.0"],
+    "Released under the Apache 2.0 license.": ["Apache-2.0"],
+    "                                 Apache License\n                           Version 2.0, January 2004\n": ["Apache-2.0"],
+    "This is free and unencumbered software released into the public domain.\n\nAnyone is free to copy": ["Unlicense"],
+    "Permission is granted to anyone to use this software for any purpose,\nincluding commercial applications, and to alter it "
+    "and redistribute it\nfreely, subject to the following restrictions:\n": ["Zlib"],
+    "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+    "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is "
+    "available at https://www.eclipse.org/legal/epl-2.0/": ["EPL-2.0"],
+    "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.": ["CC-BY-SA-3.0"],
+    "MIT\nis a school. The license of the driver - Apache 2.0 - is old.": [],
+}
+
+
+def test_short_notices_and_tags(spark):
+    assert dict(zip(SHORT, found(spark, *SHORT), strict=True)) == SHORT
