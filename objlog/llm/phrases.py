@@ -33,7 +33,7 @@ PLAIN = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r\t", b"abcd
 BLOCK_BYTES = 12 << 20
 #: The bit table has 2 ** TABLE_BITS bits: 16 MB.
 TABLE_BITS = 27
-#: Words that make up one in HOT of all words have their stripes split into PARTS, by the next word.
+#: Stripes of words and pairs that make up one in HOT of all words are split into PARTS, by the word behind them.
 HOT, PARTS = 4096, 64
 
 STRIPES = "lang string, prefix string, part int, next array<string>, n array<long>"
@@ -117,7 +117,7 @@ def _count(batches: Iterator[pa.RecordBatch], sizes: range, hot: dict[str, list[
             together &= frequent[:-1] & frequent[1:]
         else:
             together &= known(table.value, fold(first[codes[:-1]], sums[codes[1:]]))
-        is_hot = pc.is_in(words, pa.array(hot.get(lang, []), pa.string())).to_numpy(zero_copy_only=False)
+        hot_here = pa.array(hot.get(lang, []), pa.string())
         at, ids, names, heads, tails, longer = np.arange(len(codes)), codes, words, None, None, []
         for size in range(2, sizes[-1] + 1):
             keep = np.flatnonzero(at < len(codes) - size + 1)
@@ -129,10 +129,11 @@ def _count(batches: Iterator[pa.RecordBatch], sizes: range, hot: dict[str, list[
             prefix, following = found >> 32, found & 0xFFFFFFFF
             word = words.take(pa.array(following))
             if sizes[0] == 2:
+                is_hot = pc.is_in(words, hot_here).to_numpy(zero_copy_only=False)
                 yield _stripes(lang, words, prefix, word, counts, np.where(is_hot[prefix], sums[following] % PARTS, 0))
             elif size == 2:
                 names, heads = pc.binary_join_element_wise(words.take(pa.array(prefix)), word, " "), np.arange(len(found))
-                is_hot = is_hot[prefix]
+                is_hot = pc.is_in(names, hot_here).to_numpy(zero_copy_only=False)
             else:  # all that follows a pair is in its stripe
                 tails = word if size == 3 else pc.binary_join_element_wise(tails.take(pa.array(prefix)), word, " ")
                 heads = heads[prefix]
@@ -211,13 +212,17 @@ def count_phrases(docs: DataFrame, min_count: int = 30, longest: int = 4) -> Dat
 
     words = counted("words", sizes=range(1, 2))
     total = words.where("phrase = ''").agg(F.sum("f")).first()[0] or 0
-    hot: dict[str, list[str]] = {}
-    for row in words.where((F.col("phrase") != "") & (F.col("f") > total // HOT)).select("lang", "phrase").collect():
-        hot.setdefault(row["lang"], []).append(row["phrase"])  # fewer than HOT rows
-    pairs = counted("word-pairs", sizes=range(2, 3), hot=hot, table=bit_table(words.where("phrase != ''")))
+
+    def hot(phrases: DataFrame) -> dict[str, list[str]]:
+        found: dict[str, list[str]] = {}
+        for row in phrases.where((F.col("phrase") != "") & (F.col("f") > total // HOT)).select("lang", "phrase").collect():
+            found.setdefault(row["lang"], []).append(row["phrase"])  # fewer than HOT rows
+        return found
+
+    pairs = counted("word-pairs", sizes=range(2, 3), hot=hot(words), table=bit_table(words.where("phrase != ''")))
     found = words.unionByName(pairs)
     if longest > 2:
-        found = found.unionByName(counted("phrases", sizes=range(3, longest + 1), hot=hot, table=bit_table(pairs)))
+        found = found.unionByName(counted("phrases", sizes=range(3, longest + 1), hot=hot(pairs), table=bit_table(pairs)))
     return found
 
 
