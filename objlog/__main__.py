@@ -17,13 +17,13 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from objlog.plans import core, loads, reports, streams
+from objlog.plans import core, delivery, loads, reports, streams
 
 
 def available_jobs() -> dict:
     """Every job taking ``(spark, root)`` with all other arguments defaulted."""
     jobs = {}
-    for mod in (core, reports, loads, streams):
+    for mod in (core, reports, delivery, loads, streams):
         for name in sorted(dir(mod)):
             f = getattr(mod, name)
             if not inspect.isfunction(f) or f.__module__ != mod.__name__ or name.startswith("_"):

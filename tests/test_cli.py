@@ -6,7 +6,7 @@ from objlog.__main__ import available_jobs, main
 def test_lists_every_job(capsys):
     assert main(["list"]) == 0
     out = capsys.readouterr().out
-    assert "speed_report" in out and "upload_count_stream" in out
+    assert "speed_report" in out and "upload_count_stream" in out and "client_sessions" in out
     assert len(available_jobs()) == len(out.strip().splitlines())
 
 
