@@ -13,14 +13,13 @@ What keeps the work near the size of the input:
 * Documents with equal sets are one node.
 * Linked sketches share many values, so a node only enters the lists of its
   rarest ones. Passages that many documents share make no long lists.
-* In a list, members are compared with a hub, not with each other. Lists whose
-  members are all in one group then need nothing more. The rest are split by
-  similarity to the hub: a member that is linked to it and one that is far from
-  it can't be linked (Jaccard distance obeys the triangle inequality).
-
-One kind of corpus still takes long: thousands of different texts made from one
-template, similar to each other but mostly under the threshold. Most of their
-pairs are then compared.
+* In a list, members are first compared with one of them, not with each other.
+  Lists whose members are then all in one group need nothing more.
+* The rest are texts made from one template, or texts that share passages. Those
+  with too many shingles of their own are out. The others are described by how
+  they differ from a hub, the text closest to the template. Linked texts differ
+  from it in nearly the same way, so lists of rare differences bring them
+  together, and the many texts that merely share the template never meet.
 """
 
 from __future__ import annotations
@@ -30,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from objlog.llm.common import written
@@ -63,8 +62,6 @@ class Bounds:
         self.shared = max(1, int(KEEP * under(self.least, 4.04)))
         #: Estimates of linked pairs lie above this.
         self.linked = max(0.0, under(self.least, 4.62))
-        #: Estimates under this mean that nothing linked to one of the two is linked to the other.
-        self.far = max(0.0, under(max(0.0, 2 * self.least - 1), 4))
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -196,45 +193,135 @@ def confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> D
     return both.select("a", "b", "text_a", "text_b").mapInArrow(confirm, "a long, b long")
 
 
-def linked_groups(nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """``node, label`` of all nodes linked to others, a group's nodes under one label.
+def ordered_sets(nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """``node, n, own, shared`` of the ``nodes`` that may be linked to another one.
+
+    ``own`` counts the shingles that no other of the nodes has, ``shared`` lists
+    the rest, rare ones first. A node with too many of its own is linked to none.
+    """
 
-    Every pair of a list is either confirmed or refuted, inside a group that is
-    joined already, or ruled out by the triangle inequality.
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingler = Shingler(width)
+        for batch in batches:
+            sets = [s.astype(np.int64) for run in pieces(batch.column(1).to_pylist()) for s in shingler.sets(run)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([len(s) for s in sets], pa.int64()), pa.array(sets, pa.list_(pa.int64()))],
+                names=["node", "n", "shingles"])
+
+    sets = written(texts.join(nodes, "node", "left_semi").select("node", "text")
+                   .mapInArrow(shingles, "node long, n long, shingles array<long>"), "shingles")
+    held = sets.select("node", "n", F.explode("shingles").alias("shingle"))
+    common = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("spread")).where("spread > 1")
+    ranked = (held.join(common, "shingle").groupBy("node", "n")
+              .agg(F.sort_array(F.collect_list(F.struct("spread", "shingle"))).alias("ranked")))  # a text's own shingles
+    return (ranked.select("node", "n", (F.col("n") - F.size("ranked")).alias("own"), F.col("ranked.shingle").alias("shared"))
+            .where(F.lit(100) * F.size("shared") >= F.lit(percent) * F.col("n")))
+
+
+def differences(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """How each node of ``hub, node`` differs from its hub.
+
+    Returns ``hub, node, linked, need, marks``. ``marks`` lists the shingles that
+    only one of the two has and another node may differ in too, each with its
+    ``reach``; all nodes of a hub have them in the same order. If two nodes are
+    linked, and not both to the hub, then they have a mark in common, and at the
+    first of those the ``need`` of either is within the ``reach`` of the other.
+
+    The reason: sets of ``a`` and ``b`` shingles are linked when they differ in
+    at most (100 - percent) / (100 + percent) * (a + b), and they differ from each
+    other where their differences from the hub do. What comes before the first
+    common mark belongs to one side only. Both numbers are scaled by 100 + percent.
     """
-    spark, bounds = nodes.sparkSession, Bounds(percent)
-    lists = written(inverted_lists(nodes, bounds).withColumn("label", F.col("node")), "lists")
+    up, down = 100 + percent, 100 - percent
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hubs, nodes = batch.column("hub").to_numpy(), batch.column("node").to_numpy()
+            n, own, hub_n, hub_own = (batch.column(c).to_numpy() for c in ("n", "own", "hub_n", "hub_own"))
+            linked, need, marks = [], [], []
+            for i, (mine, its) in enumerate(zip(batch.column("shared"), batch.column("hub_shared"), strict=True)):
+                mine, its = mine.values.to_numpy(), its.values.to_numpy()
+                more = mine[~np.isin(mine, its)]
+                less = its[~np.isin(its, mine)][::-1]  # what most nodes have is rarely missing
+                apart = own[i] + len(more) + len(less) + hub_own[i]
+                if hubs[i] == nodes[i]:
+                    apart, more, less = 0, more[:0], less[:0]
+                # the hub's own shingles are missing everywhere: the first stands for all
+                last = [-1] if hub_own[i] and hubs[i] != nodes[i] else []
+                shingle = np.concatenate([more, less, last]).astype(np.int64)
+                before = own[i] + np.arange(len(shingle))
+                reach = down * n[i] + up * (apart - 2 * before)
+                near = before * percent <= down * n[i]  # no partner is larger than n * 100 / percent
+                linked.append(bool(up * apart <= down * (n[i] + hub_n[i])))
+                need.append(int(up * apart - down * n[i]))
+                marks.append([{"shingle": s, "reach": r} for s, r in zip(shingle[near].tolist(), reach[near].tolist(), strict=True)])
+            yield pa.RecordBatch.from_arrays([
+                batch.column("hub"), batch.column("node"), pa.array(linked, pa.bool_()), pa.array(need, pa.int64()),
+                pa.array(marks, pa.list_(pa.struct([("shingle", pa.int64()), ("reach", pa.int64())]))),
+            ], names=["hub", "node", "linked", "need", "marks"])
+
+    both = members.join(sets, "node").join(sets.toDF("hub", "hub_n", "hub_own", "hub_shared"), "hub")
+    return both.mapInArrow(
+        compare, "hub long, node long, linked boolean, need long, marks array<struct<shingle: long, reach: long>>")
+
+
+def within_reach(marks: DataFrame) -> DataFrame:
+    """The rows of ``hub, shingle, node, label, need, reach`` that another label's row on the same mark may reach."""
+    key = ["hub", "shingle"]
+    best = marks.groupBy(*key, "label").agg(F.max("reach").alias("reach"))
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("reach"), "label"))
+    two = best.withColumn("place", place).where("place <= 2").groupBy(*key).agg(
+        F.max(F.when(F.col("place") == 1, F.col("label"))).alias("first"),
+        F.max(F.when(F.col("place") == 1, F.col("reach"))).alias("most"),
+        F.max(F.when(F.col("place") == 2, F.col("reach"))).alias("next"))
+    other = F.when(F.col("label") == F.col("first"), F.col("next")).otherwise(F.col("most"))
+    return marks.join(two, key).where(F.col("need") <= other).select(*marks.columns)
+
+
+def linked_groups(nodes: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """``node, label`` of all nodes linked to others, a group's nodes under one label."""
+    bounds = Bounds(percent)
+    lists = written(inverted_lists(nodes, bounds), "lists")
     texts = written(texts.join(lists.select("node").distinct(), "node", "left_semi").dropDuplicates(["node"]), "texts")
     brief = nodes.select("node", "sketch")
-    found, hubs = spark.createDataFrame([], "a long, b long"), 1
-    groups = found.toDF("node", "label")
-    while not lists.isEmpty():
-        sizes = lists.groupBy("value").agg(F.count(F.lit(1)).alias("members"), F.min("node").alias("least"))
-        marked = lists.join(sizes.where("members > 1"), "value")
-        # the same nodes are hubs in all lists of about one size, so most pairs come up again and again
-        picked = F.pmod(F.xxhash64("node"), F.lit(1 << 30)) * F.col("members") < (hubs - 1) * (1 << 30)
-        heads = marked.where((F.col("node") == F.col("least")) | picked).select(
-            "value", F.col("node").alias("hub"), F.col("label").alias("of"), (F.col("node") == F.col("least")).alias("first"))
-        near = (lists.join(heads, "value").where("node != hub and (first or label != of)")
-                .select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-                .join(brief.toDF("a", "sketch_a"), "a").join(brief.toDF("b", "sketch_b"), "b")
-                .select("a", "b", estimate(F.col("sketch_a"), F.col("sketch_b")).alias("near")).where(F.col("near") >= bounds.far))
-        near = written(near, "near-pairs")
-        new = written(confirmed(near.where(F.col("near") >= bounds.linked).select("a", "b"), texts, width, percent), "links")
-        found = found.union(new)
-        groups = written(connected_components(found), "groups")
-        left = (marked.where(~((F.col("node") == F.col("least")) | picked))
-                .drop("label").join(groups, "node", "left").withColumn("label", F.coalesce("label", "node")))
-        pair = [F.least("node", "least").alias("a"), F.greatest("node", "least").alias("b")]
-        left = (left.select("value", "node", "label", *pair).join(near.select("a", "b", F.lit(1).alias("is_near")), ["a", "b"], "left")
-                .join(new.select("a", "b", F.lit(1).alias("is_linked")), ["a", "b"], "left"))
-        sides = F.array_compact(F.array(F.when(F.col("is_near") == 1, 0), F.when(F.col("is_linked").isNull(), 1)))
-        left = left.select(F.explode(sides).alias("side"), "value", "node", "label").select(
-            F.xxhash64("value", "side").alias("value"), "node", "label")
-        open_ = left.groupBy("value").agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y")
-        found = groups.where("node != label").toDF("a", "b")  # as good as all links so far
-        lists, hubs = written(left.join(open_, "value", "left_semi").select("value", "node", "label"), "lists"), 16 * hubs
-    return groups
+
+    def still_open(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+        """Rows of those keys whose nodes are not all in one group, with their labels."""
+        rows = rows.join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))
+        parted = rows.groupBy(key).agg(F.min("label").alias("x"), F.max("label").alias("y")).where("x != y")
+        return rows.join(parted, key, "left_semi")
+
+    # most lists hold one group of copies: compare their members with one of them
+    heads = lists.groupBy("value").agg(F.min("node").alias("a"))
+    pairs = (lists.join(heads, "value").where("node != a").select("a", F.col("node").alias("b")).distinct()
+             .join(brief.toDF("a", "sketch_a"), "a").join(brief.toDF("b", "sketch_b"), "b")
+             .where(estimate(F.col("sketch_a"), F.col("sketch_b")) >= bounds.linked).select("a", "b"))
+    links = written(confirmed(pairs, texts, width, percent), "links")
+    groups = written(connected_components(links), "groups")
+    lists = written(still_open(lists, groups, "value").select("value", "node"), "lists")
+    if lists.isEmpty():
+        return groups
+
+    # in the others, the node with the fewest shingles of its own is the hub
+    sets = written(ordered_sets(lists.select("node").distinct(), texts, width, percent), "sets")
+    lists = lists.join(sets.select("node", "own"), "node")
+    hubs = lists.groupBy("value").agg(F.min(F.struct("own", "node")).alias("hub"))
+    members = lists.join(hubs, "value").select(F.col("hub.node").alias("hub"), "node").distinct()
+    members = still_open(members, groups, "hub").select("hub", "node")
+    apart = written(differences(members, sets, percent), "differences")
+    links = groups.toDF("a", "b").union(apart.where("linked").select("hub", "node"))
+    groups = written(connected_components(links), "groups")
+
+    marks = still_open(apart, groups, "hub").select("hub", "node", "label", "need", F.explode("marks").alias("mark"))
+    marks = written(marks.select("hub", "mark.shingle", "node", "label", "need", "mark.reach"), "marks")
+    marks = written(within_reach(within_reach(marks)), "marks")
+    a, b = marks.alias("a"), marks.alias("b")
+    pairs = a.join(b, (F.col("a.hub") == F.col("b.hub")) & (F.col("a.shingle") == F.col("b.shingle"))
+                   & (F.col("a.node") < F.col("b.node")) & (F.col("a.label") != F.col("b.label"))
+                   & (F.col("a.need") <= F.col("b.reach")) & (F.col("b.need") <= F.col("a.reach")))
+    pairs = pairs.select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+    links = written(confirmed(pairs, texts, width, percent), "links")
+    return written(connected_components(groups.toDF("a", "b").union(links)), "groups")
 
 
 def group_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 75) -> DataFrame:
