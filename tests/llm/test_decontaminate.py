@@ -1,7 +1,5 @@
 import hashlib
 
-import pytest
-
 from objlog.llm.decontaminate import find_leaks
 from tests.llm.brute import leaks, odd_docs, sample
 
@@ -40,7 +38,14 @@ def test_spans_point_into_the_original_text(spark):
     assert "Ja ü: 'größe,  zählt -- DOCH!' ü"[span["start"]:span["end"]] == "größe,  zählt -- DOCH"
 
 
-def test_too_large_a_benchmark_is_refused(spark):
-    bench = spark.createDataFrame([(1, "x" * 100)], "item_id long, text string")
-    with pytest.raises(ValueError):
-        find_leaks(odd_docs(spark), bench, max_benchmark_bytes=50)
+def test_a_large_benchmark_is_searched_in_parts(spark, data_dir):
+    def found(docs, bench, **limit):
+        return sorted(str(r) for r in find_leaks(docs, bench, **limit).collect())
+
+    docs, bench = sample(spark, data_dir), sample(spark, data_dir, "benchmark")
+    size = sum(len(r["text"] or "") for r in bench.collect())
+    assert found(docs, bench, max_benchmark_bytes=size // 3) == found(docs, bench)
+    words = " ".join(f"w{i}" for i in range(2500))  # made up: one item that has to be cut itself
+    long = spark.createDataFrame([(1, words), (None, "one"), (3, None)], "item_id long, text string")
+    docs = odd_docs(spark).select("doc_id", "text").union(spark.createDataFrame([(99, "x " + words[4000:9000] + " y")], "doc_id long, text string"))
+    assert found(docs, long, max_benchmark_bytes=50) == found(docs, long)
