@@ -38,6 +38,21 @@ def test_odd_documents(spark):
     assert mix(odd_docs(spark).limit(0)).count() == 0
 
 
-def test_excess_is_shared_again():
-    assert targets({"a": 10, "b": 100}, {"a": 5, "b": 1}, 3) == {"a": 30.0, "b": 80.0}
-    assert targets({"a": 0, "b": 7}, {"a": 5, "b": 2}, 3) == {"a": 0.0, "b": 7.0}
+def test_excess_is_shared_again(spark):
+    def goal(*sources):
+        table = spark.createDataFrame(sources, "key string, source_size long, weight double")
+        return {r["key"]: r["target"] for r in targets(table, 3).collect()}
+
+    assert goal(("a", 10, 5.0), ("b", 100, 1.0)) == {"a": 30.0, "b": 80.0}
+    assert goal(("a", 0, 5.0), ("b", 7, 2.0)) == {"a": 0.0, "b": 7.0}
+
+
+def test_many_sources(spark):
+    check(spark.range(3000).selectExpr("id doc_id", "repeat('word ', int(1 + id % 7)) text", "concat('s', id % 1000) source"), 1)
+
+
+def test_given_weights(spark):
+    docs = spark.createDataFrame([(1, "a b", "x"), (2, "a b", None)], "doc_id long, text string, source string")
+    assert {r["row"]["source"]: r["target"] for r in mix(docs, {"x": 1, None: 3}).collect()} == {"x": 1.0, None: 3.0}
+    with pytest.raises(ValueError):
+        mix(docs, {"x": 1})
