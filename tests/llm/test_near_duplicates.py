@@ -3,6 +3,7 @@ import re
 
 import pytest
 
+from objlog.llm import near_duplicates
 from objlog.llm.near_duplicates import group_near_duplicates
 from tests.llm.brute import WORD, odd_docs, sample
 
@@ -72,6 +73,27 @@ def test_odd_documents(spark):
     assert group_near_duplicates(odd_docs(spark).limit(0)).count() == 0
 
 
+def test_texts_of_one_template_are_not_compared_in_pairs(spark, monkeypatch):
+    """Made-up texts: one template with 1 to 12 words replaced, most pairs similar but under the threshold."""
+    rng, rows, compared = random.Random(7), [], []
+    template = [f"w{i}" for i in range(150)]
+    for i in range(500):
+        text = list(template)
+        for at in rng.sample(range(150), rng.randrange(1, 13)):
+            text[at] = f"n{rng.random()}"
+        rows.append((i, " ".join(text)))
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return confirmed(pairs, *args)
+
+    confirmed = near_duplicates.confirmed
+    monkeypatch.setattr(near_duplicates, "confirmed", counted)
+    groups = check(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert len({c for _, _, c in groups}) > 100
+    assert sum(compared) < 20 * len(rows)  # all pairs: 125,000
+
+
 def test_drifting_copies_with_a_shared_passage(spark):
     """Made-up texts: chains of copies that change a few words a step, and strangers that quote the same passage."""
     rng = random.Random(5)
