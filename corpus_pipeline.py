@@ -4,6 +4,10 @@
 returns the documents it keeps, with their columns; the last returns token ids.
 ``run`` writes each step's result to shared storage before the next one starts,
 so a lost executor never repeats an earlier step.
+
+Documents with a null or empty text fail the quality rules. Rows that repeat a
+doc_id and its text become one with the near-duplicates. Other columns are kept
+as they are, whatever their names; an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
