@@ -35,6 +35,12 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex}"
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself in this run."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def complete_folders(spark: SparkSession, parent: str, part: str) -> list[str]:
     """Folders below ``parent`` whose table ``part`` was written to its end, in order of their names."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{parent}/*/{part}/_SUCCESS")
