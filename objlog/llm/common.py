@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from objlog.workspace import fresh_dir
+from objlog.workspace import delete_folder, fresh_dir
 
 #: Characters that separate words: space and the controls from tab to carriage return.
 BLANKS = " \t\n\x0b\f\r"
@@ -18,15 +19,43 @@ def load(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+#: Tells Spark to delete a query's shuffle files when the query ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+_made_here: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+
+
+def saved(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path``, which must not exist yet, and read back.
+
+    The shuffle files of the write go when it ends: nothing reads them again,
+    and a chain of steps would otherwise keep them all.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(SHUFFLE_CLEANUP)
+    conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(SHUFFLE_CLEANUP, before)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _made_here[table] = path
+    return table
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to a new folder on shared storage and read back.
 
     Cuts the lineage: later steps survive lost executors by rereading files,
     and never repeat the work that made them.
     """
-    path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return saved(df, fresh_dir(df.sparkSession, name))
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that :func:`saved` or :func:`written` returned, once no later step reads them."""
+    for table in tables:
+        delete_folder(table.sparkSession, _made_here.pop(table))
 
 
 def whole_row(docs: DataFrame, keep: list[str] | None = None) -> Column:
