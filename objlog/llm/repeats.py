@@ -5,31 +5,35 @@ anywhere else, in the same text or another.
 
 The suffixes of all texts are sampled by content: of every ``LENGTH`` bytes, the
 place whose next ``HEAD`` bytes have the smallest hash is kept. Equal strings
-keep equal places, so a repeated string always shows as a repeated sample. The
-samples form a family of sparse suffix arrays, ordered by the hash of their
-heads. A new batch becomes a small array, is merge-scanned against the existing
-ones for repeated heads, and arrays of equal rank merge into one of the next
-rank, so each sample is rewritten a logarithmic number of times.
-
-Only samples with repeated heads are followed up. A sample stands for a run of
-neighbouring strings around it. Where the whole run is repeated, that settles
+keep equal places, so a repeated string always shows as two sampled suffixes
+that begin with the same ``HEAD`` bytes. :class:`SuffixArrays` keeps the samples
+as suffix arrays in the order of their text. A new batch becomes an array of its
+own, is merge-scanned against the arrays before it for common beginnings, and
+arrays of equal size merge into one of the next size, so each suffix is
+rewritten a logarithmic number of times.
+
+Only suffixes with a common beginning are followed up. A sample stands for a run
+of neighbouring strings around it. Where the whole run is repeated, that settles
 it; at the edges of a repeated passage the strings are compared one by one.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from objlog.llm.common import written
+from objlog.llm.common import discard, saved, written
 from objlog.llm.near_duplicates import BASE, mixed
+from objlog.workspace import complete_folders, fresh_dir
 
-#: Bytes of a string that counts as repeated, and of a sampled suffix's head.
+#: Bytes of a string that counts as repeated, and of a sampled suffix's beginning.
 LENGTH, HEAD = 200, 100
 #: How many batches a whole table is added in.
 BATCHES = 4
@@ -61,13 +65,13 @@ def smallest(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def sampled(raw: bytes) -> tuple[np.ndarray, ...]:
-    """``begin, strings, head, content`` of the samples of one text.
+    """``begin, strings, times, content, suffix`` of the samples of one text.
 
     A sample stands for the ``strings`` strings that start from ``begin`` on;
-    ``head`` is the hash of its suffix's head, ``content`` of all their bytes.
+    ``content`` is the hash of all their bytes, ``suffix`` the first ``HEAD``
+    bytes of the sampled suffix. Neighbours with equal content, as in a row of
+    dashes, are one sample that occurs several ``times``.
     """
-    if len(raw) < LENGTH:
-        return (np.zeros(0, np.int64),) * 4
     hasher, at = Hasher(raw), np.arange(len(raw) - HEAD + 1)
     heads = hasher.between(at, at + HEAD)
     low = np.uint64(0xFFFFFFFF)
@@ -75,50 +79,102 @@ def sampled(raw: bytes) -> tuple[np.ndarray, ...]:
     begin = np.flatnonzero(np.diff(place, prepend=-1))
     strings = np.diff(np.append(begin, len(place)))
     content = hasher.between(begin, begin + strings + LENGTH - 1)
-    return begin, strings, heads[place[begin]].view(np.int64), content.view(np.int64)
+    first = np.flatnonzero(np.append(True, content[1:] != content[:-1]))
+    times = np.diff(np.append(first, len(content)))
+    begin, strings, content = begin[first], strings[first], content[first].view(np.int64)
+    suffix = np.lib.stride_tricks.sliding_window_view(np.frombuffer(raw, np.uint8), HEAD)[place[begin]]
+    return begin, strings, times, content, suffix
 
 
-def samples(docs: DataFrame) -> DataFrame:
-    """``id, begin, strings, head, content`` of all samples of ``id, text``."""
+def samples(texts: DataFrame) -> DataFrame:
+    """All samples of ``id, text``, with their ``id``; texts have ``LENGTH`` bytes at least."""
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0).to_numpy()
-            for at in range(0, batch.num_rows, 1000):
-                found = [sampled((t or "").encode("utf-8", "replace")) for t in batch.column(1).slice(at, 1000).to_pylist()]
-                owner = np.repeat(ids[at:at + 1000], [len(f[0]) for f in found])
+            for at in range(0, batch.num_rows, 200):
+                part = batch.slice(at, 200)
+                found = [sampled(t.encode("utf-8", "replace")) for t in part.column(1).to_pylist()]
+                *numbers, suffix = (np.concatenate(column) for column in zip(*found, strict=True))
+                ends = np.arange(len(suffix) + 1, dtype=np.int32) * HEAD
+                texts = pa.Array.from_buffers(pa.binary(), len(suffix), [None, pa.py_buffer(ends), pa.py_buffer(suffix.tobytes())])
+                owner = np.repeat(part.column(0).to_numpy(), [len(f[0]) for f in found])
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(owner), *(pa.array(np.concatenate([f[k] for f in found])) for k in range(4))],
-                    names=["id", "begin", "strings", "head", "content"])
+                    [pa.array(owner), *map(pa.array, numbers), texts],
+                    names=["id", "begin", "strings", "times", "content", "suffix"])
 
-    return docs.select("id", "text").mapInArrow(sample, "id long, begin long, strings long, head long, content long")
+    return texts.select("id", "text").mapInArrow(
+        sample, "id long, begin long, strings long, times long, content long, suffix binary")
+
+
+def long_texts(docs: DataFrame) -> DataFrame:
+    """``id, text`` of the texts that can hold a repeated string, each once and named by its hash."""
+    return (docs.where(F.octet_length("text") >= LENGTH).select(F.xxhash64("text").alias("id"), "text")
+            .dropDuplicates(["id"]))
 
 
 class SuffixArrays:
-    """Sparse suffix arrays of growing rank over the samples added so far."""
-
-    def __init__(self):
-        self.levels: list[tuple[int, DataFrame]] = []  # highest rank first
-        self.repeated: list[DataFrame] = []
-
-    def add(self, batch: DataFrame) -> None:
-        """Add the samples of new texts (``head``), noting the heads that occur twice."""
-        while len(self.levels) > 1 and self.levels[-1][0] == self.levels[-2][0]:
-            (rank, a), (_, b) = self.levels.pop(), self.levels.pop()
-            both = a.union(b).distinct().sortWithinPartitions("head")
-            self.levels.append((rank + 1, written(both, "suffixes")))
-        counts = batch.groupBy("head").agg((F.count(F.lit(1)) > 1).alias("again"))
-        new = written(counts.sortWithinPartitions("head"), "suffixes")
-        self.repeated.append(new.where("again").select("head"))
-        self.repeated.extend(new.select("head").join(level, "head") for _, level in self.levels)
-        self.levels.append((0, new.select("head")))
-
-    def repeated_heads(self) -> DataFrame:
-        """Each ``head`` that occurs at least twice."""
-        found = self.repeated[0]
-        for other in self.repeated[1:]:
-            found = found.union(other)
-        return found.distinct()
+    """Suffix arrays over all texts added so far, kept in ``folder`` on shared storage.
+
+    Opening the folder again, in this session or a later one, goes on with what
+    it holds. Each array has a folder named by the first and last batch that it
+    covers. Once a larger array covers them too, the smaller ones are no longer
+    read; those written by this object are deleted. One writer at a time.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None):
+        self.spark, self.folder = spark, folder or fresh_dir(spark, "suffix-arrays")
+        self.own: dict[str, DataFrame] = {}
+
+    def levels(self) -> list[tuple[int, int, str]]:
+        """``first, last, name`` of the arrays in use, in the order of their batches."""
+        names = [path.rsplit("/", 1)[1] for path in complete_folders(self.spark, self.folder, "suffixes")]
+        used: list[tuple[int, int, str]] = []
+        for first, last, name in sorted(((*map(int, n.split("-")[:2]), n) for n in names), key=lambda x: (x[0], -x[1])):
+            if not used or first > used[-1][1]:
+                used.append((first, last, name))
+        return used
+
+    def array(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/{name}/suffixes")
+
+    def store(self, suffixes: DataFrame, name: str) -> None:
+        """Write samples in the order of their text, equal ones by place, so that no suffix is too frequent for a task."""
+        self.own[name] = saved(suffixes.orderBy("suffix", "id", "begin"), f"{self.folder}/{name}/suffixes")
+
+    def add(self, texts: DataFrame) -> None:
+        """Add a batch of :func:`long_texts`, and note which beginnings it repeats."""
+        levels = self.levels()
+        k = levels[-1][1] + 1 if levels else 0
+        new = written(samples(texts), "samples")
+        repeated = new.groupBy("suffix").agg(F.sum("times").alias("n")).where("n > 1").select("suffix")
+        for *_, name in levels:
+            repeated = repeated.union(self.array(name).select("suffix").join(new.select("suffix"), "suffix", "left_semi"))
+        name = f"{k}-{k}-{uuid.uuid4().hex}"
+        saved(repeated.distinct(), f"{self.folder}/{name}/repeated")
+        self.store(new, name)  # last, as it makes the batch count as added
+        discard(new)
+        self.merge()
+
+    def merge(self) -> None:
+        """Merge the last two arrays as long as they cover equally many batches."""
+        levels = self.levels()
+        while len(levels) > 1 and levels[-1][1] - levels[-1][0] == levels[-2][1] - levels[-2][0]:
+            (first, _, a), (_, last, b) = levels[-2:]
+            self.store(self.array(a).union(self.array(b)), f"{first}-{last}-{uuid.uuid4().hex}")
+            discard(*(self.own.pop(name) for name in (a, b) if name in self.own))
+            levels = self.levels()
+
+    def repeated(self) -> DataFrame:
+        """``id, begin, strings, times, content, head`` of all samples whose beginning, hashed as ``head``, occurs twice."""
+        noted = self.spark.read.schema("suffix binary").parquet(
+            *(f"{path}/repeated" for path in complete_folders(self.spark, self.folder, "repeated"))).distinct()
+        all_ = [self.array(name).join(noted, "suffix", "left_semi") for *_, name in self.levels()]
+        return reduce(DataFrame.union, all_).withColumn("head", F.xxhash64("suffix")).drop("suffix")
+
+    def close(self) -> None:
+        """Delete the arrays that this object wrote."""
+        discard(*self.own.values())
+        self.own.clear()
 
 
 def strings(edges: DataFrame) -> DataFrame:
@@ -170,44 +226,58 @@ def cut(found: DataFrame) -> DataFrame:
         remove, "id long, n_removed long, n_spans long, kept_sha256 string, spans array<struct<begin:long,end:long>>")
 
 
-def find_repeats(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
-    """Every row of ``doc_id, text`` with what repeated passages take from it.
-
-    Returns ``doc_id``, ``n_bytes`` (UTF-8), ``n_removed``, ``n_spans`` (removed
-    runs), ``kept_sha256`` (of the remaining bytes) and ``spans`` (byte offsets;
-    null if none). Texts under 200 bytes, empty and null ones lose nothing;
-    repeated rows of such a length lose everything, as each repeats the other.
-    """
-    keyed = docs.select(F.xxhash64("doc_id", "text").alias("id"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    brief = keyed.select("id", "doc_id", F.octet_length("text").cast("long").alias("n_bytes"),
-                         F.sha2(F.col("text").cast("binary"), 256).alias("whole_sha256"))
-    all_ = written(samples(keyed), "samples")
-    arrays = SuffixArrays()
-    for k in range(batches):
-        arrays.add(all_.where(F.pmod(F.col("id"), F.lit(batches)) == k))
-    seen = written(all_.join(arrays.repeated_heads(), "head"), "repeated")
-    copies = seen.groupBy("head", "content").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("id", "begin")).alias("one"))
-    copies = written(copies, "copies")
+def repeated_spans(arrays: SuffixArrays, texts: DataFrame) -> DataFrame:
+    """``id, spans``: the repeated stretches of ``texts``, which holds every text in ``arrays``; they may overlap."""
+    seen = written(arrays.repeated(), "repeated")
+    copies = written(seen.groupBy("head", "content").agg(
+        F.sum("times").alias("n"), F.min(F.struct("id", "begin", "strings")).alias("one")), "copies")
     edge = copies.where("n = 1").select("head").distinct()  # heads with a run that isn't repeated as a whole
     # each distinct run of such a head, once
-    compare = (copies.join(edge, "head", "left_semi").select("head", "content", "one.*", (F.col("n") > 1).alias("many"))
-               .join(seen.select("head", "content", "id", "begin", "strings"), ["head", "content", "id", "begin"])
-               .dropDuplicates(["head", "content"]))
+    compare = copies.join(edge, "head", "left_semi").select("head", "one.*", (F.col("n") > 1).alias("many"))
     runs = compare.groupBy("id").agg(F.collect_list(F.struct("begin", "strings", "head", "many")).alias("runs"))
-    texts = keyed.select("id", "text").join(seen.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
-    texts = written(texts, "texts")
     single = written(strings(texts.join(runs, "id")), "strings")
     twice = (single.groupBy("head", "string").agg(F.sum(F.col("many").cast("int") + 1).alias("n"))
              .where("n > 1").select("head", "string"))
     # all strings of a run hold its sample, so those repeated cover one stretch
-    partly = (single.where("not many").join(twice, ["head", "string"]).groupBy("id", "begin")
+    partly = (single.where("not many").join(twice, ["head", "string"], "left_semi").groupBy("id", "begin")
               .agg(F.min("at").alias("first"), F.max("at").alias("last"))
               .select("id", F.col("first").alias("begin"), (F.col("last") + LENGTH).alias("end")))
-    fully = (seen.join(copies.where("n > 1").select("head", "content"), ["head", "content"])
-             .select("id", "begin", (F.col("begin") + F.col("strings") + LENGTH - 1).alias("end")))
-    spans = fully.union(partly).groupBy("id").agg(F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("spans"))
-    lost = cut(texts.join(spans, "id"))
+    fully = (seen.join(copies.where("n > 1").select("head", "content"), ["head", "content"], "left_semi")
+             .select("id", "begin", (F.col("begin") + F.col("strings") * F.col("times") + LENGTH - 1).alias("end")))
+    spans = written(fully.union(partly).groupBy("id").agg(
+        F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("spans")), "spans")
+    discard(seen, copies, single)
+    return spans
+
+
+def find_repeats(docs: DataFrame, arrays: SuffixArrays | None = None, batches: int = BATCHES) -> DataFrame:
+    """Every row of ``doc_id, text`` with what repeated passages take from it.
+
+    Returns ``doc_id``, ``n_bytes`` (UTF-8), ``n_removed``, ``n_spans`` (removed
+    runs), ``kept_sha256`` (of the remaining bytes) and ``spans`` (byte offsets;
+    null if none). Texts under 200 bytes, empty and null ones lose nothing;
+    repeated rows of such a length lose everything, as each repeats the other.
+
+    ``arrays`` may hold the texts already, added in any number of batches; then
+    ``docs`` are all the rows added so far. Otherwise they are added here.
+    """
+    keyed = docs.select(F.xxhash64(F.coalesce("text", F.lit(""))).alias("id"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    size = F.octet_length("text").cast("long")
+    brief = keyed.select("id", "doc_id", size.alias("n_bytes"), F.sha2(F.col("text").cast("binary"), 256).alias("whole_sha256"))
+    texts = written(long_texts(docs), "texts")
+    if arrays is None:
+        arrays = SuffixArrays(docs.sparkSession)
+        for k in range(batches):
+            arrays.add(texts.where(F.pmod(F.col("id"), F.lit(batches)) == k))
+        spans = repeated_spans(arrays, texts)
+        arrays.close()
+    else:
+        spans = repeated_spans(arrays, texts)
+    # a text that several rows hold is repeated from end to end
+    copied = (keyed.where(size >= LENGTH).groupBy("id").agg(F.count(F.lit(1)).alias("n"), F.max(size).alias("end"))
+              .where("n > 1").select("id", F.array(F.struct(F.lit(0).cast("long").alias("begin"), "end")).alias("whole")))
+    spans = spans.join(copied, "id", "full").select("id", F.coalesce("whole", "spans").alias("spans"))
     none = F.lit(0).cast("long")
-    return brief.join(lost, "id", "left").select(
+    return brief.join(cut(texts.join(spans, "id")), "id", "left").select(
         "doc_id", "n_bytes", F.coalesce("n_removed", none).alias("n_removed"), F.coalesce("n_spans", none).alias("n_spans"),
         F.coalesce("kept_sha256", "whole_sha256").alias("kept_sha256"), "spans")

@@ -2,7 +2,7 @@ import hashlib
 import random
 from collections import Counter
 
-from objlog.llm.repeats import find_repeats
+from objlog.llm.repeats import SuffixArrays, find_repeats, long_texts
 from tests.llm.brute import odd_docs, sample
 
 
@@ -42,3 +42,18 @@ def test_passages_of_every_length_and_overlap(spark):
         at = rng.randrange(len(source) - n)
         texts.append("".join(rng.choices("efgh", k=rng.randrange(200))) + source[at:at + n] + "".join(rng.choices("ijk", k=rng.randrange(200))))
     check(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+
+
+def test_batches_added_one_by_one_equal_one_run(spark, data_dir, scratch):
+    """Seven batches, the folder opened anew for each, as in jobs of different days."""
+    docs = sample(spark, data_dir).select("doc_id", "text").where("doc_id % 3 = 0")
+    for k in range(7):
+        SuffixArrays(spark, f"{scratch}/arrays").add(long_texts(docs.where(f"pmod(doc_id, 7) = {k}")))
+    arrays = SuffixArrays(spark, f"{scratch}/arrays")
+    assert [(first, last) for first, last, _ in arrays.levels()] == [(0, 3), (4, 5), (6, 6)]
+    for *_, name in arrays.levels():
+        in_order = [bytes(r["suffix"]) for r in arrays.array(name).collect()]
+        assert in_order == sorted(in_order)
+    got, want = find_repeats(docs, arrays), find_repeats(docs)
+    assert sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+    assert want.where("n_removed > 0").count()
