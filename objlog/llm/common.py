@@ -25,8 +25,8 @@ SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _made_here: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
-def saved(df: DataFrame, path: str) -> DataFrame:
-    """``df`` written to ``path``, which must not exist yet, and read back.
+def saved(df: DataFrame, path: str, **options: str) -> DataFrame:
+    """``df`` written to ``path``, which must not exist yet, and read back; ``options`` are Parquet's.
 
     The shuffle files of the write go when it ends: nothing reads them again,
     and a chain of steps would otherwise keep them all.
@@ -35,7 +35,7 @@ def saved(df: DataFrame, path: str) -> DataFrame:
     before = conf.get(SHUFFLE_CLEANUP)
     conf.set(SHUFFLE_CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        df.write.options(**options).parquet(path)
     finally:
         conf.set(SHUFFLE_CLEANUP, before)
     table = df.sparkSession.read.schema(df.schema).parquet(path)

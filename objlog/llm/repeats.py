@@ -33,10 +33,13 @@ from objlog.llm.common import discard, saved, written
 from objlog.llm.near_duplicates import BASE, mixed
 from objlog.workspace import complete_folders, fresh_dir
 
-#: Bytes of a string that counts as repeated, and of a sampled suffix's beginning.
-LENGTH, HEAD = 200, 100
+#: Bytes of a string that counts as repeated, and of a sampled suffix's beginning. A shorter beginning gives fewer and
+#: smaller samples, but more of them begin alike by chance; results don't depend on it.
+LENGTH, HEAD = 200, 50
 #: How many batches a whole table is added in.
-BATCHES = 4
+BATCHES = 3
+#: Parquet settings of an array: in the order of text, delta encoding stores what a suffix doesn't share with the one before.
+SORTED = {"compression": "zstd", "parquet.writer.version": "PARQUET_2_0", "parquet.enable.dictionary": "false"}
 
 
 class Hasher:
@@ -139,7 +142,7 @@ class SuffixArrays:
 
     def store(self, suffixes: DataFrame, name: str) -> None:
         """Write samples in the order of their text, equal ones by place, so that no suffix is too frequent for a task."""
-        self.own[name] = saved(suffixes.orderBy("suffix", "id", "begin"), f"{self.folder}/{name}/suffixes")
+        self.own[name] = saved(suffixes.orderBy("suffix", "id", "begin"), f"{self.folder}/{name}/suffixes", **SORTED)
 
     def add(self, texts: DataFrame) -> None:
         """Add a batch of :func:`long_texts`, and note which beginnings it repeats."""
