@@ -38,6 +38,8 @@ from objlog.workspace import complete_folders, fresh_dir
 LENGTH, HEAD = 200, 50
 #: How many batches a whole table is added in.
 BATCHES = 3
+#: In how many parts single strings are compared.
+PARTS = 4
 #: Parquet settings of an array: in the order of text, delta encoding stores what a suffix doesn't share with the one before.
 SORTED = {"compression": "zstd", "parquet.writer.version": "PARQUET_2_0", "parquet.enable.dictionary": "false"}
 
@@ -180,28 +182,66 @@ class SuffixArrays:
         self.own.clear()
 
 
-def strings(edges: DataFrame) -> DataFrame:
-    """``id, begin, head, many, at, string``: hashes of the single strings of each sample.
+def pieces(texts: DataFrame, runs: DataFrame) -> DataFrame:
+    """``id, begin, head, many, piece``: each of the ``runs`` (one list per ``id``) with all bytes of its strings."""
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 200):
+                rows = []
+                for id_, text, own in zip(*(c.to_pylist() for c in batch.slice(at, 200).columns), strict=True):
+                    raw = text.encode("utf-8", "replace")
+                    rows += [(id_, r["begin"], r["head"], r["many"], raw[r["begin"]:r["begin"] + r["strings"] + LENGTH - 1])
+                             for r in own]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(c) for c in zip(*rows, strict=True)], names=["id", "begin", "head", "many", "piece"])
+
+    return texts.join(runs, "id").select("id", "text", "runs").mapInArrow(
+        copy, "id long, begin long, head long, many boolean, piece binary")
 
-    ``edges`` has ``id, text`` and ``runs``, a list of samples.
-    """
+
+def strings(edges: DataFrame) -> DataFrame:
+    """``id, begin, head, many, at, string``: hashes of the single strings of each of the :func:`pieces`."""
 
     def single(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for id_, text, runs in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                hasher = Hasher(text.encode("utf-8", "replace"))
-                begin, n, head, many = (np.array([r[k] for r in runs]) for k in ("begin", "strings", "head", "many"))
-                first = np.repeat(begin, n)
-                at = first + np.arange(len(first)) - np.repeat(np.cumsum(n) - n, n)
+            for k in range(0, batch.num_rows, 2000):
+                part = batch.slice(k, 2000)
+                bytes_ = part.column(4).to_pylist()
+                size = np.array([len(b) for b in bytes_])
+                n, ahead = size - LENGTH + 1, np.cumsum(size) - size  # strings of a piece, bytes before it
+                row = np.repeat(np.arange(len(n)), n)
+                offset = np.arange(len(row)) - np.repeat(np.cumsum(n) - n, n)
+                at = ahead[row] + offset
+                string = Hasher(b"".join(bytes_)).between(at, at + LENGTH).view(np.int64)
+                id_, begin, head, many = (part.column(c).take(pa.array(row)) for c in range(4))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(at), id_)), pa.array(first), pa.array(np.repeat(head, n)),
-                     pa.array(np.repeat(many, n)), pa.array(at), pa.array(hasher.between(at, at + LENGTH).view(np.int64))],
+                    [id_, begin, head, many, pa.array(begin.to_numpy() + offset), pa.array(string)],
                     names=["id", "begin", "head", "many", "at", "string"])
 
-    return edges.select("id", "text", "runs").mapInArrow(
+    return edges.select("id", "begin", "head", "many", "piece").mapInArrow(
         single, "id long, begin long, head long, many boolean, at long, string long")
 
 
+def repeated_strings(edges: DataFrame) -> DataFrame:
+    """``id, begin, end``: what repeated strings cover of each of the :func:`pieces` that isn't repeated as a whole.
+
+    Strings take far more room than the pieces. As equal ones have equal heads,
+    they are compared in ``PARTS`` parts, one after the other.
+    """
+    found = []
+    for k in range(PARTS):
+        single = written(strings(edges.where(F.pmod(F.col("head"), F.lit(PARTS)) == k)), "strings")
+        twice = (single.groupBy("head", "string").agg(F.sum(F.col("many").cast("int") + 1).alias("n"))
+                 .where("n > 1").select("head", "string"))
+        # all strings of a run hold its sample, so those repeated cover one stretch
+        found.append(written(single.where("not many").join(twice, ["head", "string"], "left_semi").groupBy("id", "begin")
+                             .agg(F.min("at").alias("first"), F.max("at").alias("last"))
+                             .select("id", F.col("first").alias("begin"), (F.col("last") + LENGTH).alias("end")), "stretches"))
+        discard(single)
+    return reduce(DataFrame.union, found)
+
+
 def cut(found: DataFrame) -> DataFrame:
     """``id, n_removed, n_spans, kept_sha256, spans`` of ``id, text, spans`` (byte offsets, sorted)."""
 
@@ -238,18 +278,13 @@ def repeated_spans(arrays: SuffixArrays, texts: DataFrame) -> DataFrame:
     # each distinct run of such a head, once
     compare = copies.join(edge, "head", "left_semi").select("head", "one.*", (F.col("n") > 1).alias("many"))
     runs = compare.groupBy("id").agg(F.collect_list(F.struct("begin", "strings", "head", "many")).alias("runs"))
-    single = written(strings(texts.join(runs, "id")), "strings")
-    twice = (single.groupBy("head", "string").agg(F.sum(F.col("many").cast("int") + 1).alias("n"))
-             .where("n > 1").select("head", "string"))
-    # all strings of a run hold its sample, so those repeated cover one stretch
-    partly = (single.where("not many").join(twice, ["head", "string"], "left_semi").groupBy("id", "begin")
-              .agg(F.min("at").alias("first"), F.max("at").alias("last"))
-              .select("id", F.col("first").alias("begin"), (F.col("last") + LENGTH).alias("end")))
+    edges = written(pieces(texts, runs), "pieces")
+    partly = repeated_strings(edges)
     fully = (seen.join(copies.where("n > 1").select("head", "content"), ["head", "content"], "left_semi")
              .select("id", "begin", (F.col("begin") + F.col("strings") * F.col("times") + LENGTH - 1).alias("end")))
     spans = written(fully.union(partly).groupBy("id").agg(
         F.sort_array(F.collect_set(F.struct("begin", "end"))).alias("spans")), "spans")
-    discard(seen, copies, single)
+    discard(seen, copies, edges)
     return spans
 
 
