@@ -17,7 +17,9 @@ import os
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -41,25 +43,44 @@ LAYOUT = {
 }
 
 
-#: Letters that lower-case and normalise one by one, digits, and plain punctuation: these part a word the same way
-#: as the pre-tokenizer of lower-casing word tokenizers does.
-PIECES = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]+|[0-9]|[!-&(-/:;=-@\[-`{-~]+")
-PLAIN = re.compile(f"(?:{PIECES.pattern})+")
-#: The pre-tokenizer pattern for which that holds.
+#: The pre-tokenizer pattern that ``WordEncoder`` follows.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: Kinds of Latin-1 characters in that pattern. Each numeral stands alone, and so do the two marks.
+BLANK, LETTER, SIGN, SINGLE = range(4)
+#: Marks in joined texts: a word that is encoded apart, and the end of a document.
+APART, END = "\0", "\1"
+KINDS = np.array([BLANK if c in "\t\n\v\f\r \x85\xa0" else LETTER if c.isalpha() else
+                  SINGLE if c.isnumeric() or c in APART + END else SIGN for c in map(chr, range(256))], np.uint8)
+#: Characters whose words are encoded apart: marks, ``<`` (it starts special tokens), and all outside Latin-1.
+RARE, BLANKS = r"\x00\x01<\u0100-\U0010ffff", r"\t-\r \x85\xa0"
+ODD = re.compile(f"[{RARE}]")
+ODD_WORD = re.compile(f"(?<![^{BLANKS}])[^{BLANKS}{RARE}]*[{RARE}][^{BLANKS}]*")
+
+
+def piece_starts(chars: np.ndarray) -> np.ndarray:
+    """Where pieces or blanks start in lower-case Latin-1 text that ends with a mark, as booleans."""
+    kinds = KINDS[chars]
+    starts = np.concatenate([[True], kinds[1:] != kinds[:-1]]) | (kinds == SINGLE)
+    quotes = np.flatnonzero((chars == ord("'")) & starts)
+    first, second = chars[quotes + 1], chars[np.minimum(quotes + 2, len(chars) - 1)]
+    for ending in ("s", "t", "re", "ve", "m", "ll", "d"):  # a quote and such an ending are one piece
+        found = quotes[(first == ord(ending[0])) & ((len(ending) == 1) | (second == ord(ending[-1])))]
+        starts[found + 1] = False
+        starts[found + 1 + len(ending)] = True
+    return starts
 
 
 class WordEncoder:
-    """Encodes texts word by word, remembering the ids of words it has seen.
+    """Encodes texts piece by piece, remembering the ids of pieces it has seen.
 
     For tokenizers that lower-case, drop blanks and never join text across
-    blanks: each blank-separated word then has the same ids wherever it
-    stands. Plain words are parted into letter, digit and punctuation runs,
-    which the model encodes without the slow normaliser; all others take the
-    tokenizer's whole way.
+    blanks. Latin-1 text is normal as it is and needs only lower case, so it is
+    parted into the pre-tokenizer's pieces with array operations, and the
+    tokenizer's model encodes each new piece. Words with other characters take
+    the tokenizer's whole way.
     """
 
-    def __init__(self, tokenizer_json: str, capacity: int = 400_000):
+    def __init__(self, tokenizer_json: str, end_id: int, capacity: int = 2_000_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task a core
         from tokenizers import Tokenizer, pre_tokenizers
 
@@ -71,38 +92,63 @@ class WordEncoder:
         self.model = Tokenizer.from_str(json.dumps(parts | {"normalizer": None, "added_tokens": []}))
         self.model.pre_tokenizer = pre_tokenizers.Sequence(
             [pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
-        self.capacity = capacity
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
-
-    def learn_pieces(self, new: list[str]) -> None:
-        code = self.model.encode_batch([" ".join(new)], add_special_tokens=False)[0]
-        ids = np.array(code.ids, "<u4").tobytes()
-        edges = np.searchsorted(np.array(code.word_ids), np.arange(len(new) + 1)) * 4
-        self.pieces.update(zip(new, map(ids.__getitem__, map(slice, edges[:-1], edges[1:])), strict=True))
-
-    def learn(self, new: list[str]) -> None:
-        """Remember the ids of words."""
-        alone = {w: w.lower() for w in new if w.isascii() and w.isalpha()}
-        parted = {w: PIECES.findall(w.lower()) for w in new if w not in alone and PLAIN.fullmatch(w)}
-        if len(self.pieces) > self.capacity:
-            self.pieces = {}
-        if missing := list(set(alone.values()).union(*parted.values()).difference(self.pieces)):
-            self.learn_pieces(missing)
-        self.words.update(zip(alone, map(self.pieces.__getitem__, alone.values()), strict=True))
-        for word, own in parted.items():
-            self.words[word] = b"".join(map(self.pieces.__getitem__, own))
-        rest = [w for w in new if w not in alone and w not in parted]
-        for word, code in zip(rest, self.whole.encode_batch_fast(rest, add_special_tokens=False), strict=True):
-            self.words[word] = np.array(code.ids, "<u4").tobytes()
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit integers."""
-        words = [(t or "").replace("\n", " ").split(" ") for t in texts]
-        if len(self.words) > self.capacity:
-            self.words = {}
-        self.learn(list(set().union(*words).difference(self.words)))
-        return [b"".join(map(self.words.__getitem__, w)) for w in words]
+        vocab, suffix = parts["model"]["vocab"], parts["model"].get("end_of_word_suffix")
+        self.closing = np.zeros(max(vocab.values()) + 1, bool)  # ids that only end a piece
+        self.closing[[i for token, i in vocab.items() if suffix and token.endswith(suffix)]] = True
+        self.end_id, self.capacity = end_id, capacity
+        self.forget()
+
+    def forget(self) -> None:
+        """Start with the two marks alone; ``ids[edges[n]:edges[n + 1]]`` are the ids of the piece numbered n."""
+        self.numbers: dict[bytes | str, int] = defaultdict(count(2).__next__, {APART.encode(): 0, END.encode(): 1})
+        self.ids, self.edges = np.array([self.end_id], np.int32), np.array([0, 0, 1])
+
+    def encode_pieces(self, new: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces, and where each piece's ids end."""
+        text = b" ".join(new).decode("latin-1")
+        if self.closing.any():  # the fast way doesn't tell which word an id belongs to
+            ids = np.array(self.model.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
+            return ids, np.flatnonzero(self.closing[ids]) + 1
+        code = self.model.encode_batch([text], add_special_tokens=False)[0]
+        return np.array(code.ids, np.int32), np.searchsorted(np.array(code.word_ids), np.arange(1, len(new) + 1))
+
+    def encode_words(self, new: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for words that need the whole tokenizer."""
+        codes = [code.ids for code in self.whole.encode_batch_fast(new, add_special_tokens=False)]
+        return np.array([*chain.from_iterable(codes)], np.int32), np.cumsum([*map(len, codes)])
+
+    def number(self, items: list, encode: Callable[[list], tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Numbers of pieces or words; new ones are encoded and remembered."""
+        known = len(self.numbers)
+        numbers = np.fromiter(map(self.numbers.__getitem__, items), np.int64, len(items))
+        if len(self.numbers) > known:
+            ids, ends = encode([*islice(reversed(self.numbers), len(self.numbers) - known)][::-1])
+            self.edges = np.concatenate([self.edges, len(self.ids) + ends])
+            self.ids = np.concatenate([self.ids, ids])
+        return numbers
+
+    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, each with the end id behind it, and where each text's ids end."""
+        if len(self.ids) > self.capacity:
+            self.forget()
+        plain, odd = [], []
+        for text in texts:
+            if text and ODD.search(text):
+                odd += ODD_WORD.findall(text)
+                text = ODD_WORD.sub(APART, text)
+            plain.append(text or "")
+        chars = np.frombuffer("".join(t + END for t in plain).lower().encode("latin-1"), np.uint8)
+        solid = KINDS[chars] != BLANK
+        starts, chars = np.flatnonzero(piece_starts(chars)[solid]), chars[solid]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [
+            None, pa.py_buffer(np.append(starts, len(chars))), pa.py_buffer(chars)]).dictionary_encode()
+        numbers = self.number(pieces.dictionary.to_pylist(), self.encode_pieces)[pieces.indices.to_numpy()]
+        closes = numbers == 1
+        numbers[numbers == 0] = self.number(odd, self.encode_words)
+        sizes = self.edges[numbers + 1] - self.edges[numbers]
+        ends = np.cumsum(sizes)
+        places = np.repeat(self.edges[numbers + 1] - ends, sizes) + np.arange(ends[-1])
+        return self.ids[places], ends[closes]
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, shards: int | None = None) -> None:
@@ -114,18 +160,17 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, s
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(tokenizer_json)
-    end, key = np.array([end_id], "<u4").tobytes(), uuid.uuid4().hex
+    key = uuid.uuid4().hex
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = once(key, lambda: WordEncoder(shared.value))
+        encoder = once(key, lambda: WordEncoder(shared.value, end_id))
         shard, offset = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                coded = [ids + end for ids in encoder.encode(part.column(1).to_pylist())]
-                sizes = np.array([len(c) // 4 for c in coded], np.int64)
-                edges = np.concatenate([[0], np.cumsum(sizes)])
-                ids = np.frombuffer(b"".join(coded), "<i4")
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                ids, ends = encoder.encode(part.column(1).to_pylist())
+                edges = np.concatenate([[0], ends])
+                sizes = np.diff(edges)
                 yield pa.RecordBatch.from_arrays([
                     pa.array(np.full(len(sizes), shard, np.int32)), part.column(0), pa.array(offset + edges[:-1]),
                     pa.array(sizes), pa.ListArray.from_arrays(pa.array(edges.astype(np.int32)), pa.array(ids)),

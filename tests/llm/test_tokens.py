@@ -1,4 +1,6 @@
+import json
 import os
+import random
 import zlib
 
 import numpy as np
@@ -7,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from objlog.llm.jobs import tokenizer_text
-from objlog.llm.tokens import read_tokens, with_checksums, write_tokens
+from objlog.llm.tokens import WordEncoder, read_tokens, with_checksums, write_tokens
 from tests.llm.brute import odd_docs, sample
 
 needs_files = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
@@ -46,3 +48,33 @@ def test_file_layout(spark, data_dir, scratch):
 def test_empty_table(spark, scratch):
     write_tokens(odd_docs(spark).limit(0), f"{scratch}/t", tokenizer_text("word_bpe_49k.json"), end_id=2)
     assert with_checksums(read_tokens(spark, f"{scratch}/t")).count() == 0
+
+
+def encoded(encoder, texts):
+    ids, ends = encoder.encode(texts)
+    return [part.tolist() for part in np.split(ids, ends)[:-1]]
+
+
+@needs_files
+@pytest.mark.parametrize("suffix", ["</w>", None])
+def test_encoder_equals_tokenizer(suffix):
+    parts = json.loads(tokenizer_text("word_bpe_49k.json"))
+    parts["model"]["end_of_word_suffix"] = suffix
+    text = json.dumps(parts)
+    tokenizer, encoder, rng = Tokenizer.from_str(text), WordEncoder(text, end_id=2, capacity=20_000), random.Random(1)
+    # Texts made up for this test: all pairs of Latin-1 characters, then mixes with marks, quotes and other scripts.
+    latin = [chr(a) + chr(b) for a in range(256) for b in range(256)]
+    some = [*"''''sstrevemlld  \n\t<|>/w.!09²½ªµßÀAÉ=\0\1\x1c\x85\xa0", "́", "’", "—", "Σ", "İ", "中", "　", "😀",
+            "̸", "<|endoftext|>", "</w>", "don't", "WE'LL"]
+    mixed = ["".join(rng.choices(some, k=rng.randint(0, 14))) for _ in range(20_000)]
+    for texts in (latin, mixed, [None, "", " "], latin[:500]):
+        want = [[*code.ids, 2] for code in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+        assert encoded(encoder, texts) == want
+
+
+@needs_files
+def test_western_text_skips_the_slow_normaliser():
+    text = tokenizer_text("word_bpe_49k.json")
+    encoder, body = WordEncoder(text, end_id=2), "It's 5½ m², isn't it? «Él» said: 'they'll've gone'"
+    encoder.whole = None
+    assert encoded(encoder, [body]) == [[*Tokenizer.from_str(text).encode(body, add_special_tokens=False).ids, 2]]
